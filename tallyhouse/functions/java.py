@@ -6,6 +6,7 @@ whole file at once, so the many other lines never become rows.
 """
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tallyhouse.functions.text import trim
 # The words that mark unfinished work, the more urgent first.
 MARKERS = ("FIXME", "TODO")
 
-_WORD_CHARACTERS = "A-Za-z0-9_$"
+# Spelled out, because Java tests listed characters by table and ranges one after the other.
+_WORD_CHARACTERS = f"{string.ascii_letters}{string.digits}_$"
 
 
 def lines_starting_with(content: Column, term: str) -> Column:
@@ -53,7 +55,7 @@ def is_word(text: Column) -> Column:
 def body_words(content: Column) -> Column:
     """The words of a file outside its import and package lines."""
     body = F.regexp_replace(F.concat(F.lit("\n"), content), r"\n(?:import|package)[^\n]*+", "")
-    return F.split(body, f"[^{_WORD_CHARACTERS}]++")
+    return F.regexp_extract_all(body, F.lit(f"[{_WORD_CHARACTERS}]++"), 0)
 
 
 def marker(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import trim
+
 # JSON allows an object to repeat a key; Spark's parser does so only when asked.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -21,7 +23,8 @@ def sealed_values(parsed: Column, text: Column) -> Column:
     """The elements of a JSON array, or any other value alone; null if the text was no JSON."""
     value, seal = F.get(parsed, 0), F.get(parsed, 1)
     is_intact = (F.size(parsed) == 2) & (seal.try_cast("bigint") == F.xxhash64(text))
-    return F.when(is_intact, F.coalesce(value.try_cast("array<variant>"), F.array(value)))
+    values = F.when(trim(text).startswith("["), value.try_cast("array<variant>")).otherwise(F.array(value))
+    return F.when(is_intact, values)
 
 
 def typed_member(value: Column, key: str, sql_type: str) -> Column:

@@ -6,6 +6,7 @@ many tasks. Searches run until nothing changes; there is no limit on the length
 """
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     node_count = max(graph["nodes"], 1)
     score = F.lit(1 / node_count)
     for _ in range(iterations):
-        shares = state.where(F.col("degree") > 0).select(
-            F.col("node").alias("source"), (score / F.col("degree")).alias("share")
-        )
+        shares = state.select(F.col("node").alias("source"), F.try_divide(score, "degree").alias("share"))
         sent = lookup(edges, shares, "source", table_bytes=graph["size"] or 0)
         gathered = (
             state.select("node", "degree", F.lit(0.0).alias("share"))
@@ -43,59 +42,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     return state.select("node", score.alias("score"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that has an edge to another, a ``label`` shared by its whole component.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
-    neighbour of least hash. The graph shrinks by a constant factor per iteration on average,
-    so even a long chain needs only logarithmically many. The label is one of the nodes.
-    """
-    merges = []
-    links, size = checkpoint_with_size(_undirected(edges))
-    while size or not merges:
-        ends = links.union(_reversed(links))
-        seed = F.lit(len(merges))
-        is_less = F.xxhash64("target", seed) < F.xxhash64("source", seed)
-        choice = F.when(is_less, F.col("target")).otherwise(F.col("source"))
-        merge, merge_size = checkpoint_with_size(
-            ends.groupBy(F.col("source").alias("node")).agg(F.min_by(choice, F.xxhash64(choice, seed)).alias("label"))
-        )
-        merges.append((merge, merge_size))
-        moved = _label_ends(links, merge, merge_size)
-        links, size = checkpoint_with_size(
-            _undirected(moved.select(F.col("source_label").alias("source"), F.col("target_label").alias("target")))
-        )
-
-    labels, _ = merges.pop()
-    for merge, _ in reversed(merges):
-        final = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = lookup(merge, final, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
-    return labels
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node``, shared by the nodes that can all reach each other.
-
-    Every node learns its least ancestor and its least descendant in a random order. Where the
-    two are the same node, that is the label. Nodes that differ in either cannot be on a common
-    cycle, so the edges between them go, and the rest is searched again. Nodes on no cycle
-    may be missing from the result.
-    """
-    edges, size = checkpoint_with_size(edges.select("source", "target").where(F.col("source") != F.col("target")))
-    settled = edges.select(F.col("source").alias("node"), F.col("source").alias("label")).limit(0)
-    for seed in itertools.count():
-        if not size:
-            return settled
-        relatives, relatives_size = checkpoint_with_size(_least_relatives(edges, seed))
-        on_cycle = relatives.where(F.col("label.ancestor") == F.col("label.descendant"))
-        settled = settled.union(on_cycle.select("node", "label.ancestor"))
-        undecided = _label_ends(edges, relatives, relatives_size).where(
-            (F.col("source_label") == F.col("target_label"))
-            & (F.col("source_label.ancestor") != F.col("source_label.descendant"))
-        )
-        edges, size = checkpoint_with_size(undecided.select("source", "target"))
-
-
 def distances_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest edges (``distance``) from each other ``node`` that has a path to a ``goal``."""
     edges = checkpoint(edges)
@@ -104,7 +50,7 @@ def distances_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     )
     for distance in itertools.count(1):
         if not frontier_size:
-            return reached.where(F.col("distance") > 0)
+            break
         frontier = reached.where(F.col("distance") == distance - 1).select("goal", F.col("node").alias("target"))
         found = lookup(edges, frontier, "target", table_bytes=frontier_size)
         nearest = (
@@ -112,71 +58,143 @@ def distances_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("goal", "node")
             .agg(F.min("distance").alias("distance"))
         )
-        reached, measured = checkpoint_and_measure(
-            nearest, frontier=F.sum(F.when(F.col("distance") == distance, row_bytes(nearest)))
-        )
-        frontier_size = measured["frontier"]
+        new_bytes = F.when(F.col("distance") == distance, row_bytes(nearest))
+        reached, measured = checkpoint_and_measure(nearest, frontier_size=F.sum(new_bytes))
+        frontier_size = measured["frontier_size"]
+    return reached.where(F.col("distance") > 0)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` of an edge, shared by all that edges join in any direction."""
+    return _on_numbered_nodes(edges, _contract)
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` of an edge, shared by those that can all reach each other."""
+    return _on_numbered_nodes(edges, _separate_cycles)
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Turn labels into ``group``, the least node with the label, and the group's ``size``."""
-    labels = checkpoint(labels)
+    labels, size = checkpoint_with_size(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return lookup(labels, groups, "label").select("node", "group", "size")
+    return lookup(labels, groups, "label", table_bytes=size).select("node", "group", "size")
 
 
-def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node a ``label`` of its least ``ancestor`` and ``descendant``, itself included.
+def _on_numbered_nodes(edges: DataFrame, find_labels: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Run a labelling on 64-bit numbers in place of the nodes. Unlabelled nodes are alone.
+
+    Numbers are far cheaper to shuffle and compare than names. Both labellings also need them in
+    random order to be fast, and xxhash64 maps distinct integers to distinct integers.
+    """
+    edges = checkpoint(edges.select("source", "target"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    numbers, size = checkpoint_with_size(nodes.withColumn("label", F.xxhash64(F.monotonically_increasing_id())))
+    found = find_labels(_renamed(edges, numbers, size), size).toDF("label", "found")
+    labelled = lookup(numbers, found, "label", "left", table_bytes=size)
+    return labelled.select("node", F.coalesce("found", "label").alias("label"))
+
 
-    Both directions spread in the same iterations. A node also takes over what its current
+def _contract(edges: DataFrame, node_bytes: int) -> DataFrame:
+    """Merge every node into the least one within two edges of it, until no edge is left.
+
+    The graph shrinks by a constant factor each time, so even a long chain takes only
+    logarithmically many steps (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
+    via Local Contractions", 2018).
+    """
+    labels = None
+    links = checkpoint(edges)
+    for step in itertools.count():
+        arcs = links.union(_reversed(links))
+        nearest = arcs.groupBy("target").agg(F.min(F.least("source", "target")).alias("nearest"))
+        merged, node_bytes = checkpoint_with_size(
+            lookup(arcs, nearest, "target", table_bytes=node_bytes)
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.min("nearest").alias("label"))
+        )
+        labels = _followed(labels, merged, node_bytes) if step else merged
+        moved = _renamed(links, merged, node_bytes)
+        undirected = moved.select(F.least("source", "target"), F.greatest("source", "target")).toDF(*moved.columns)
+        links, link_bytes = checkpoint_with_size(undirected.distinct())
+        if not link_bytes:
+            break
+    return labels
+
+
+def _followed(labels: DataFrame, merged: DataFrame, merged_bytes: int) -> DataFrame:
+    moved = lookup(labels, merged.toDF("label", "new_label"), "label", "left", table_bytes=merged_bytes)
+    return moved.select("node", F.coalesce("new_label", "label").alias("label"))
+
+
+def _separate_cycles(edges: DataFrame, node_bytes: int) -> DataFrame:
+    """Label the nodes whose least ancestor is also their least descendant, and go on with the rest.
+
+    Nodes that differ in either cannot be on a common cycle, so the edges between them are
+    dropped. That cuts the graph into ever smaller pieces, which are all searched at once.
+    """
+    labels = edges.toDF("node", "label").limit(0)
+    edges, edge_bytes = checkpoint_with_size(_trimmed(edges, node_bytes))
+    while edge_bytes:
+        relatives, node_bytes = checkpoint_with_size(_least_relatives(edges))
+        settled = relatives.where(F.col("label.ancestor") == F.col("label.descendant"))
+        labels = labels.union(settled.select("node", "label.ancestor"))
+        undecided = _with_end_labels(edges, relatives, node_bytes).where(
+            (F.col("source_label") == F.col("target_label"))
+            & (F.col("source_label.ancestor") != F.col("source_label.descendant"))
+        )
+        edges, edge_bytes = checkpoint_with_size(_trimmed(undecided.select("source", "target"), node_bytes))
+    return labels
+
+
+def _trimmed(edges: DataFrame, node_bytes: int) -> DataFrame:
+    """Drop the edges of nodes that have no way in or no way out, and so are on no cycle."""
+    passable = (
+        edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+        .groupBy("node")
+        .agg((F.min("end") < F.max("end")).alias("label"))
+        .where("label")
+    )
+    return _with_end_labels(edges, passable, node_bytes).select("source", "target")
+
+
+def _least_relatives(edges: DataFrame) -> DataFrame:
+    """Per node a ``label`` of its least ``ancestor`` and least ``descendant``, itself included.
+
+    Both directions spread in the same iterations. A node also takes over what its present
     relative has found, which crosses a long path in few steps.
     """
+    forward, relative = F.col("forward"), F.col("relative")
     arcs = edges.withColumn("forward", F.lit(True)).union(_reversed(edges).withColumn("forward", F.lit(False)))
-    rank = F.struct(F.xxhash64("relative", F.lit(seed)), F.col("relative"))
-    offers = arcs.select(
-        "forward",
-        F.inline(F.array(*(
-            F.struct(F.col(node).alias("node"), F.col(relative).alias("relative"))
-            for node, relative in [("source", "source"), ("target", "target"), ("target", "source")]
-        ))),
-        F.lit(True).alias("is_new"),
+    node = F.explode(F.array("source", "target")).alias("node")
+    offers = arcs.select("forward", node, "source").select(
+        "forward", "node", F.least("node", "source").alias("relative"), F.lit(None).cast("bigint").alias("known")
     )
     while True:
-        best = (
-            offers.groupBy("forward", "node")
-            .agg(F.min(F.struct(rank.alias("rank"), "is_new")).alias("best"))
-            .select("forward", "node", "best.rank.relative", "best.is_new")
+        best = offers.groupBy("forward", "node").agg(F.min(relative).alias("relative"), F.min("known").alias("known"))
+        state, measured = checkpoint_and_measure(
+            best, changed=F.count_if(~relative.eqNullSafe(F.col("known"))), size=F.sum(row_bytes(best))
         )
-        state, measured = checkpoint_and_measure(best, changed=F.count_if("is_new"), size=F.sum(row_bytes(best)))
         if not measured["changed"]:
             break
-        shortcuts = state.select(F.col("relative").alias("source"), F.col("node").alias("target"), "forward")
-        routes = arcs.withColumn("is_shortcut", F.lit(False)).union(shortcuts.withColumn("is_shortcut", F.lit(True)))
-        passed_on = lookup(
-            routes, state.withColumnRenamed("node", "source"), ["forward", "source"], table_bytes=measured["size"]
-        ).where(F.col("is_new") | F.col("is_shortcut"))
-        offers = state.withColumn("is_new", F.lit(False)).union(
-            passed_on.select("forward", "target", "relative", F.lit(True))
-        )
-    ancestor = F.max(F.when(F.col("forward"), F.col("relative"))).alias("ancestor")
-    descendant = F.max(F.when(~F.col("forward"), F.col("relative"))).alias("descendant")
-    return state.groupBy("node").agg(F.struct(ancestor, descendant).alias("label"))
+        routes = arcs.union(state.select("relative", "node", "forward"))
+        senders = state.select("forward", F.col("node").alias("source"), "relative")
+        passed_on = lookup(routes, senders, ["forward", "source"], table_bytes=measured["size"])
+        offers = state.withColumn("known", relative).union(passed_on.select("forward", "target", relative, F.lit(None)))
+    ancestor, descendant = F.max(F.when(forward, relative)), F.max(F.when(~forward, relative))
+    return state.groupBy("node").agg(F.struct(ancestor.alias("ancestor"), descendant.alias("descendant")).alias("label"))
+
+
+def _renamed(edges: DataFrame, labels: DataFrame, label_bytes: int) -> DataFrame:
+    """The edges with their ends' labels for ends, less those that have become loops."""
+    renamed = _with_end_labels(edges, labels, label_bytes).select("source_label", "target_label")
+    return renamed.toDF("source", "target").where(F.col("source") != F.col("target"))
 
 
-def _label_ends(edges: DataFrame, labels: DataFrame, labels_size: int) -> DataFrame:
+def _with_end_labels(edges: DataFrame, labels: DataFrame, label_bytes: int) -> DataFrame:
     for end in ("source", "target"):
-        end_labels = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = lookup(edges, end_labels, end, table_bytes=labels_size)
+        edges = lookup(edges, labels.toDF(end, f"{end}_label"), end, table_bytes=label_bytes)
     return edges
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-        .distinct()
-    )

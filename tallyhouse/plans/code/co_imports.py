@@ -1,6 +1,6 @@
 """Which packages are imported together, and which a file is likely to need next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
@@ -13,11 +13,13 @@ SUGGESTIONS = 10
 
 # The model's size: the circles that a file joins, and the favourite packages of each circle.
 _CIRCLES_PER_FILE = 4
-_FAVOURITES_PER_SUGGESTION = 4
+_FAVOURITES_PER_SUGGESTION = 2
 
 # A circle counts as having this many further members, so that a tiny one is trusted less.
 _CIRCLE_PRIOR = 2
-# The weight of a package's overall popularity, which decides where the circles are silent.
+
+# All files form one more circle, under a name that no package has. It speaks with little weight.
+_EVERYONE = ""
 _POPULARITY_WEIGHT = 0.1
 
 
@@ -36,8 +38,8 @@ def frequent_package_sets(files: DataFrame, min_share: float = 0.01, min_files:
     )
 
 
-def recommend(imports: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """Add ``recommended`` to files with their ``packages``: others to import, best first.
+def recommend(imports: DataFrame, is_wanted: Column | None = None, count: int = SUGGESTIONS) -> DataFrame:
+    """Add ``recommended`` to the wanted files with their ``packages``: others to import, best first.
 
     A file's rarest imports say most about it. For each of them it joins a circle, and the circles
     suggest what their members import, by the share of members that do. Every import of every
@@ -54,27 +56,20 @@ def recommend(imports: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     )
     members = checkpoint(imports.join(circles, "file_id"))
 
-    # All files together form one more circle, under the empty name that no package has.
     overall = F.col("files") * _POPULARITY_WEIGHT / max(measured["files"], 1)
-    tastes = _circle_tastes(members).union(popularity.select(F.lit(""), "package", overall))
+    tastes = _circle_tastes(members).union(popularity.select(F.lit(_EVERYONE), "package", overall))
     favourites = (
         top_per_group(tastes, count * _FAVOURITES_PER_SUGGESTION, [F.desc("weight"), "package"], ["circle"])
         .groupBy("circle")
-        .agg(F.collect_list(F.struct("package", "weight")).alias("favourites"))
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("weight"), "package"))).alias("favourites"))
     )
-    memberships = members.select("file_id", "packages", F.explode(F.array_append("circles", "")).alias("circle"))
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("weight"), "package")))["package"]
-    suggestions = (
-        lookup(memberships, favourites, "circle")
-        .select("file_id", "packages", F.inline("favourites"))
-        .where(~F.array_contains("packages", F.col("package")))
-        .groupBy("file_id", "package")
-        .agg(F.sum(F.floor(F.col("weight") * 1e12)).alias("weight"))
-        .groupBy("file_id")
-        .agg(F.slice(best_first, 1, count).alias("recommended"))
+    wanted = members if is_wanted is None else members.where(is_wanted)
+    best_first = F.sort_array(F.flatten(F.collect_list("favourites")))["package"]
+    return (
+        lookup(wanted.withColumn("circle", F.explode(F.array_append("circles", _EVERYONE))), favourites, "circle")
+        .groupBy(*imports.columns)
+        .agg(F.slice(F.array_except(best_first, "packages"), 1, count).alias("recommended"))
     )
-    recommended = F.coalesce("recommended", F.array().cast("array<string>"))
-    return imports.join(suggestions, "file_id", "left").withColumn("recommended", recommended)
 
 
 def backtest_recommendations(files: DataFrame, min_packages: int = 5) -> DataFrame:
@@ -85,7 +80,7 @@ def backtest_recommendations(files: DataFrame, min_packages: int = 5) -> DataFra
         F.when(size >= min_packages, F.element_at(packages, -1)).alias("hidden_package"),
         F.when(size >= min_packages, F.slice(packages, 1, size - 1)).otherwise(packages).alias("packages"),
     )
-    return recommend(hidden).dropna(subset="hidden_package").drop("packages")
+    return recommend(hidden, F.col("hidden_package").isNotNull()).drop("packages")
 
 
 def _circle_tastes(members: DataFrame) -> DataFrame:

@@ -62,9 +62,9 @@ def rank_packages(graph: PackageGraph) -> DataFrame:
 
 def ecosystems(graph: PackageGraph) -> DataFrame:
     """Each package with the first name and the size of the group that imports connect it to."""
-    labels = graph.nodes.join(graphs.connected_components(graph.edges), "node", "left")
-    groups = graphs.name_groups(labels.select("node", F.coalesce("label", "node").alias("label")))
-    return groups.toDF("package", "component", "component_size")
+    groups = graph.nodes.join(graphs.name_groups(graphs.connected_components(graph.edges)), "node", "left")
+    with_loners = groups.select("node", F.coalesce("group", "node"), F.coalesce("size", F.lit(1)))
+    return with_loners.toDF("package", "component", "component_size")
 
 
 def cycles(graph: PackageGraph) -> DataFrame:

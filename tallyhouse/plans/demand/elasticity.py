@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import with_computed
 from tallyhouse.sources.archive import named_sales
 
 
@@ -12,15 +13,14 @@ def fit_elasticities(archive: DataFrame, min_observations: int = 30) -> DataFram
     A line needs only sums, so all products are fitted by one aggregate. Returns and free sales
     have no logarithm and are left out, as are products that never changed price.
     """
-    log_units, log_price = F.log("units_sold"), F.log("retail_price")
+    paid = named_sales(archive).where((F.col("units_sold") > 0) & (F.col("retail_price") > 0))
     return (
-        named_sales(archive)
-        .where((F.col("units_sold") > 0) & (F.col("retail_price") > 0))
+        with_computed(paid, log_units=F.log("units_sold"), log_price=F.log("retail_price"))
         .groupBy("product_name")
         .agg(
             F.count("*").alias("observations"),
-            F.regr_slope(log_units, log_price).alias("elasticity"),
-            F.regr_intercept(log_units, log_price).alias("intercept"),
+            F.regr_slope("log_units", "log_price").alias("elasticity"),
+            F.regr_intercept("log_units", "log_price").alias("intercept"),
             (F.min("retail_price") < F.max("retail_price")).alias("price_varies"),
         )
         .where((F.col("observations") >= min_observations) & F.col("price_varies"))

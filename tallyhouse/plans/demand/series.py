@@ -4,7 +4,7 @@ Sales are reduced to one row per product and day before any window runs, so the
 product's window is no longer than the calendar.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
@@ -13,13 +13,16 @@ from tallyhouse.sources.archive import daily_sales, named_sales
 
 def moving_units(archive: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Units for every day from a product's first sale to its last, with moving totals."""
-    day, next_sale = F.col("sale_date"), F.lead("sale_date").over(_days_of_product())
+    days = _days_of_product()
+    day, next_sale = F.col("sale_date"), F.lead("sale_date").over(days)
     until_next_sale = daily_sales(archive).withColumn("last_day", F.coalesce(F.date_sub(next_sale, 1), day))
     every_day = until_next_sale.select(
         "product_name", "units", F.posexplode(F.sequence(day, "last_day")).alias("days_since_sale", "sale_date")
     ).withColumn("units", F.when(F.col("days_since_sale") == 0, F.col("units")).otherwise(0))
-    totals = (F.sum("units").over(_days_of_product().rowsBetween(1 - span, 0)).alias(f"units_{span}d") for span in spans)
-    return every_day.select("product_name", "sale_date", "units", *totals)
+    # A moving total is the difference of two running ones, whatever the length of its span.
+    running = every_day.withColumn("so_far", F.sum("units").over(days))
+    totals = ((F.col("so_far") - F.lag("so_far", span, 0).over(days)).alias(f"units_{span}d") for span in spans)
+    return running.select("product_name", "sale_date", "units", *totals)
 
 
 def price_periods(archive: DataFrame) -> DataFrame:
@@ -48,21 +51,29 @@ def sales_spikes(archive: DataFrame, baseline_days: int = 28, deviations: int =
     must have been on sale for that long. The comparison is made in integers, multiplied
     through by the number of days, because a square root could tip a day on the very limit.
     """
-    days = _days_of_product()
-    baseline = days.rangeBetween(-baseline_days, -1)
+    days = Window.partitionBy("product_name").orderBy("day_number")
     lines = F.col("line_count").cast("decimal(14,0)")
+
+    def sum_over_baseline(value: str) -> Column:
+        before_today, before_baseline = (
+            F.zeroifnull(F.sum(value).over(days.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (1, baseline_days + 1)
+        )
+        return (before_today - before_baseline).cast("decimal(38,0)")
+
     total, squares = F.col("total"), F.col("squares")
     excess, spread = baseline_days * lines - total, baseline_days * squares - total * total
     return (
         daily_sales(archive)
+        .withColumns({"day_number": F.unix_date("sale_date"), "square": lines * lines})
         .withColumns(
             {
-                "days_on_sale": F.datediff("sale_date", F.min("sale_date").over(days)),
-                "total": F.zeroifnull(F.sum(lines).over(baseline)),
-                "squares": F.zeroifnull(F.sum(lines * lines).over(baseline)),
+                "days_on_sale": F.col("day_number") - F.min("day_number").over(days),
+                "total": sum_over_baseline("line_count"),
+                "squares": sum_over_baseline("square"),
             }
         )
-        .where((F.col("days_on_sale") >= baseline_days) & (lines >= min_lines))
+        .where((F.col("days_on_sale") >= baseline_days) & (F.col("line_count") >= min_lines))
         .where((excess > 0) & (excess * excess > deviations**2 * spread))
         .select(
             "product_name",
@@ -75,4 +86,4 @@ def sales_spikes(archive: DataFrame, baseline_days: int = 28, deviations: int =
 
 
 def _days_of_product() -> WindowSpec:
-    return Window.partitionBy("product_name").orderBy(F.unix_date("sale_date"))
+    return Window.partitionBy("product_name").orderBy("sale_date")

@@ -25,17 +25,17 @@ _ATTEMPT_SCHEMA = "run_date date, offered_rows bigint, loaded boolean, table_row
 
 def winery_etl(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
     """The wine table after tonight's export has been offered in place of the stored list."""
-    return _table_after_load(spark, data_dir, WINERY, run_time, _database_with_stored_wines(spark, data_dir))
+    return _table_after_load(spark, data_dir, WINERY, run_time)
 
 
 def sales_etl(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
     """The sales table after the sales shards have been loaded into an empty database."""
-    return _table_after_load(spark, data_dir, SALES, run_time, scratch_database(spark))
+    return _table_after_load(spark, data_dir, SALES, run_time)
 
 
 def nightly_etl_run(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
     """The report of a nightly run of both loads."""
-    database = _database_with_stored_wines(spark, data_dir)
+    database = _database_before_load(spark, data_dir, WINERY, SALES)
     with scratch_folder(spark, "nightly") as base:
         for feed in (WINERY, SALES):
             replay.write_shards(_lines(spark, data_dir, feed), nightly.shard_folder(base, feed))
@@ -81,9 +81,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_jdbc_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each nightly wine list to a database table in turn, and report what it then holds."""
-    snapshots, database = read_table(spark, data_dir, "winery_snapshots"), scratch_database(spark)
+    snapshots = read_table(spark, data_dir, "winery_snapshots")
+    runs = sorted(snapshots.groupBy("run_date").agg(F.count("*").alias("offered_rows")).collect())
+    database = scratch_database(spark, max((run.offered_rows for run in runs), default=0))
     attempts = []
-    for run in sorted(snapshots.groupBy("run_date").agg(F.count("*").alias("offered_rows")).collect()):
+    for run in runs:
         try:
             replace_table(database, WINERY_LIST, snapshots.where(F.col("run_date") == run.run_date))
             loaded = True
@@ -124,15 +126,18 @@ def _lines(spark: SparkSession, data_dir: str, feed: CsvFeed) -> DataFrame:
     return read_table(spark, data_dir, f"{feed.name}_csv")
 
 
-def _database_with_stored_wines(spark: SparkSession, data_dir: str) -> Database:
-    database, stored = scratch_database(spark), read_table(spark, data_dir, "winery_stored")
-    database.replace(WINERY_LIST, stored, stored.count())
+def _database_before_load(spark: SparkSession, data_dir: str, *feeds: CsvFeed) -> Database:
+    """A scratch database for the feeds, in which the wine table holds the stored list."""
+    stored = read_table(spark, data_dir, "winery_stored")
+    stored_rows = stored.count() if WINERY in feeds else 0
+    database = scratch_database(spark, max(stored_rows, *(_lines(spark, data_dir, feed).count() for feed in feeds)))
+    if stored_rows:
+        database.replace(WINERY_LIST, stored, stored_rows)
     return database
 
 
-def _table_after_load(
-    spark: SparkSession, data_dir: str, feed: CsvFeed, run_time: datetime, database: Database
-) -> DataFrame:
+def _table_after_load(spark: SparkSession, data_dir: str, feed: CsvFeed, run_time: datetime) -> DataFrame:
+    database = _database_before_load(spark, data_dir, feed)
     with replay.as_shards(_lines(spark, data_dir, feed)) as shards:
         nightly.run_load(spark, feed, shards, new_folder(spark, f"{feed.name}-load"), run_time, database)
     return database.read(spark, feed.table)

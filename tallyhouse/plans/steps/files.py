@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint
 from tallyhouse.functions.casts import to_integer, to_number_or_zero, to_sale_time
 from tallyhouse.functions.delimited import csv_cells, csv_line, unquote
 from tallyhouse.schemas import SALES_WEEKLY
@@ -10,7 +11,7 @@ from tallyhouse.sinks.catalog import append_to_table, new_namespace
 from tallyhouse.sinks.files import read_csv, write_csv, write_lines
 from tallyhouse.sources import replay
 from tallyhouse.sources.csv_feeds import SALES, WINERY, rejected
-from tallyhouse.sources.lines import data_lines, read_lines, read_shards
+from tallyhouse.sources.lines import data_lines, numbered, read_lines, read_shards
 from tallyhouse.sources.sales_lines import parse_till_log, usable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_folder
@@ -96,9 +97,8 @@ def _data_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _shard_data_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = new_folder(spark, "shards")
-    replay.write_shards(read_table(spark, data_dir, name), folder)
-    return read_shards(spark, folder).where(~F.col("is_header")).drop("is_header")
+    with replay.as_shards(read_table(spark, data_dir, name)) as folder, numbered(read_shards(spark, folder)) as lines:
+        return checkpoint(data_lines(lines).drop("line_no"))
 
 
 def _field_texts(lines: DataFrame, **positions: int) -> DataFrame:

@@ -27,7 +27,8 @@ def cluster_winery_names(wines: DataFrame) -> DataFrame:
     )
     forms = spellings.where(text != "").select("node", F.col("province").alias("block"), text).distinct()
     components = connected_components(one_edit_links(forms))
-    labelled = checkpoint(lookup(spellings, components, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    cluster = F.coalesce(F.col("label").cast("string"), F.col("node"))
+    labelled = checkpoint(lookup(spellings, components, "node", "left").withColumn("label", cluster))
     clusters = labelled.groupBy("label").agg(
         F.min_by("winery", F.struct(-F.col("wines"), "winery")).alias("canonical_winery"),
         F.count("*").alias("cluster_size"),

@@ -56,20 +56,3 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster that has the caller's SQL settings and these on top.
-
-    Meant for settings that Spark reads only when a lazy DataFrame finally runs.
-    """
-    sibling = spark.newSession()
-    initial = sibling.conf.getAll
-    inherited = {
-        name: value
-        for name, value in spark.conf.getAll.items()
-        if initial.get(name) != value and spark.conf.isModifiable(name)
-    }
-    for name, value in {**inherited, **settings}.items():
-        sibling.conf.set(name, value)
-    return sibling

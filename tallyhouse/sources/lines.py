@@ -1,68 +1,70 @@
 """Text files as DataFrames of lines. A line ends at LF or CRLF; a lone CR is ordinary text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import cached
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import sibling_session
 
 # A shard too big for one writer may come as a folder ``shard=<url-encoded name>`` of parts,
 # each of which starts with the header.
 SHARD_FOLDER_KEY = "shard"
 
-_ROWS_PER_TASK_ID_RANGE = 2**33
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_SPLIT = ["path", "split_start"]
 
 Paths = str | Sequence[str]
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One ``raw_line`` for each line of the given files, folders or patterns."""
-    return spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True).select(_raw_line())
+    return read_shards(spark, paths).select("raw_line")
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of files as they appear in a folder. Options go to Spark's file source."""
-    reader = spark.readStream.options(**options)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(_raw_line())
+    return stream_shards(spark, folder, **options).select("raw_line")
 
 
 def read_shards(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name``, ``is_header`` and ``raw_line`` for each line of some CSV shards.
+    """Lines with the file and split that they come from, for `numbered`.
 
-    Spark's CSV reader drops blank lines and takes the first non-blank one for the header,
-    whereas a load has to account for every line. This takes one pass and no shuffle.
+    Spark's CSV reader will not do for a load that has to account for every line: it drops
+    blank ones, and takes the first that is not blank for the header.
     """
-    return mark_headers(_read_splits(spark, paths))
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text([paths] if isinstance(paths, str) else list(paths)))
 
 
 def stream_shards(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of shards as they appear in a folder. Give each batch to `mark_headers`."""
-    reader = _one_split_per_task(spark).readStream.options(**options)
-    return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    """Like `read_shards`, for files as they appear in a folder. Each batch holds whole files."""
+    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
 
 
-def mark_headers(splits: DataFrame) -> DataFrame:
-    """Flag the first line of each file in rows that come straight from a shard reader."""
-    is_header = (_row_in_split() == 0) & (F.col("split_start") == 0)
-    return splits.select("file_name", is_header.alias("is_header"), "raw_line")
+@contextmanager
+def numbered(shards: DataFrame) -> Iterator[DataFrame]:
+    """Give lines their ``file_name`` and ``line_no`` (from 1), and cache them for a block.
 
-
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``raw_line`` for each line of some files.
-
-    A first pass counts the lines of every split, so a big file is still read by many tasks.
+    The lines may have been parsed since they were read, but not filtered or shuffled. Tasks
+    number their own rows, and a small table of each split's line count turns those numbers into
+    positions in the file. So a big file is read by many tasks and no line is shuffled. The cache
+    also fixes which task reads which split, which keeps the numbers when a task runs again.
     """
-    lines = _read_splits(spark, paths)
-    earlier = Window.partitionBy("path").orderBy("split_start")
-    first_lines = (
-        lines.groupBy("path", "split_start")
-        .count()
-        .select("path", "split_start", (F.sum("count").over(earlier) - F.col("count") + 1).alias("first_line"))
-    )
-    located = lookup(lines.withColumn("row", _row_in_split()), first_lines, ["path", "split_start"])
-    return located.select("file_name", (F.col("first_line") + F.col("row")).alias("line_no"), "raw_line")
+    with cached(shards.withColumn("_row", F.monotonically_increasing_id())) as lines:
+        lines_through_split = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
+        splits = (
+            lines.groupBy(*_SPLIT)
+            .agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
+            .select(
+                *_SPLIT,
+                _file_name(F.col("path")).alias("file_name"),
+                (lines_through_split - F.col("last_row")).alias("_shift"),
+            )
+        )
+        located = lookup(lines, splits, _SPLIT).withColumn("line_no", F.col("_row") + F.col("_shift"))
+        yield located.select("file_name", "line_no", *(name for name in shards.columns if name not in _SPLIT))
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -70,57 +72,21 @@ def data_lines(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.where(F.col("line_no") != 1)
 
 
-def _read_splits(spark: SparkSession, paths: Paths) -> DataFrame:
-    reader = _one_split_per_task(spark).read
-    return _with_origin(reader.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True))
-
-
-def _one_split_per_task(spark: SparkSession) -> SparkSession:
-    """A session that counts opening a file as a full task's work and so never packs splits.
-
-    A row's number within its task is then its number within its split, on every attempt.
-    """
-    return sibling_session(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
-            "spark.sql.files.minPartitionNum": str(2**31 - 1),
-            "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-        },
-    )
-
-
-def _row_in_split() -> Column:
-    return F.monotonically_increasing_id() % _ROWS_PER_TASK_ID_RANGE
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    folder_prefix = f"/{SHARD_FOLDER_KEY}="
-    folder_name = F.substring_index(F.substring_index(path, folder_prefix, -1), "/", 1)
-    # Paths are URIs, and a shard folder's name was escaped twice before: by us and by the writer.
-    file_name = F.when(path.contains(folder_prefix), _unescaped(folder_name, times=3)).otherwise(
-        _unescaped(F.col("_metadata.file_name"), times=1)
-    )
+    line = F.col("value")
     return text.select(
-        file_name.alias("file_name"),
-        path.alias("path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        _raw_line(),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line"),
     )
 
 
-def _unescaped(name: Column, times: int) -> Column:
-    decoded = name
-    for _ in range(times):
-        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
-
-
-def _raw_line() -> Column:
-    value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("raw_line")
+def _file_name(uri: Column) -> Column:
+    path = _unescaped(uri)
+    shard_folder = F.regexp_extract(path, f"/{SHARD_FOLDER_KEY}=([^/]+)/", 1)
+    # The name in a shard folder is encoded once by its owner and once by Spark's writer.
+    return F.when(shard_folder != "", _unescaped(_unescaped(shard_folder))).otherwise(F.substring_index(path, "/", -1))
 
 
-def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

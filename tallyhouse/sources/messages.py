@@ -24,8 +24,9 @@ def with_sales(deliveries: DataFrame) -> DataFrame:
     ``units_sold``. The whole array is null if the payload is not strict JSON.
     """
     payload = F.col("payload")
-    parsed = with_computed(deliveries, _parsed=parse_sealed(payload))
-    return with_computed(parsed, sales=F.transform(sealed_values(F.col("_parsed"), payload), _sale)).drop("_parsed")
+    parsed = deliveries.withColumn("_parsed", parse_sealed(payload))
+    opened = with_computed(parsed, _values=sealed_values(F.col("_parsed"), payload))
+    return with_computed(opened, sales=F.transform("_values", _sale)).drop("_parsed", "_values")
 
 
 def sale_records(parsed: DataFrame) -> DataFrame:

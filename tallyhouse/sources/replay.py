@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.lines import SHARD_FOLDER_KEY, data_lines
 from tallyhouse.storage import scratch_folder
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 # The readers drop one CR before each LF, so with CRLF a line keeps a CR of its own.
 _LINE_END = "\r\n"

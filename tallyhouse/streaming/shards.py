@@ -1,11 +1,9 @@
 """Loading sales shards as they are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
 from tallyhouse.sources.csv_feeds import SALES, clean, rejected
-from tallyhouse.sources.lines import mark_headers
+from tallyhouse.sources.lines import data_lines, numbered
 from tallyhouse.streaming.job import StreamJob
 
 _SALES_SCHEMA = "file_name string, time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
@@ -24,7 +22,8 @@ class IncrementalSalesLoad(StreamJob):
         self.rejected = self.append_only_table("rejected", "raw_line string", "text")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(SALES.parse(mark_headers(batch).where(~F.col("is_header")))) as parsed:
+        with numbered(SALES.parse(batch)) as lines:
+            parsed = data_lines(lines)
             records = clean(parsed).select("file_name", *SALES.fields)
             self.sales.append(batch_id, records.replace("", None, "product_name"))
             self.rejected.append(batch_id, rejected(parsed).select("raw_line"))
