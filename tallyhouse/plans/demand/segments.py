@@ -1,15 +1,13 @@
 """Grouping products by the hours of the day at which they sell."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint_and_measure
+from tallyhouse.frames import checkpoint
 from tallyhouse.sources.archive import named_sales
 
-_SHARES = [f"share_{hour}" for hour in range(24)]
-
 
 def segment_by_hours(archive: DataFrame, segments: int = 4, min_sales: int = 30, starts: int = 3) -> DataFrame:
     """Each product with enough sales, its ``peak_hour``, and the ``segment`` of its daily rhythm.
@@ -19,18 +17,24 @@ def segment_by_hours(archive: DataFrame, segments: int = 4, min_sales: int = 30,
     """
     sales_by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24)))
     hours = F.col("hours")
-    products = (
+    products = checkpoint(
         named_sales(archive)
         .select("product_name", F.hour("time_stamp").alias("hour"))
         .groupBy("product_name")
         .agg(F.count("*").alias("line_count"), sales_by_hour.alias("hours"))
         .where(F.col("line_count") >= min_sales)
-        .withColumn("peak_hour", (F.array_position(hours, F.array_max(hours)) - 1).cast("int"))
-        .withColumns({name: hours[hour] / F.col("line_count") for hour, name in enumerate(_SHARES)})
+        .select(
+            "product_name",
+            "line_count",
+            (F.array_position(hours, F.array_max(hours)) - 1).cast("int").alias("peak_hour"),
+            F.transform(hours, lambda sales: sales / F.col("line_count")).alias("profile"),
+        )
     )
-    profiles = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(products)
-    profiles, measured = checkpoint_and_measure(profiles.drop("hours", *_SHARES), products=F.count("*"))
-    if not measured["products"]:
-        return profiles.drop("features").withColumn("segment", F.lit(0))
-    models = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles) for seed in range(starts)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")
+    different = [row.profile for row in products.select("profile").distinct().orderBy("profile").take(segments)]
+    if len(different) < segments:
+        # K-means needs a different profile for each centre. With fewer, each is a segment itself.
+        own_segment = F.array_position(F.lit(different).cast("array<array<double>>"), F.col("profile")) - 1
+        return products.withColumn("segment", own_segment.cast("int")).drop("profile")
+    points = products.withColumn("features", array_to_vector(F.col("profile"))).drop("profile")
+    models = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
