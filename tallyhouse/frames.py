@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.storage import new_folder, shared_folder
 
 _RUNAWAY_SIZE_ESTIMATE = 10**300
+_SUMMARISING_TASKS = 20_000
 
 
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -25,6 +26,15 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """All rows in a bounded number of tasks, ahead of a sketch or a top list.
+
+    Each task sends its summary to the one that merges them, so their number must not grow
+    with the input. Inputs of up to a few terabytes are left as they are.
+    """
+    return rows.coalesce(_SUMMARISING_TASKS)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from executor loss."""
     spark = rows.sparkSession

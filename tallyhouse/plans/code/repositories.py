@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import checkpoint
 from tallyhouse.functions.java import help_score
 from tallyhouse.operators.joins import checkpoint_with_size, lookup
-from tallyhouse.operators.ranking import rank_all
+from tallyhouse.operators.reach import distinct_users
 from tallyhouse.plans.code.facts import with_facts
 
 
@@ -16,43 +16,40 @@ def score_repositories(files: DataFrame) -> DataFrame:
     A dependent is another repository that imports one of its packages. A package that is found
     in several repositories, as in forks, counts for each.
     """
-    named = files.dropna(subset="repo_name")
-    facts = checkpoint(with_facts(named, "package", "imports", "help").select("repo_name", "package", "imports", "help"))
-    totals = facts.groupBy("repo_name").agg(F.count("*").alias("files"), F.sum("help").alias("help"))
-    repositories, size = checkpoint_with_size(rank_all(totals, ["repo_name"]).withColumnRenamed("place", "number"))
-    roles = lookup(_roles(facts), repositories.select("repo_name", "number"), "repo_name", table_bytes=size)
-    return (
-        repositories.join(_count_dependents(checkpoint(roles.drop("repo_name"))), "number", "left")
-        .select("repo_name", "files", "help", F.zeroifnull("dependents").alias("dependents"))
-        .withColumn("score", help_score(F.col("dependents"), F.col("help")))
+    owns = F.col("files") > 0
+    roles = checkpoint(_roles(files.dropna(subset="repo_name")))
+    repositories, size = checkpoint_with_size(
+        roles.groupBy("repo_name")
+        .agg(
+            F.sum("files").alias("files"),
+            F.sum("help").alias("help"),
+            F.bool_or(owns & F.col("uses")).alias("uses_itself"),
+        )
+        .withColumn("user", F.monotonically_increasing_id())
     )
-
-
-def _roles(facts: DataFrame) -> DataFrame:
-    """For each repository and package, whether it ``owns`` and whether it ``uses`` the package."""
-    packages = F.posexplode(F.concat(F.array("package"), F.col("imports"))).alias("position", "package")
+    users = distinct_users(
+        owned=roles.where(owns).select(F.col("repo_name").alias("owner"), "item").dropna(),
+        used=lookup(roles.where("uses"), repositories.select("repo_name", "user"), "repo_name", table_bytes=size),
+    )
+    dependents = F.zeroifnull("users") - F.col("uses_itself").cast("int")
     return (
-        facts.select("repo_name", packages)
-        .dropna(subset="package")
-        .groupBy("repo_name", "package")
-        .agg((F.min("position") == 0).alias("owns"), (F.max("position") > 0).alias("uses"))
+        repositories.join(users.withColumnRenamed("owner", "repo_name"), "repo_name", "left")
+        .select("repo_name", "files", "help", dependents.alias("dependents"))
+        .withColumn("score", help_score(F.col("dependents"), F.col("help")))
     )
 
 
-def _count_dependents(roles: DataFrame) -> DataFrame:
-    """Count each owner's distinct users without listing the pairs of owner and user.
-
-    A much forked, much used package would have far too many of those. Its users are kept as
-    bitmaps over blocks of 32,768 repository numbers, and an owner's are the union of these.
-    """
-    block = F.bitmap_bucket_number("number").alias("block")
-    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("users")
-    owners = roles.where("owns")
-    users = lookup(roles.where("uses"), owners.select("package").distinct(), "package", "left_semi")
+def _roles(files: DataFrame) -> DataFrame:
+    """Per repository and package (``item``): the files and marker lines in it, and whether it is used."""
+    own_then_imported = F.posexplode(F.concat(F.array("package"), F.coalesce("imports", F.array())))
+    is_own = F.col("position") == 0
     return (
-        lookup(owners, users.groupBy("package", block).agg(bitmap), "package")
-        .groupBy("number", "block")
-        .agg(F.bitmap_count(F.bitmap_or_agg("users")).alias("users"), F.bool_or("uses").alias("uses_itself"))
-        .groupBy("number")
-        .agg((F.sum("users") - F.bool_or("uses_itself").cast("int")).alias("dependents"))
+        with_facts(files, "package", "imports", "help")
+        .select("repo_name", "help", own_then_imported.alias("position", "item"))
+        .groupBy("repo_name", "item")
+        .agg(
+            F.count_if(is_own).alias("files"),
+            F.sum(F.when(is_own, F.col("help")).otherwise(0)).alias("help"),
+            F.bool_or(~is_own).alias("uses"),
+        )
     )

@@ -1,9 +1,10 @@
 """Checks of the feeds that are worth running before a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, with_computed
+from tallyhouse.functions.digests import digest, digest_sum
 from tallyhouse.functions.text import BYTE_ORDER_MARK
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import lookup
@@ -11,10 +12,6 @@ from tallyhouse.sources.csv_feeds import SALES, CsvFeed
 from tallyhouse.sources.lines import data_lines
 from tallyhouse.sources.sales_lines import timed_till_sales
 
-# A line's SHA-256 is summed in pieces of 24 bits, which a bigint can take 2**39 times.
-_DIGEST_PIECES = 8
-_HEX_DIGITS_PER_PIECE = 6
-
 
 def audit_shards(feed: CsvFeed, numbered_lines: DataFrame) -> DataFrame:
     """Per shard: whether its header is the declared one, and how many of its lines are usable."""
@@ -37,12 +34,10 @@ def audit_shards(feed: CsvFeed, numbered_lines: DataFrame) -> DataFrame:
 def find_resent_shards(numbered_lines: DataFrame) -> DataFrame:
     """The shards that hold the same data lines as an earlier one, in any order.
 
-    A shard's content is identified by its line count and the sum of its lines' SHA-256 digests.
-    Sums need no order and are taken before the shuffle, so the lines themselves never move.
     The original is the first to have ``arrived_on`` a day, then the first by name.
     """
-    digested = with_computed(numbered_lines, digest=F.when(F.col("line_no") != 1, F.sha2("raw_line", 256)))
-    content = F.struct(F.count("digest").alias("data_lines"), _digest_sums(F.col("digest")).alias("sums"))
+    digested = with_computed(numbered_lines, digest=F.when(F.col("line_no") != 1, digest(F.col("raw_line"))))
+    content = F.struct(F.count("digest").alias("data_lines"), digest_sum(F.col("digest")).alias("fingerprint"))
     shards = checkpoint(
         digested.groupBy("file_name")
         .agg(content.alias("content"), F.min("arrived_on").alias("arrived_on"))
@@ -84,9 +79,3 @@ def key_violations(rows: DataFrame, key: list[str]) -> DataFrame:
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
     )
-
-
-def _digest_sums(digest: Column) -> Column:
-    starts = range(1, _DIGEST_PIECES * _HEX_DIGITS_PER_PIECE, _HEX_DIGITS_PER_PIECE)
-    pieces = (F.conv(F.substring(digest, start, _HEX_DIGITS_PER_PIECE), 16, 10).cast("bigint") for start in starts)
-    return F.array(*map(F.sum, pieces))

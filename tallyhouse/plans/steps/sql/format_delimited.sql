@@ -4,6 +4,6 @@ SELECT array_to_string(list_transform(
     [id::VARCHAR, winery, variety, province, country, points::VARCHAR,
         if(price = 0 OR abs(price) >= 1e-3 AND abs(price) < 1e7, price::VARCHAR,
             regexp_replace(printf('%.14E', price), '(\.\d+?)0*E\+?(-?)0*(\d+)', '\1E\2\3'))],
-    lambda field: if(regexp_matches(field, '[",]'), '"' || replace(field, '"', '""') || '"', field)
+    lambda field: if(regexp_matches(field, '[",\r]'), '"' || replace(field, '"', '""') || '"', field)
 ), ',') AS line
 FROM winery_lines WHERE bad_field IS NULL

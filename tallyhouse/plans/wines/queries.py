@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint
 from tallyhouse.plans.wines import names, price_model, reports, search, snapshots, upsert
 from tallyhouse.schemas import WINERY_LIST
 from tallyhouse.sinks.database import FolderDatabase
@@ -15,7 +16,7 @@ from tallyhouse.storage import new_folder
 def winery_search(spark: SparkSession, data_dir: str, term: str = search.SEARCH_TERM) -> DataFrame:
     """The lines of the winery files that mention a term."""
     with replay.as_log(read_table(spark, data_dir, "winery_csv")) as source:
-        return search.run_search(spark, source, f"{new_folder(spark, 'search')}/found", term)
+        return checkpoint(search.run_search(spark, source, f"{new_folder(spark, 'search')}/found", term))
 
 
 def winery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Reports on the stored wine list, in which a price of 0 means that the price is unknown."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import report_frame
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import exact_median
 
@@ -13,7 +14,7 @@ def region_summary(wines: DataFrame) -> DataFrame:
     """Wines, wineries, mean points and median known price per province, per country and in all."""
     in_regions = _in_each_region(wines).withColumn("price", F.when(F.col("price") > 0, F.col("price")))
     totals = in_regions.groupBy(*_REGION).agg(
-        F.count("*").alias("wines"),
+        F.count("id").alias("wines"),
         F.count_distinct("winery").alias("wineries"),
         F.avg("points").alias("mean_points"),
         F.count("price").alias("priced_wines"),
@@ -43,9 +44,13 @@ def unbeaten_wines(wines: DataFrame) -> DataFrame:
 
 
 def _in_each_region(wines: DataFrame) -> DataFrame:
-    def region(grain: str, *named: str):
+    """Each wine at all three grains, and one blank row so that even an empty list has a total."""
+
+    def region(grain: str, *named: str) -> Column:
         places = ((F.col(name) if name in named else F.lit(None).cast("string")).alias(name) for name in _REGION[1:])
         return F.struct(F.lit(grain).alias("grain"), *places)
 
     regions = F.array(region("province", "country", "province"), region("country", "country"), region("total"))
-    return wines.select(F.inline(regions), "winery", "points", "price")
+    blank = report_frame(wines.sparkSession, [{"grain": "total"}], "grain string")
+    placed = wines.select(F.inline(regions), "id", "winery", "points", "price")
+    return placed.unionByName(blank, allowMissingColumns=True)

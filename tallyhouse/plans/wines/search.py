@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint
 from tallyhouse.sinks.files import write_lines
 from tallyhouse.sources.lines import Paths, read_lines
 
@@ -17,6 +16,6 @@ def lines_containing(lines: DataFrame, term: str = SEARCH_TERM) -> DataFrame:
 
 def run_search(spark: SparkSession, source: Paths, output: str, term: str = SEARCH_TERM) -> DataFrame:
     """Write the lines of some text files that mention a term, and return them."""
-    found = checkpoint(lines_containing(read_lines(spark, source), term))
+    found = lines_containing(read_lines(spark, source), term)
     write_lines(found, output)
     return found

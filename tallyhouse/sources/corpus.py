@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import for_summaries
 from tallyhouse.functions.text import matches_pattern
 
 JAVA_FILES = "*.java"
@@ -23,9 +24,12 @@ def files_matching(files: DataFrame, pattern: str = JAVA_FILES) -> DataFrame:
 def query_contents(files: DataFrame, cap: int | None = None) -> DataFrame:
     """``file_id`` and ``content`` of a corpus table, by SQL.
 
-    A cap keeps the files with the smallest ids, so that trial runs are repeatable.
+    A cap keeps the files with the smallest ids, so that trial runs are repeatable. The last id
+    within the cap is found first, and the scan of the contents skips everything beyond it.
     """
     spark, query = files.sparkSession, "SELECT file_id, content FROM {files}"
     if cap is None:
         return spark.sql(query, files=files)
-    return spark.sql(f"{query} ORDER BY file_id LIMIT :cap", {"cap": cap}, files=files)
+    first_ids = for_summaries(files.select("file_id")).orderBy("file_id").limit(cap)
+    capped = query + " WHERE file_id <= (SELECT max(file_id) FROM {first_ids})"
+    return spark.sql(capped, files=files, first_ids=first_ids)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.times import from_instant, to_instant
+from tallyhouse.functions.times import day_of, from_instant, to_instant
 from tallyhouse.plans.retail.hourly import lines_per_window
 from tallyhouse.plans.retail.sellers import TOP_QUANTITY, is_top, on_offer
 from tallyhouse.sources.sales_lines import parse_till_log, usable, with_event_time
@@ -45,7 +45,8 @@ class ClosedWindows(StreamJob):
 
     A window closes when a line has been seen that is ``lateness`` past its end. Its state is
     then freed, and lines that still come for it are dropped, as are lines without an event
-    time. The newest windows stay open until later lines arrive.
+    time. The newest windows stay open until later lines arrive. A time from beyond tomorrow is
+    dropped too, or one till with a wrong clock would close every window until then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour"):
@@ -54,7 +55,9 @@ class ClosedWindows(StreamJob):
         self.counts = self.append_only_table("counts", _COUNTS_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        times = with_event_time(stream).select(to_instant(F.col("event_time")).alias("event_time"))
+        time = F.col("event_time")
+        plausible = F.when(day_of(time) <= F.current_date() + 1, to_instant(time))
+        times = with_event_time(stream).select(plausible.alias("event_time"))
         return lines_per_window(times.withWatermark("event_time", self.lateness))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.near_matches import one_edit_links
 from tallyhouse.operators.ranking import exact_median, rank_all, top_per_group
+from tallyhouse.operators.reach import distinct_users
 from tallyhouse.operators.running import running_sum
 from tallyhouse.operators.temporal import as_of_join, merge_sessions
 from tests.comparison import assert_same_rows, rows_of
@@ -126,3 +127,14 @@ def test_frequent_sets_equal_counting_every_subset(frame, generator):
     ]
     found = frequent_sets(frame("items array<string>", [*baskets, [], None]), min_share=0.07, min_baskets=2, max_size=3)
     assert_same_rows(found.collect(), expected)
+
+
+def test_distinct_users_are_exact_when_items_have_many_owners(frame, generator):
+    def items():
+        return {generator.choice(["common", "frequent", f"item {generator.randrange(150)}"]) for _ in range(2)}
+
+    owned = [(f"owner {n}", item) for n in range(100) for item in items()]
+    used = [(user, item) for user in [*range(200), 2**40] for item in items()]
+    pairs = {(owner, user) for owner, item in owned for user, other in used if item == other}
+    counted = distinct_users(frame("owner string, item string", owned), frame("user bigint, item string", used))
+    assert dict(counted.collect()) == Counter(owner for owner, _ in pairs)

@@ -129,7 +129,7 @@ def test_a_sale_is_confirmed_whichever_side_comes_first(spark, tmp_path, deliver
 
 def test_a_closed_window_is_published_once_and_ignores_later_lines(spark, tmp_path, log):
     job = ClosedWindows(spark, str(tmp_path / "job"), lateness="1 hour")
-    job.catch_up(log(till_line(130), till_line(160), till_line(215), "no time"))
+    job.catch_up(log(till_line(130), till_line(160), till_line(215), "no time", "2999-01-01 00:00:00.000000"))
     assert rows_of(job.result()) == [(at(90), at(150), 1)]
     job.catch_up(log(till_line(140), till_line(245)))
     assert rows_of(job.result()) == [(at(90), at(150), 1), (at(120), at(180), 3)]
