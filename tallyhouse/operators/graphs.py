@@ -1,8 +1,8 @@
 """Graph algorithms on an edge table with the columns ``source`` and ``target``.
 
 Each iteration is a join and an aggregate that ends in a checkpoint, so a lost executor costs
-one iteration at most. The joins go through `lookup`, which spreads the edges of a hub over
-many tasks. Searches run until nothing changes; there is no limit on the length of a path.
+one iteration at most. The joins are lookups, which spread the edges of a hub over many
+tasks. Searches run until nothing changes; there is no limit on the length of a path.
 """
 
 import itertools
@@ -27,40 +27,39 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     state, graph = checkpoint_and_measure(degrees, nodes=F.count("*"), size=F.sum(row_bytes(degrees)))
     node_count = max(graph["nodes"], 1)
     score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        shares = state.select(F.col("node").alias("source"), F.try_divide(score, "degree").alias("share"))
-        sent = lookup(edges, shares, "source", table_bytes=graph["size"] or 0)
-        gathered = (
-            state.select("node", "degree", F.lit(0.0).alias("share"))
-            .union(sent.select("target", F.lit(0), "share"))
-            .groupBy("node")
-            .agg(F.sum("degree").alias("degree"), F.sum("share").alias("received"))
-        )
-        state, flow = checkpoint_and_measure(gathered, total=F.sum("received"))
-        # Scores sum to 1, so whatever did not arrive along an edge is spread evenly.
-        score = damping * F.col("received") + (1 - damping * (flow["total"] or 0.0)) / node_count
+    with RepeatedLookup(edges, ["source"]) as outgoing:
+        for _ in range(iterations):
+            shares = state.select(F.col("node").alias("source"), F.try_divide(score, "degree").alias("share"))
+            gathered = (
+                state.select("node", "degree", F.lit(0.0).alias("share"))
+                .union(outgoing.join(shares, graph["size"] or 0).select("target", F.lit(0), "share"))
+                .groupBy("node")
+                .agg(F.sum("degree").alias("degree"), F.sum("share").alias("received"))
+            )
+            state, flow = checkpoint_and_measure(gathered, total=F.sum("received"))
+            # Scores sum to 1, so whatever did not arrive along an edge is spread evenly.
+            score = damping * F.col("received") + (1 - damping * (flow["total"] or 0.0)) / node_count
     return state.select("node", score.alias("score"))
 
 
 def distances_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest edges (``distance``) from each other ``node`` that has a path to a ``goal``."""
-    edges = checkpoint(edges)
-    reached, frontier_size = checkpoint_with_size(
+    reached, frontier_bytes = checkpoint_with_size(
         goals.select("goal", F.col("goal").alias("node"), F.lit(0).alias("distance"))
     )
-    for distance in itertools.count(1):
-        if not frontier_size:
-            break
-        frontier = reached.where(F.col("distance") == distance - 1).select("goal", F.col("node").alias("target"))
-        found = lookup(edges, frontier, "target", table_bytes=frontier_size)
-        nearest = (
-            reached.union(found.select("goal", "source", F.lit(distance)))
-            .groupBy("goal", "node")
-            .agg(F.min("distance").alias("distance"))
-        )
-        new_bytes = F.when(F.col("distance") == distance, row_bytes(nearest))
-        reached, measured = checkpoint_and_measure(nearest, frontier_size=F.sum(new_bytes))
-        frontier_size = measured["frontier_size"]
+    distance = 0
+    with RepeatedLookup(checkpoint(edges), ["target"]) as incoming:
+        while frontier_bytes:
+            frontier = reached.where(F.col("distance") == distance).select("goal", F.col("node").alias("target"))
+            distance += 1
+            nearest = (
+                reached.union(incoming.join(frontier, frontier_bytes).select("goal", "source", F.lit(distance)))
+                .groupBy("goal", "node")
+                .agg(F.min("distance").alias("distance"))
+            )
+            new_bytes = F.when(F.col("distance") == distance, row_bytes(nearest))
+            reached, measured = checkpoint_and_measure(nearest, frontier_bytes=F.sum(new_bytes))
+            frontier_bytes = measured["frontier_bytes"]
     return reached.where(F.col("distance") > 0)
 
 
@@ -165,23 +164,29 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
     """
     forward, relative = F.col("forward"), F.col("relative")
     arcs = edges.withColumn("forward", F.lit(True)).union(_reversed(edges).withColumn("forward", F.lit(False)))
-    node = F.explode(F.array("source", "target")).alias("node")
-    offers = arcs.select("forward", node, "source").select(
+    offers = arcs.withColumn("node", F.explode(F.array("source", "target"))).select(
         "forward", "node", F.least("node", "source").alias("relative"), F.lit(None).cast("bigint").alias("known")
     )
-    while True:
-        best = offers.groupBy("forward", "node").agg(F.min(relative).alias("relative"), F.min("known").alias("known"))
-        state, measured = checkpoint_and_measure(
-            best, changed=F.count_if(~relative.eqNullSafe(F.col("known"))), size=F.sum(row_bytes(best))
-        )
-        if not measured["changed"]:
-            break
-        routes = arcs.union(state.select("relative", "node", "forward"))
-        senders = state.select("forward", F.col("node").alias("source"), "relative")
-        passed_on = lookup(routes, senders, ["forward", "source"], table_bytes=measured["size"])
-        offers = state.withColumn("known", relative).union(passed_on.select("forward", "target", relative, F.lit(None)))
-    ancestor, descendant = F.max(F.when(forward, relative)), F.max(F.when(~forward, relative))
-    return state.groupBy("node").agg(F.struct(ancestor.alias("ancestor"), descendant.alias("descendant")).alias("label"))
+    least = F.min(relative).alias("relative"), F.min("known").alias("known")
+    with RepeatedLookup(arcs, ["forward", "source"]) as neighbours:
+        while True:
+            best = offers.groupBy("forward", "node").agg(*least)
+            state, measured = checkpoint_and_measure(
+                best, changed=F.count_if(~relative.eqNullSafe(F.col("known"))), size=F.sum(row_bytes(best))
+            )
+            if not measured["changed"]:
+                break
+            senders = state.select("forward", F.col("node").alias("source"), "relative")
+            shortcuts = state.select("forward", relative.alias("source"), F.col("node").alias("target"))
+            passed_on = neighbours.join(senders, measured["size"]).unionByName(
+                lookup(shortcuts, senders, ["forward", "source"], table_bytes=measured["size"])
+            )
+            offers = state.withColumn("known", relative).union(
+                passed_on.select("forward", "target", relative, F.lit(None))
+            )
+    ancestor = F.max(F.when(forward, relative)).alias("ancestor")
+    descendant = F.max(F.when(~forward, relative)).alias("descendant")
+    return state.groupBy("node").agg(F.struct(ancestor, descendant).alias("label"))
 
 
 def _renamed(edges: DataFrame, labels: DataFrame, label_bytes: int) -> DataFrame:

@@ -1,13 +1,15 @@
 """Joining many rows to a table with one row per key, at any size and under any skew."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyhouse.frames import checkpoint, checkpoint_and_measure
-from tallyhouse.session import bytes_setting
+from tallyhouse.frames import cached, checkpoint, checkpoint_and_measure
+from tallyhouse.session import bytes_setting, shuffle_partitions
 
 _BYTES_PER_VALUE = 16
 _HOT_KEY_SAMPLE = 0.01
@@ -45,26 +47,67 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table_bytes is None:
         table, table_bytes = checkpoint_with_size(table)
-    if table_bytes <= bytes_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    if _fits_broadcast(table, table_bytes):
         return facts.join(F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how)
+    hot = _hot_keys(facts, keys)
+    return _salted(facts, hot, keys).join(_copied(table, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, keys))
-    spread = F.coalesce("_spread", F.lit(1))
+class RepeatedLookup(ExitStack):
+    """An inner `lookup` of the same facts in one table after another, for the length of a block.
+
+    The first table that is too big to broadcast has the facts salted, shuffled, sorted and
+    cached. From then on only the tables move.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]):
+        super().__init__()
+        self._facts = facts
+        self._keys = list(on)
+
+    def join(self, table: DataFrame, table_bytes: int) -> DataFrame:
+        if _fits_broadcast(table, table_bytes):
+            return self._facts.join(F.broadcast(table), self._keys)
+        hot, placed = self._placement
+        return placed.join(_copied(table, hot, self._keys), [*self._keys, "_salt"]).drop("_salt")
+
+    @cached_property
+    def _placement(self) -> tuple[DataFrame, DataFrame]:
+        hot, salted_keys = _hot_keys(self._facts, self._keys), [*self._keys, "_salt"]
+        tasks = shuffle_partitions(self._facts.sparkSession)
+        shuffled = _salted(self._facts, hot, self._keys).repartition(tasks, *salted_keys)
+        placed = self.enter_context(cached(shuffled.sortWithinPartitions(*salted_keys)))
+        # Spark only relies on the partitioning of a cache that has been filled.
+        placed.count()
+        return hot, placed
+
+
+def _fits_broadcast(table: DataFrame, table_bytes: int) -> bool:
+    return table_bytes <= bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _salted(facts: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     # Unlike a random salt, the partition number is the same when a lost task runs again.
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.spark_partition_id(), "_spread")
+    return _with_spread(facts, hot, keys).withColumn("_salt", salt).drop("_spread")
+
+
+def _copied(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    salts = F.explode(F.sequence(F.lit(0), F.col("_spread") - 1))
+    return _with_spread(table, hot, keys).withColumn("_salt", salts).drop("_spread")
+
+
+def _with_spread(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(F.broadcast(hot), keys, "left").fillna({"_spread": 1})
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than half a task's fair share of rows, and the tasks each should get.
 
     The sample only decides how work is divided. Every row is joined, whether it was drawn or not.
+    The list is short enough to broadcast, as a key beyond its end has under a thousandth of the rows.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(facts.sparkSession)
     drawn = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_drawn"))
     drawn, measured = checkpoint_and_measure(drawn, total=F.sum("_drawn"))
     spread = F.ceil(F.col("_drawn") * 2 * tasks / (measured["total"] or 1)).cast("int")

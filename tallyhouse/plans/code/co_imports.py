@@ -28,13 +28,17 @@ def imported_packages(files: DataFrame) -> DataFrame:
     return with_facts(files, "imports").select("file_id", F.array_distinct("imports").alias("packages"))
 
 
-def frequent_package_sets(files: DataFrame, min_share: float = 0.01, min_files: int = 5, max_size: int = 4) -> DataFrame:
+def frequent_package_sets(
+    files: DataFrame, min_share: float = 0.01, min_files: int = 5, max_size: int = 4
+) -> DataFrame:
     """The sets of two or more packages that many of the files with imports have in common."""
     baskets = imported_packages(files).select(F.col("packages").alias("items"))
-    return (
-        frequent_sets(baskets, min_share, min_files, max_size)
-        .select(F.array_join("items", " ").alias("packages"), F.size("items").alias("set_size"), F.col("baskets").alias("files"), "lift")
-        .where(F.col("set_size") > 1)
+    sets = frequent_sets(baskets, min_share, min_files, max_size).where(F.size("items") > 1)
+    return sets.select(
+        F.array_join("items", " ").alias("packages"),
+        F.size("items").alias("set_size"),
+        F.col("baskets").alias("files"),
+        "lift",
     )
 
 

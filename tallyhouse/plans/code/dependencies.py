@@ -34,23 +34,26 @@ def build_graph(files: DataFrame) -> PackageGraph:
     A file is listed with its own package, then each import, then each distinct import again.
     The position in that list says what a row counts, so no distinct count of files is needed.
     """
-    facts = with_facts(files, "package", "imports", "help").dropna(subset="package")
-    foreign = facts.withColumn("imports", F.array_remove("imports", F.col("package")))
-    listed = F.concat(F.array("package"), F.col("imports"), F.array_distinct("imports"))
-    position, lines = F.col("position"), F.col("lines")
+    imports = F.col("imports")
+    listed = F.posexplode(F.concat(F.array("package"), imports, F.array_distinct(imports)))
     pairs = checkpoint(
-        foreign.select("package", "help", F.size("imports").alias("lines"), F.posexplode(listed).alias("position", "imported_package"))
+        with_facts(files, "package", "imports", "help")
+        .dropna(subset="package")
+        .withColumn("imports", F.array_remove(imports, F.col("package")))
+        .select("package", "help", F.size(imports).alias("lines"), listed.alias("position", "imported_package"))
         .groupBy("package", "imported_package")
         .agg(
             F.sum("help").alias("help"),
-            F.count_if(position <= lines).alias("import_lines"),
-            F.count_if(position > lines).alias("importing_files"),
+            F.count_if(F.col("position") <= F.col("lines")).alias("import_lines"),
+            F.count_if(F.col("position") > F.col("lines")).alias("importing_files"),
         )
     )
     is_own = F.col("package") == F.col("imported_package")
     declared = pairs.where(is_own).select("imported_package", F.lit(True).alias("in_corpus"))
-    dependencies = lookup(pairs.where(~is_own), declared, "imported_package", "left").select(
-        "package", "imported_package", "import_lines", "importing_files", F.col("in_corpus").isNotNull().alias("in_corpus")
+    dependencies = (
+        lookup(pairs.where(~is_own), declared, "imported_package", "left")
+        .select("package", "imported_package", "import_lines", "importing_files", "in_corpus")
+        .fillna({"in_corpus": False})
     )
     return PackageGraph(pairs.where(is_own).select(F.col("package").alias("node"), "help"), dependencies)
 
@@ -78,7 +81,7 @@ def dependents_of_needy(graph: PackageGraph, count: int = NEEDY_PACKAGES) -> Dat
 
     Those are the packages with the greatest product of marker lines and direct dependents.
     """
-    edges = checkpoint(graph.edges)
+    edges = graph.edges
     needy = (
         edges.groupBy(F.col("target").alias("node"))
         .count()

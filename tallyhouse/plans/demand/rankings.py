@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
@@ -92,7 +92,8 @@ def abc_classes(archive: DataFrame) -> DataFrame:
     A product's class is decided by the share of the products before it, so the first is an A.
     """
     revenue = F.col("revenue")
-    products, measured = checkpoint_and_measure(_revenue_by(archive).drop("units").where(revenue > 0), total=F.sum(revenue))
+    earning = _revenue_by(archive).drop("units").where(revenue > 0)
+    products, measured = checkpoint_and_measure(earning, total=F.sum(revenue))
     total = F.lit(measured["total"] or Decimal(1))
     ranked = running_sum(products, {"place": F.lit(1), "cumulative": revenue}, most_revenue_first("revenue"))
     before = (F.col("cumulative") - revenue) * 100
@@ -106,6 +107,6 @@ def abc_classes(archive: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_by(archive: DataFrame, *periods) -> DataFrame:
+def _revenue_by(archive: DataFrame, *periods: Column) -> DataFrame:
     totals = F.sum("units_sold").alias("units"), F.sum(sale_revenue()).alias("revenue")
     return named_sales(archive).groupBy(*periods, "product_name").agg(*totals)

@@ -84,7 +84,8 @@ def _weekly_counters(archive: DataFrame, first_day: date, training_weeks: int) -
         )
         .withColumn("next_sale", F.lead("week", default=1).over(Window.partitionBy("product_name").orderBy("week")))
     )
-    filled = sold.select("product_name", *_COUNTERS, F.posexplode(F.sequence(week, F.col("next_sale") - 1)).alias("idle", "week"))
+    until_next_sale = F.posexplode(F.sequence(week, F.col("next_sale") - 1))
+    filled = sold.select("product_name", *_COUNTERS, until_next_sale.alias("idle", "week"))
     has_sales = F.col("idle") == 0
     return filled.where(has_sales | (week >= -training_weeks)).withColumns(
         {name: F.when(has_sales, F.col(name)).otherwise(0) for name in _COUNTERS}

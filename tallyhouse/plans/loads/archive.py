@@ -59,6 +59,10 @@ def run_compaction(archive: DataFrame, output: str) -> DataFrame:
         .agg(F.min("run_date").alias("first_run_date"), F.count("*").alias("copies"))
         .select(*sale, week_start("time_stamp").alias("week_start"), "first_run_date", "copies")
     )
-    laid_out = compacted.hint("rebalance", "week_start").sortWithinPartitions("week_start", "time_stamp")
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output, partitionBy="week_start")
+    (
+        compacted.hint("rebalance", "week_start")
+        .sortWithinPartitions("week_start", "time_stamp")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(output, mode="overwrite", partitionBy="week_start")
+    )
     return archive.sparkSession.read.schema(compacted.schema).parquet(output).select(*compacted.columns)

@@ -20,7 +20,9 @@ _LOAD_REPORT_SCHEMA = (
     "dataset string, run_stamp string, files bigint, data_lines bigint, clean_rows bigint, "
     "rejected_rows bigint, loaded boolean, table_rows bigint"
 )
-_ATTEMPT_SCHEMA = "run_date date, offered_rows bigint, loaded boolean, table_rows bigint, table_price_total decimal(38,4)"
+_ATTEMPT_SCHEMA = (
+    "run_date date, offered_rows bigint, loaded boolean, table_rows bigint, table_price_total decimal(38,4)"
+)
 
 
 def winery_etl(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint
-from tallyhouse.functions.times import WINDOW_LENGTH, WINDOW_SLIDE, iso_format, sliding_window, time_literal, window_bounds
+from tallyhouse.functions.times import (
+    WINDOW_LENGTH,
+    WINDOW_SLIDE,
+    iso_format,
+    sliding_window,
+    time_literal,
+    window_bounds,
+)
 from tallyhouse.sinks.files import write_delimited
 from tallyhouse.sources.lines import Paths, read_lines
 from tallyhouse.sources.sales_lines import with_event_time

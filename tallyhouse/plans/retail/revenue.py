@@ -80,6 +80,8 @@ def run_revenue_to_table(
     return spark.table(table)
 
 
-def _summed(spark: SparkSession, source: Paths, output: str, strict: bool, allow_extra_fields: bool = False) -> DataFrame:
+def _summed(
+    spark: SparkSession, source: Paths, output: str, strict: bool, allow_extra_fields: bool = False
+) -> DataFrame:
     parsed = parse_plain_sales(read_lines(spark, source), allow_extra_fields)
     return set_aside(revenue_by_product(parsed), f"{output}/rejected", strict)

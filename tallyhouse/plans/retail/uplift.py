@@ -13,7 +13,9 @@ from tallyhouse.sources.archive import last_sale_date, named_sales
 BASELINE_DAYS = 28
 
 
-def estimate_uplift(sales: DataFrame, offers: DataFrame, archive: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+def estimate_uplift(
+    sales: DataFrame, offers: DataFrame, archive: DataFrame, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
     """Per offer: the units its products sold at the tills, and those expected without it.
 
     Offers carry no dates, so they are taken to run throughout the till log and not before.
@@ -25,7 +27,9 @@ def estimate_uplift(sales: DataFrame, offers: DataFrame, archive: DataFrame, bas
     ``standard_error`` is how far ``extra_units`` would stray from 0 by chance alone. The
     estimate is causal only as far as offers were not given to products about to rise or fall.
     """
-    by_id = checkpoint(sales.groupBy("product_id", "product_name").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")))
+    by_id = checkpoint(
+        sales.groupBy("product_id", "product_name").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
     offered = checkpoint(_offered_names(by_id, offers))
     products = checkpoint(_before_and_during(by_id, offered, archive, baseline_days))
     matched = lookup(products.where("is_offered"), _comparisons(products.where(~F.col("is_offered"))), "size_class")

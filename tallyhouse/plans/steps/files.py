@@ -53,7 +53,7 @@ def cast_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and price fields of each winery line beside the numbers that they give, if any."""
     fields = _field_texts(_data_lines(spark, data_dir, "winery_csv"), points_text=5, price_text=6)
-    return fields.withColumns({"points": to_integer(F.col("points_text")), "price": to_number_or_zero(F.col("price_text"))})
+    return fields.withColumns({"points": to_integer(fields.points_text), "price": to_number_or_zero(fields.price_text)})
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
 
 PRICE = DecimalType(18, 4)
 
@@ -18,8 +18,8 @@ class Table:
     key: tuple[str, ...] = ()
 
     @property
-    def schema(self) -> StructType:
-        return StructType([StructField(name, kind) for name, kind in self.columns.items()])
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind.simpleString()}" for name, kind in self.columns.items())
 
     def conform(self, records: DataFrame) -> DataFrame:
         """Give records the table's types: empty texts become null and prices are rounded half up.

@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.delimited import CSV_DIALECT, csv_line
+from tallyhouse.operators.running import Order
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -23,7 +24,7 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
     rows.write.mode(mode).options(**CSV_DIALECT).csv(folder, header=True)
 
 
-def write_top_list(rows: DataFrame, folder: str, order: list, columns: list[str]) -> None:
+def write_top_list(rows: DataFrame, folder: str, order: Order, columns: list[str]) -> None:
     """Write an already limited result as a single CSV file without header, in order."""
     ordered = rows.repartition(1).sortWithinPartitions(*order).select(*columns)
     ordered.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(folder)
@@ -51,7 +52,7 @@ def write_runs(rows: DataFrame, folder: str) -> None:
     writer.partitionBy("run_stamp").csv(folder, header=True)
 
 
-def read_runs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_runs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All runs as one table. A filter on ``run_stamp`` skips the other runs' folders."""
-    stamped = StructType([*schema.fields, StructField("run_stamp", StringType())])
-    return read_csv(spark, folder, stamped).select("run_stamp", *schema.names)
+    runs = read_csv(spark, folder, f"{schema}, run_stamp string")
+    return runs.select("run_stamp", *runs.drop("run_stamp").columns)

@@ -52,6 +52,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._is_partitioned = partition_by is not None
         self._partition = (F.lit("all") if partition_by is None else partition_by).cast("string")
 
     def read(self) -> DataFrame:
@@ -119,8 +120,10 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in sorted(superseded - needed)]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        # Rebalancing gives small partitions one file each and splits big ones among tasks.
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition)
+        if self._is_partitioned:
+            # Rebalancing gives small partitions one file each and splits big ones among tasks.
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         names = storage.list_names(self.spark, f"{self.path}/{folder}")
         return {name.removeprefix(f"{_PARTITION}="): folder for name in names if name.startswith(f"{_PARTITION}=")}

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import BYTE_ORDER_MARK
 from tallyhouse.functions.times import epoch_seconds, event_time
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.lines import SHARD_FOLDER_KEY, data_lines
 from tallyhouse.storage import scratch_folder
 
-LINES_PER_PART = 250_000
+MIN_LINES_PER_PART = 10_000
+_PARTS_PER_TASK = 8
 
 # The readers drop one CR before each LF, so with CRLF a line keeps a CR of its own.
 _LINE_END = "\r\n"
@@ -28,11 +30,13 @@ def write_log(lines: DataFrame, folder: str) -> None:
     lines.select(protected.otherwise(line)).write.mode("append").text(folder, lineSep=_LINE_END)
 
 
-def write_shards(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_shards(lines: DataFrame, folder: str, min_lines_per_part: int = MIN_LINES_PER_PART) -> None:
     """Add the files of a line table to a folder, each as a shard folder of ordered parts.
 
     Parts keep one huge file from being a single task's work. Each opens with its file's header.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
+    lines_per_part = max(min_lines_per_part, lines.count() // (_PARTS_PER_TASK * tasks))
     located = lines.select(
         F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias(SHARD_FOLDER_KEY),
         F.floor(F.col("line_no") / lines_per_part).alias("part"),
@@ -48,7 +52,7 @@ def write_shards(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_
     (
         data_lines(located)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), SHARD_FOLDER_KEY, "part")
+        .repartition(tasks, SHARD_FOLDER_KEY, "part")
         .sortWithinPartitions(SHARD_FOLDER_KEY, "part", "line_no")
         .drop("line_no")
         .write.mode("append")

@@ -66,4 +66,6 @@ class TopSellerAlerts(FirstDeliveryJob):
         running = running_sum(moments, {"so_far": F.col("units")}, [moment], _KEY, slice_by=time_slot(moment, 1))
         has_reached = (so_far >= self.threshold) & (moment < F.lit(last_moment).cast("timestamp_ntz"))
         reached = F.when(has_reached, F.struct(moment.alias("alert_time"), so_far.alias("units_at_alert")))
-        return running.groupBy(*_KEY).agg(F.max(moment).alias("received_time"), *totals, F.min(reached).alias("reached"))
+        return running.groupBy(*_KEY).agg(
+            F.max(moment).alias("received_time"), *totals, F.min(reached).alias("reached")
+        )

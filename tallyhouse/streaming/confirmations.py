@@ -30,7 +30,9 @@ class UnconfirmedSales(StreamJob):
         day = F.date_from_unix_date(F.floor(F.col("slot") * delay_minutes / (24 * 60)).cast("int"))
         match = "product_name string, quantity bigint, slot bigint"
         self.cover = self.versioned_table("cover", f"{match}, until timestamp_ntz, since timestamp_ntz", day)
-        self.unconfirmed = self.versioned_table("unconfirmed", f"{match}, product_id string, event_time timestamp_ntz", day)
+        self.unconfirmed = self.versioned_table(
+            "unconfirmed", f"{match}, product_id string, event_time timestamp_ntz", day
+        )
 
     def transform(self, till_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         sales = timed_till_sales(till_lines).withColumn("slot", time_slot(F.col("event_time"), self.delay_minutes))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached
 from tallyhouse.functions.times import minutes, sliding_window, window_bounds
 from tallyhouse.sources.messages import DELIVERY_SCHEMA, faulty_deliveries, sale_records, with_sales
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import SMALL_STATE, StreamJob
 
 _FAULT_SCHEMA = "message_id bigint, received_time timestamp_ntz, payload string, reason string, bad_values int"
 _WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, records bigint, units bigint"
@@ -60,6 +60,7 @@ class OnTimeWindows(StreamJob):
     """
 
     output_mode = "update"
+    settings = StreamJob.settings | SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, lateness_minutes: int = 60):
         super().__init__(spark, folder)
@@ -69,7 +70,8 @@ class OnTimeWindows(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_time") > F.col("publish_time") + minutes(self.lateness_minutes)
-        late = stream.where(is_late).select(F.struct("message_id", "publish_time", "received_time", "payload").alias("late"))
+        delivery = F.struct("message_id", "publish_time", "received_time", "payload")
+        late = stream.where(is_late).select(delivery.alias("late"))
         totals = (
             sale_records(with_sales(stream.where(~is_late)))
             .groupBy(sliding_window("publish_time"))

@@ -10,6 +10,9 @@ from tallyhouse.session import temporary_settings
 from tallyhouse.sinks.batches import AppendOnlyTable
 from tallyhouse.sinks.versioned import VersionedTable
 
+# For jobs whose state is a row per window: every partition costs each batch a few files.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 
 class StreamJob(ABC):
     """A stream job that keeps its checkpoint and its tables together in one folder.

@@ -13,6 +13,14 @@ from tallyhouse.plans.retail.revenue import TOP_PRODUCTS
 from tallyhouse.sources.messages import sale_records, with_sales
 from tallyhouse.streaming.job import StreamJob
 
+_SALES_SCHEMA = "message_id bigint, record_no int, publish_time timestamp_ntz, product_name string, units_sold bigint"
+_TOTALS_SCHEMA = (
+    "product_name string, records bigint, units bigint, first_published timestamp_ntz, last_published timestamp_ntz"
+)
+_DAILY_UNITS_SCHEMA = "sale_date date, product_name string, units bigint"
+_LEADERS_SCHEMA = "sale_date date, place int, product_name string, units bigint"
+_BURSTS_SCHEMA = "product_name string, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint, units bigint"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +51,8 @@ class FirstDeliveryJob(StreamJob):
         earliest = F.min_by(F.struct("publish_time", "received_time", "payload"), "received_time")
         is_new = F.count("received_time") == F.max("deliveries_ever")
         messages = batch.groupBy("message_id").agg(earliest.alias("earliest"), is_new.alias("is_new"))
-        self.write_sales(sale_records(with_sales(messages.where("is_new").select("message_id", "earliest.*"))), batch_id)
+        first_deliveries = messages.where("is_new").select("message_id", "earliest.*")
+        self.write_sales(sale_records(with_sales(first_deliveries)), batch_id)
 
     @abstractmethod
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
@@ -55,9 +64,7 @@ class UniqueSales(FirstDeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sales = self.append_only_table(
-            "sales", "message_id bigint, record_no int, publish_time timestamp_ntz, product_name string, units_sold bigint"
-        )
+        self.sales = self.append_only_table("sales", _SALES_SCHEMA)
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
         self.sales.append(batch_id, sales.drop("received_time"))
@@ -74,11 +81,7 @@ class ProductTotals(FirstDeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         super().__init__(spark, folder)
-        self.totals = self.versioned_table(
-            "totals",
-            "product_name string, records bigint, units bigint, first_published timestamp_ntz, last_published timestamp_ntz",
-            F.pmod(F.xxhash64("product_name"), buckets),
-        )
+        self.totals = self.versioned_table("totals", _TOTALS_SCHEMA, F.pmod(F.xxhash64("product_name"), buckets))
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
         changes = sales.groupBy("product_name").agg(
@@ -110,11 +113,12 @@ class DailyLeaders(FirstDeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, places: int = TOP_PRODUCTS):
         super().__init__(spark, folder)
         self.places = places
-        self.units = self.versioned_table("daily_units", "sale_date date, product_name string, units bigint", F.col("sale_date"))
-        self.leaders = self.versioned_table("leaders", "sale_date date, place int, product_name string, units bigint")
+        self.units = self.versioned_table("daily_units", _DAILY_UNITS_SCHEMA, F.col("sale_date"))
+        self.leaders = self.versioned_table("leaders", _LEADERS_SCHEMA)
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
-        changes = sales.groupBy(day_of("publish_time").alias("sale_date"), "product_name").agg(F.sum("units_sold").alias("units"))
+        sale_date = day_of("publish_time").alias("sale_date")
+        changes = sales.groupBy(sale_date, "product_name").agg(F.sum("units_sold").alias("units"))
         merged = self.units.merge(batch_id, changes, ["sale_date", "product_name"], units=F.sum("units"))
         changed_days = merged.read(merged.changed_partitions())
         leaders = top_per_group(changed_days, self.places, [F.desc("units"), "product_name"], ["sale_date"])
@@ -135,11 +139,7 @@ class SalesBursts(FirstDeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.bursts = self.versioned_table(
-            "bursts",
-            "product_name string, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint, units bigint",
-            day_of("burst_end"),
-        )
+        self.bursts = self.versioned_table("bursts", _BURSTS_SCHEMA, day_of("burst_end"))
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
         single_sales = sales.select(

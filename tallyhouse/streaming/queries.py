@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import replay
 from tallyhouse.sources.lines import stream_lines, stream_shards
 from tallyhouse.sources.messages import stream_deliveries
@@ -24,6 +25,8 @@ from tallyhouse.streaming.till import ClosedWindows, HourlyCounts, TopSellersOnO
 
 ARRIVALS = 2
 
+_DELIVERIES_PER_PARTITION = 100_000
+
 
 def stream_sales_to_table(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The table of typed sales after all deliveries have been appended to it."""
@@ -120,7 +123,14 @@ def _growing_logs(spark: SparkSession, data_dir: str, arrivals: int) -> list[Dat
     return replay.in_arrivals(read_table(spark, data_dir, "sales_tsv"), F.col("line_no"), arrivals)
 
 
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    """Spark does not adapt a stream's partitions to its input, but a replay knows its size."""
+    worthwhile = read_table(spark, data_dir, "sales_messages").count() // _DELIVERIES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, worthwhile))
+
+
 def _play_messages(job: StreamJob, data_dir: str, arrivals: int, file_format: str = "parquet") -> DataFrame:
+    job.settings = {"spark.sql.shuffle.partitions": str(_state_partitions(job.spark, data_dir))} | job.settings
     with scratch_folder(job.spark, "inbox") as inbox:
         for deliveries in _deliveries(job.spark, data_dir, arrivals):
             deliveries.write.save(inbox, file_format, mode="append")

@@ -6,7 +6,9 @@ from tallyhouse.sources.csv_feeds import SALES, clean, rejected
 from tallyhouse.sources.lines import data_lines, numbered
 from tallyhouse.streaming.job import StreamJob
 
-_SALES_SCHEMA = "file_name string, time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
+_SALES_SCHEMA = (
+    "file_name string, time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
+)
 
 
 class IncrementalSalesLoad(StreamJob):

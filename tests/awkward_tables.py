@@ -18,7 +18,7 @@ SALES_HEADER = "time_stamp,product_name,units_sold,retail_price"
 GAP = datetime(2024, 3, 10, 2)
 
 WINERY_FILES = {
-    "split_1.csv": [
+    "shard_1.csv": [
         "\ufeffCalifornia,is,no,header",
         '1,"Alto, Bajo",Syrah,California,US,90,12.34565',
         "2,Alto,Syrah,Maule,Chile,90,",
@@ -102,7 +102,7 @@ FAULTY_PAYLOADS = [
 SOURCE_FILES = [
     ("one", "A.java", "package a.b;\nimport a.b.C;\nimport a.d.E;\nimport a.d.E;\n// TODO x\n\t// TODO FIXME E \n"),
     ("one", "B.java", "package z;\r\npackage\ta.d ;\r\nimport a.b.*;\r\n  import a.b.F;\r\nimport a.b.G\r\nFIXME\r"),
-    ("two", "C.JAVA", "import static a.b.C.m;\nimport .x.Y;\nimport;\nimport ;\nimportant; note\nimport a..b.;\n// TODO"),
+    ("two", "C.JAVA", "import static a.b.C.m;\nimport .x.Y;\nimport;\nimport ;\nimportant; note\nimport a..b.;\nTODO"),
     ("two", "D.java", "\ufeffimport a.b.C;\npackage a.b;\nimport a.d.$E;\nimport a.d.F;\nx$E F_ éF\rimport q.R;"),
     ("three", "E.java", "package c;\npackage broken\nimport a.b.C;\nTODO"),
     (None, "F.java", "package c;\nimport a.d.E;\nimport c.Own;\nTODO\nTODO"),

@@ -14,7 +14,15 @@ from tests.comparison import rows_of
 from tests.files import lines_in, parts, write_file
 
 PLAIN_SALES = ["t,Mug,2,4.5", "t,Mug,.5,2", "t,Café,1,20", "t,Pen,1,3,extra", "t,Pen,x,1", "t,Pen,x,1"]
-TILL_LOG = ["1\tx\tMug\t90", "1\tx\tMug\ty\t95", "1\tx\tMug\t4", "2\tx\tPen\t99", "3\tx\tCap\t89", "3\tx\tCap\t5", "bad"]
+TILL_LOG = [
+    "1\tx\tMug\t90",
+    "1\tx\tMug\ty\t95",
+    "1\tx\tMug\t4",
+    "2\tx\tPen\t99",
+    "3\tx\tCap\t89",
+    "3\tx\tCap\t5",
+    "bad",
+]
 
 
 @pytest.fixture
@@ -60,7 +68,9 @@ def test_the_revenue_table_is_created_and_then_appended_to(spark, run):
 
 def test_seller_tiers(run):
     output = run("seller-tiers", TILL_LOG)
-    assert [lines_in(output / name) for name in ("top", "poor", "rejected")] == [["Mug", "Mug", "Pen"], ["Mug"], ["bad"]]
+    assert lines_in(output / "top") == ["Mug", "Mug", "Pen"]
+    assert lines_in(output / "poor") == ["Mug"]
+    assert lines_in(output / "rejected") == ["bad"]
 
 
 def test_top_sellers_on_offer(run, tmp_path):

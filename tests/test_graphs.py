@@ -73,6 +73,7 @@ def test_pagerank_spreads_the_score_of_dead_ends(frame, tangle):
     targets = {node: [target for source, target in tangle if source == node] or nodes for node in nodes}
     scores = dict.fromkeys(nodes, 1 / 62)
     for _ in range(4):
-        scores = {n: 0.15 / 62 + 0.85 * sum(scores[m] / len(targets[m]) for m in nodes if n in targets[m]) for n in nodes}
+        received = {n: sum(scores[m] / len(targets[m]) for m in nodes if n in targets[m]) for n in nodes}
+        scores = {node: 0.15 / 62 + 0.85 * received[node] for node in nodes}
     ranked = graphs.pagerank(frame("node int", list(nodes)), frame(EDGES, tangle), iterations=4)
     assert_same_rows(ranked.collect(), list(scores.items()))

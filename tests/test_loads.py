@@ -30,10 +30,10 @@ class StoppingDatabase(FolderDatabase):
 @pytest.fixture
 def base(tmp_path):
     wines, sales = tmp_path / "datasets/winery_list", tmp_path / "datasets/sales_weekly"
-    write_file(wines / "split_1.csv", WINERY_HEADER, '1,"Alto, Bajo",Syrah,Maule,Chile,90,', "", "2,short")
-    write_file(wines / "split_2.csv", WINERY_HEADER)
+    write_file(wines / "shard_1.csv", WINERY_HEADER, '1,"Alto, Bajo",Syrah,Maule,Chile,90,', "", "2,short")
+    write_file(wines / "shard_2.csv", WINERY_HEADER)
     write_file(wines / "notes.txt", "not a shard", "at all")
-    write_file(sales / "split_1.csv", SALES_HEADER, "2024-1-2 3:4:5.0, Mug ,2,4.5", "2024-01-02 03:04:05,Mug,2,4.5")
+    write_file(sales / "shard_1.csv", SALES_HEADER, "2024-1-2 3:4:5.0, Mug ,2,4.5", "2024-01-02 03:04:05,Mug,2,4.5")
     return tmp_path
 
 
@@ -56,7 +56,7 @@ def test_a_refused_load_is_reported_and_affects_neither_the_other_nor_earlier_ru
     database = FolderDatabase(str(base / "tables"))
     run_nightly(spark, str(base), database, TONIGHT)
     earlier_files = sorted((base / "output/20240115_0200").rglob("*"))
-    write_file(base / "datasets/winery_list/split_3.csv", WINERY_HEADER, "1,Again,Syrah,Maule,Chile,90,5")
+    write_file(base / "datasets/winery_list/shard_3.csv", WINERY_HEADER, "1,Again,Syrah,Maule,Chile,90,5")
     wines, sales = run_nightly(spark, str(base), database, TOMORROW)
     assert (wines.loaded, wines.clean_rows, wines.table_rows, sales.loaded) == (False, 2, 1, True)
     assert "repeat" in wines.problem
@@ -65,15 +65,18 @@ def test_a_refused_load_is_reported_and_affects_neither_the_other_nor_earlier_ru
 
 
 def test_missing_shards_fail_only_their_own_load(spark, tmp_path):
-    write_file(tmp_path / "datasets/sales_weekly/split_1.csv", SALES_HEADER)
+    write_file(tmp_path / "datasets/sales_weekly/shard_1.csv", SALES_HEADER)
     wines, sales = run_nightly(spark, str(tmp_path), FolderDatabase(str(tmp_path / "tables")), TONIGHT)
     assert not wines.loaded and "winery_list" in wines.problem
     assert (sales.loaded, sales.table_rows) == (True, 0)
 
 
 def test_an_upsert_takes_the_last_fitting_record_and_can_be_repeated(frame, tmp_path):
-    files = {"a.csv": ["", "1,Early,,,,80,1", "1,Earlier file,,,,80,1"], "b.csv": ["", "1,Last,,,,80,", "1,Big,,,,3e9,1"]}
-    files["c.csv"] = ["", "1,Too many points,,,,3000000000,1"]
+    files = {
+        "a.csv": [WINERY_HEADER, "1,Early,,,,80,1", "1,Earlier file,,,,80,1"],
+        "b.csv": [WINERY_HEADER, "1,Last,,,,80,", "1,Big,,,,3e9,1"],
+        "c.csv": [WINERY_HEADER, "1,Too many points,,,,3000000000,1"],
+    }
     lines, database = frame(SCHEMAS["winery_csv"], line_table(files)), FolderDatabase(str(tmp_path / "tables"))
     for action in ("inserted", "unchanged"):
         merged = run_upsert(lines, database, str(tmp_path / action))
@@ -101,7 +104,8 @@ def test_overlapping_batches_of_runs_are_merged_once(spark, frame, tmp_path):
     first_runs = sales.where(F.col("run_date") < date(2024, 1, 4))
     for batch in (first_runs, first_runs, sales, first_runs):
         archive.merge_daily_revenue(table, batch)
-    assert rows_of(table.read().select(F.day("sale_date"), "revenue", F.day("last_run_date"))) == [(1, 6, 4), (2, 3, 3), (3, 3, 4)]
+    days = table.read().select(F.day("sale_date"), "revenue", F.day("last_run_date"))
+    assert rows_of(days) == [(1, 6, 4), (2, 3, 3), (3, 3, 4)]
     assert table.latest().changed_partitions() == {"2024-01-01", "2024-01-03"}
 
 

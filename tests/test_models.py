@@ -46,7 +46,7 @@ def test_wine_prices_beat_the_mean_and_ignore_test_prices(spark, data_dir):
     assert root_mean_square(a - b for a, b in held_out) <= 0.65 * root_mean_square(a - mean for a, _ in held_out)
 
     is_test = F.col("id") % 5 == 0
-    altered = predict_prices(wines.withColumn("price", F.when(is_test, F.col("price") * 9).otherwise(F.col("price"))), is_test)
+    altered = predict_prices(wines.withColumn("price", F.col("price") * F.when(is_test, 9).otherwise(1)), is_test)
     assert dict(altered.drop("subset").collect()) == pytest.approx({row.id: row.predicted_price for row in result})
 
 
@@ -58,7 +58,9 @@ def test_wine_prices_with_one_or_no_wine_to_learn_from(frame):
 
 
 def test_the_forecast_beats_both_baselines_and_ignores_its_horizon(spark, data_dir, tables):
-    daily = tables.sql("SELECT product_name, time_stamp::DATE, sum(units_sold) FROM sales_archive GROUP BY ALL").fetchall()
+    daily = tables.sql(
+        "SELECT product_name, time_stamp::DATE, sum(units_sold) FROM sales_archive GROUP BY ALL"
+    ).fetchall()
     units = defaultdict(int, {(name, day): total for name, day, total in daily})
     result = queries.product_demand_forecast(spark, data_dir).collect()
     first_day = min(row.sale_date for row in result)
@@ -77,7 +79,8 @@ def test_the_forecast_beats_both_baselines_and_ignores_its_horizon(spark, data_d
 
 
 def test_the_forecast_follows_steady_and_weekly_sellers_and_is_never_negative(frame):
-    sales = [archived("steady", day, 4) for day in range(154)] + [archived("mondays", day, 70) for day in range(0, 154, 7)]
+    sales = [archived("steady", day, 4) for day in range(154)]
+    sales += [archived("mondays", day, 70) for day in range(0, 154, 7)]
     sales += [archived("returns", 3, -5), archived("even", 3, -5), archived("even", 4, 5), archived("new", 150, 1)]
     result = forecast.backtest(frame(SCHEMAS["sales_archive"], sales)).orderBy("sale_date").collect()
     days = {name: [row.forecast_units for row in result if row.product_name == name] for name, *_ in result}
@@ -88,7 +91,8 @@ def test_the_forecast_follows_steady_and_weekly_sellers_and_is_never_negative(fr
 
 def test_segments_explain_most_of_the_difference_between_products(spark, data_dir, tables):
     hours = defaultdict(lambda: np.zeros(24))
-    for name, hour, sales in tables.sql("SELECT product_name, hour(time_stamp), count(*) FROM sales_archive GROUP BY ALL").fetchall():
+    counts = tables.sql("SELECT product_name, hour(time_stamp), count(*) FROM sales_archive GROUP BY ALL")
+    for name, hour, sales in counts.fetchall():
         hours[name][hour] = sales
     result = queries.product_demand_segments(spark, data_dir).collect()
     expected = {name: (h.sum(), h.argmax()) for name, h in hours.items() if name is not None and h.sum() >= 30}
@@ -103,7 +107,8 @@ def test_segments_explain_most_of_the_difference_between_products(spark, data_di
 
 
 def test_equal_profiles_share_a_segment_when_there_are_fewer_than_segments(frame):
-    sales = [archived("a", 0, 1, hour=8)] * 30 + [archived("b", 0, 1, hour=8)] * 40 + [archived("c", 0, 1, hour=20)] * 30
+    sales = [archived("a", 0, 1, hour=8)] * 30 + [archived("b", 0, 1, hour=8)] * 40
+    sales += [archived("c", 0, 1, hour=20)] * 30
     a, b, c = segments.segment_by_hours(frame(SCHEMAS["sales_archive"], sales), starts=1).sort("product_name").collect()
     assert a.segment == b.segment != c.segment
 

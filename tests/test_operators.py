@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import RepeatedLookup, lookup
 from tallyhouse.operators.near_matches import one_edit_links
 from tallyhouse.operators.ranking import exact_median, rank_all, top_per_group
 from tallyhouse.operators.reach import distinct_users
@@ -37,13 +37,23 @@ def test_a_lookup_too_big_to_broadcast_equals_a_plain_join(frame, generator, as_
 
 
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
-    facts = spark.range(90_000, numPartitions=16).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id"))
+    facts = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id")
     joined = lookup(facts, spark.range(90_000), "id")
     rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 90_000
     assert max(rows_per_task) < 90_000 / 4
 
 
+def test_a_repeated_lookup_moves_only_the_table(spark, as_if_large):
+    facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    with RepeatedLookup(facts, ["id"]) as placed:
+        for keys, matches in [(1, 1000), (3, 1002)]:
+            joined = placed.join(spark.range(keys), table_bytes=100)
+            above_cache = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+            assert "Exchange" not in above_cache
+            assert joined.count() == matches
+
+
 def test_running_sums_cross_slices(frame, generator, as_if_large):
     rows = [(skewed_key(generator), n, generator.randint(-5, 9)) for n in range(800)]
     totals, expected = Counter(), []
@@ -88,7 +98,8 @@ def test_an_as_of_join_takes_the_latest_and_then_greatest_value(frame, generator
 
 
 def test_sessions_merge_intervals_at_most_a_gap_apart(frame, generator):
-    spans = sorted((start, start + generator.choice([0, 0, 10, 200])) for start in generator.choices(range(-9000, 9000, 10), k=200))
+    starts = generator.choices(range(-9000, 9000, 10), k=200)
+    spans = sorted((start, start + generator.choice([0, 0, 10, 200])) for start in starts)
     sessions = []
     for start, end in spans:
         if sessions and start <= sessions[-1][1] + 30:
@@ -119,7 +130,8 @@ def test_one_edit_links_connect_what_comparing_all_pairs_would(frame, generator)
 
 def test_frequent_sets_equal_counting_every_subset(frame, generator):
     baskets = [generator.sample("abcdefghij", generator.randint(1, 5)) for _ in range(80)] + [list("uvwxyz")] * 20
-    counts = Counter(s for basket in baskets for size in (1, 2, 3) for s in itertools.combinations(sorted(basket), size))
+    subsets = (itertools.combinations(sorted(basket), size) for basket in baskets for size in (1, 2, 3))
+    counts = Counter(itertools.chain(*subsets))
     expected = [
         (list(items), count, count / 100 / statistics.geometric_mean(counts[(i,)] / 100 for i in items) ** len(items))
         for items, count in counts.items()

@@ -16,6 +16,7 @@ from tallyhouse.sources.lines import data_lines, numbered, read_shards
 from tests.comparison import rows_of
 from tests.files import write_file
 
+LINES = "file_name string, line_no bigint, raw_line string"
 TOTALS = "day int, name string, total bigint"
 
 
@@ -63,9 +64,32 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         assert rows_of(lines) == [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
 
 
+def lose_executor(spark):
+    """Forget all shuffle files and cached blocks, as happens when the executor with them dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cache_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cache_id, True)
+
+
+def test_a_checkpoint_outlives_its_executor(spark):
+    drawn = checkpoint(spark.range(50).selectExpr("java_method('java.util.UUID', 'randomUUID')").distinct())
+    before = rows_of(drawn)
+    lose_executor(spark)
+    assert rows_of(drawn) == before
+
+
+def test_line_numbers_outlive_their_executor_although_files_would_now_be_split_otherwise(spark, tmp_path):
+    write_file(tmp_path / "a.csv", *map(str, range(1, 300)))
+    with numbered(read_shards(spark, str(tmp_path))) as lines:
+        lose_executor(spark)
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+            assert rows_of(lines) == [("a.csv", n, str(n)) for n in range(1, 300)]
+
+
 def test_a_shard_replayed_in_parts_keeps_its_name_and_data_lines(spark, frame, tmp_path):
-    captured = frame("file_name string, line_no bigint, raw_line string", [("a/b.csv", n, str(n)) for n in range(1, 12)])
-    replay.write_shards(captured, str(tmp_path), lines_per_part=4)
+    captured = frame(LINES, [("a/b.csv", n, str(n)) for n in range(1, 12)])
+    replay.write_shards(captured, str(tmp_path), min_lines_per_part=4)
     with numbered(read_shards(spark, str(tmp_path))) as lines:
         assert rows_of(lines.where("line_no = 1")) == [("a/b.csv", 1, "1")] * 3
         assert rows_of(data_lines(lines).drop("line_no")) == rows_of(data_lines(captured).drop("line_no"))
