@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
-from tallyhouse.operators.joins import checkpoint_with_size, lookup, row_bytes
+from tallyhouse.operators.joins import RepeatedLookup, checkpoint_with_size, lookup, row_bytes
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
