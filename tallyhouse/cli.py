@@ -16,15 +16,35 @@ from tallyhouse.plans.retail import hourly, revenue, sellers
 from tallyhouse.plans.wines import search
 from tallyhouse.queries import all_queries
 from tallyhouse.session import build_session
-from tallyhouse.sinks.database import FolderDatabase, JdbcDatabase
+from tallyhouse.sinks.database import FolderDatabase
+from tallyhouse.sinks.jdbc import JdbcDatabase
 from tallyhouse.sources.corpus import JAVA_FILES, query_contents, read_source_folder
+from tallyhouse.sources.lines import read_lines, stream_lines, stream_shards
 from tallyhouse.sources.messages import stream_deliveries
-from tallyhouse.streaming.deliveries import SalesToTable
+from tallyhouse.sources.sales_lines import parse_offers
+from tallyhouse.streaming import alerts, confirmations, deliveries, messages, shards, till
+
+# The stream jobs with a single input, and how each reads it.
+_STREAMS = {
+    "sales": (deliveries.SalesToTable, stream_deliveries),
+    "dead-letters": (deliveries.DeadLetters, stream_deliveries),
+    "on-time-windows": (deliveries.OnTimeWindows, stream_deliveries),
+    "unique-sales": (messages.UniqueSales, stream_deliveries),
+    "product-totals": (messages.ProductTotals, stream_deliveries),
+    "daily-leaders": (messages.DailyLeaders, stream_deliveries),
+    "bursts": (messages.SalesBursts, stream_deliveries),
+    "alerts": (alerts.TopSellerAlerts, stream_deliveries),
+    "hourly-counts": (till.HourlyCounts, stream_lines),
+    "closed-windows": (till.ClosedWindows, stream_lines),
+    "shards": (shards.IncrementalSalesLoad, stream_shards),
+}
 
 # An option that is left out takes the default of the job's function.
 _ARGUMENTS = {
     "source": {"help": "input file, folder or pattern"},
     "offers": {"help": "offer file, folder or pattern"},
+    "bus": {"help": "folder in which the deliveries of the message bus arrive"},
+    "kind": {"choices": list(_STREAMS)},
     "output": {"help": "folder for the job's outputs"},
     "base": {"help": "folder that holds datasets/ and gets output/"},
     "corpus": {"help": "catalog table with file_id and content"},
@@ -44,6 +64,7 @@ _ARGUMENTS = {
     "--slide": {"help": "time between the starts of two windows"},
     "--strict": {"action": "store_true", "help": "fail on unusable lines instead of setting them aside"},
     "--file-format": {"help": "format of the delivery files, parquet or json"},
+    "--batch-bytes": {"dest": "maxBytesPerTrigger", "metavar": "BYTES", "help": "most input for one batch"},
     "--every": {"help": "keep running, with a batch this often; else stop once caught up"},
 }
 
@@ -73,9 +94,26 @@ def run_packages_needing_help(spark: SparkSession, corpus: str, output: str, cap
     help_wanted.run_packages_needing_help(query_contents(spark.table(corpus), cap), output)
 
 
-def run_sales_stream(spark: SparkSession, source: str, output: str, every: str | None = None, **options) -> None:
-    """Append the sales in a folder of arriving messages to a table."""
-    SalesToTable(spark, output).start(stream_deliveries(spark, source, **options), every=every).awaitTermination()
+def run_stream(spark: SparkSession, kind: str, source: str, output: str, every: str | None = None, **options) -> None:
+    """Keep tables up to date from a folder in which messages, till logs or shards arrive."""
+    job, read = _STREAMS[kind]
+    job(spark, output).start(read(spark, source, **options), every=every).awaitTermination()
+
+
+def run_offer_stream(
+    spark: SparkSession, source: str, offers: str, output: str, every: str | None = None, **options
+) -> None:
+    """Report the top till lines of products on offer as they arrive."""
+    job = till.TopSellersOnOffer(spark, output, parse_offers(read_lines(spark, offers)))
+    job.start(stream_lines(spark, source, **options), every=every).awaitTermination()
+
+
+def run_confirmation_stream(
+    spark: SparkSession, source: str, bus: str, output: str, every: str | None = None, **options
+) -> None:
+    """Keep a table of the arriving till sales that no message confirms."""
+    streams = stream_lines(spark, source, **options), stream_deliveries(spark, bus, **options)
+    confirmations.UnconfirmedSales(spark, output).start(*streams, every=every).awaitTermination()
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -99,7 +137,9 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     "grep": (run_grep, "source output --pattern --term"),
     "popular-packages": (run_popular_packages, "source output --pattern --count"),
     "packages-needing-help": (run_packages_needing_help, "corpus output --cap"),
-    "stream-sales": (run_sales_stream, "source output --file-format --every"),
+    "stream": (run_stream, "kind source output --file-format --batch-bytes --every"),
+    "stream-on-offer": (run_offer_stream, "source offers output --batch-bytes --every"),
+    "stream-unconfirmed": (run_confirmation_stream, "source bus output --batch-bytes --every"),
     "query": (run_query, "name data_dir --output"),
 }
 

@@ -27,7 +27,11 @@ def sealed_values(parsed: Column, text: Column) -> Column:
     return F.when(is_intact, values)
 
 
-def typed_member(value: Column, key: str, sql_type: str) -> Column:
-    """An object's member if it was written as that very type (``string``, ``bigint``), or null."""
-    member = F.try_variant_get(value, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(member) == sql_type.upper(), member.try_cast(sql_type))
+def member(value: Column, key: str) -> Column:
+    """An object's member; null if it is missing or the value is no object."""
+    return F.try_variant_get(value, f"$.{key}", "variant")
+
+
+def is_written_as(value: Column, sql_type: str) -> Column:
+    """Whether a value has that very type, such as ``string`` or ``bigint``, and not just converts to it."""
+    return F.schema_of_variant(value).eqNullSafe(sql_type.upper())

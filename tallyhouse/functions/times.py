@@ -71,7 +71,7 @@ def time_slot(time: Column, slot_minutes: int) -> Column:
 
 def to_instant(time: Column) -> Column:
     """A UTC time as the zoned ``timestamp`` that watermarks need."""
-    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp_ltz")
 
 
 def from_instant(instant: Column) -> Column:

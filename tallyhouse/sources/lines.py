@@ -13,6 +13,9 @@ from tallyhouse.operators.joins import lookup
 # each of which starts with the header.
 SHARD_FOLDER_KEY = "shard"
 
+# By default a stream passes over a new file that was last changed a week before the newest.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["path", "split_start"]
 
@@ -40,7 +43,7 @@ def read_shards(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def stream_shards(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like `read_shards`, for files as they appear in a folder. Each batch holds whole files."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
+    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | STREAM_OPTIONS | options).text(folder))
 
 
 @contextmanager

@@ -4,50 +4,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_computed
-from tallyhouse.functions.json_values import parse_sealed, sealed_values, typed_member
+from tallyhouse.functions.json_values import is_written_as, member, parse_sealed, sealed_values
+from tallyhouse.sources.lines import STREAM_OPTIONS
 
 DELIVERY_SCHEMA = "message_id bigint, publish_time timestamp_ntz, received_time timestamp_ntz, payload string"
 
+# The members that make a JSON object a sale, and their types.
+_SALE_MEMBERS = {"product_name": "string", "units_sold": "bigint"}
+
 
 def stream_deliveries(spark: SparkSession, folder: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Deliveries as their files appear in a folder. Options go to Spark's file source.
 
     The message jobs take any streaming DataFrame with these columns, from Kafka for example.
     """
-    return spark.readStream.format(file_format).schema(DELIVERY_SCHEMA).options(**options).load(folder)
-
+    return spark.readStream.load(folder, file_format, DELIVERY_SCHEMA, **STREAM_OPTIONS | options)
 
-def with_sales(deliveries: DataFrame) -> DataFrame:
-    """Add ``sales``, with one element per value of the payload: an object or an array's elements.
 
-    An element is null unless its value has a string ``product_name`` and an integer
-    ``units_sold``. The whole array is null if the payload is not strict JSON.
-    """
+def parse_payloads(deliveries: DataFrame) -> DataFrame:
+    """Add ``values``: an array payload's elements, any other payload alone, or null for no JSON."""
     payload = F.col("payload")
     parsed = deliveries.withColumn("_parsed", parse_sealed(payload))
-    opened = with_computed(parsed, _values=sealed_values(F.col("_parsed"), payload))
-    return with_computed(opened, sales=F.transform("_values", _sale)).drop("_parsed", "_values")
+    return with_computed(parsed, values=sealed_values(F.col("_parsed"), payload)).drop("_parsed")
 
 
 def sale_records(parsed: DataFrame) -> DataFrame:
-    """One row per valid sale of each parsed delivery; ``record_no`` is its place in the payload."""
-    sales = parsed.select("*", F.posexplode("sales").alias("position", "sale")).where(F.col("sale").isNotNull())
-    return sales.select(
-        "message_id", (F.col("position") + 1).alias("record_no"), "publish_time", "received_time", "sale.*"
+    """One row per sale in each parsed delivery; ``record_no`` is its place among the values."""
+    values = parsed.select("*", F.posexplode("values").alias("position", "value"))
+    return values.where(_is_sale(F.col("value"))).select(
+        "message_id",
+        (F.col("position") + 1).alias("record_no"),
+        "publish_time",
+        "received_time",
+        *(member(F.col("value"), name).try_cast(sql_type).alias(name) for name, sql_type in _SALE_MEMBERS.items()),
     )
 
 
 def faulty_deliveries(parsed: DataFrame) -> DataFrame:
     """The parsed deliveries that are ``not_json`` or hold a ``bad_record``, and how many of those."""
-    bad_values = F.array_size(F.filter("sales", lambda sale: sale.isNull()))
-    reason = F.when(F.col("sales").isNull(), "not_json").when(bad_values > 0, "bad_record")
-    faults = parsed.select(
-        "message_id", "received_time", "payload", reason.alias("reason"), bad_values.alias("bad_values")
+    # Array functions are interpreted, so the usual payload of one good sale is let go before.
+    is_one_sale = F.array_size("values").eqNullSafe(1) & _is_sale(F.get("values", 0))
+    bad_values = F.array_size(F.filter("values", lambda value: ~_is_sale(value)))
+    reason = F.when(F.col("bad_values").isNull(), "not_json").when(F.col("bad_values") > 0, "bad_record")
+    return (
+        with_computed(parsed.where(~is_one_sale), bad_values=bad_values)
+        .select("message_id", "received_time", "payload", reason.alias("reason"), "bad_values")
+        .dropna(subset="reason")
     )
-    return faults.where(F.col("reason").isNotNull())
 
 
-def _sale(value: Column) -> Column:
-    name = typed_member(value, "product_name", "string")
-    units = typed_member(value, "units_sold", "bigint")
-    return F.when(name.isNotNull() & units.isNotNull(), F.struct(name.alias("product_name"), units.alias("units_sold")))
+def _is_sale(value: Column) -> Column:
+    has_name, has_units = (is_written_as(member(value, name), sql_type) for name, sql_type in _SALE_MEMBERS.items())
+    return has_name & has_units

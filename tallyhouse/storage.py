@@ -11,7 +11,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
+    """The URI of the folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
 
     Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    files, location = _locate(spark, folder)
+    return files.makeQualified(location).toString()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

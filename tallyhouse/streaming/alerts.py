@@ -21,8 +21,8 @@ class TopSellerAlerts(FirstDeliveryJob):
     pending: `result` shows its alert at once, but it is appended only when time has moved on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: int = TOP_QUANTITY):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, threshold: int = TOP_QUANTITY):
+        super().__init__(spark, folder, partitions)
         self.threshold = threshold
         is_pending = (F.col("units") >= threshold) & ~F.col("alerted")
         self.sums = self.versioned_table(

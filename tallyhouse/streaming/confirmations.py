@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import minutes, time_slot
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.messages import sale_records, with_sales
+from tallyhouse.sources.messages import parse_payloads, sale_records
 from tallyhouse.sources.sales_lines import timed_till_sales
 from tallyhouse.streaming.job import StreamJob
 
@@ -38,7 +38,7 @@ class UnconfirmedSales(StreamJob):
         sales = timed_till_sales(till_lines).withColumn("slot", time_slot(F.col("event_time"), self.delay_minutes))
         published, slots_back = F.col("publish_time"), F.col("slots_back")
         cover = (
-            sale_records(with_sales(deliveries))
+            sale_records(parse_payloads(deliveries))
             .withColumn("slots_back", F.explode(F.array(F.lit(0), F.lit(1))))
             .select(
                 "product_name",
@@ -53,8 +53,15 @@ class UnconfirmedSales(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch, days = self.cover.locate(batch)
         time = F.col("event_time")
-        new_cover = batch.where(time.isNull()).select(*_MATCH, "until", "since")
-        cover = self.cover.merge(batch_id, new_cover, _MATCH, until=F.max("until"), since=F.min("since"))
+        cover = self.cover.commit(
+            batch_id,
+            self.cover.before(batch_id)
+            .read(days)
+            .unionByName(batch.where(time.isNull()).select(*_MATCH, "until", "since"))
+            .groupBy(*_MATCH)
+            .agg(F.max("until").alias("until"), F.min("since").alias("since")),
+            replacing=days,
+        )
 
         new_sales = batch.where(time.isNotNull()).drop("until", "since")
         open_sales = self.unconfirmed.before(batch_id).read(days).unionByName(new_sales)

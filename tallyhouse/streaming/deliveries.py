@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
 from tallyhouse.functions.times import minutes, sliding_window, window_bounds
-from tallyhouse.sources.messages import DELIVERY_SCHEMA, faulty_deliveries, sale_records, with_sales
-from tallyhouse.streaming.job import SMALL_STATE, StreamJob
+from tallyhouse.sources.messages import DELIVERY_SCHEMA, faulty_deliveries, parse_payloads, sale_records
+from tallyhouse.streaming.job import WINDOW_STATE_PARTITIONS, StreamJob
 
 _FAULT_SCHEMA = "message_id bigint, received_time timestamp_ntz, payload string, reason string, bad_values int"
 _WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, records bigint, units bigint"
@@ -24,7 +24,7 @@ class SalesToTable(StreamJob):
         self.rejected = self.append_only_table("rejected", _FAULT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_sales(stream)
+        return parse_payloads(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -43,7 +43,7 @@ class DeadLetters(StreamJob):
         self.dead_letters = self.append_only_table("dead_letters", _FAULT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return faulty_deliveries(with_sales(stream))
+        return faulty_deliveries(parse_payloads(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.dead_letters.append(batch_id, batch)
@@ -60,10 +60,9 @@ class OnTimeWindows(StreamJob):
     """
 
     output_mode = "update"
-    settings = StreamJob.settings | SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, lateness_minutes: int = 60):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, WINDOW_STATE_PARTITIONS)
         self.lateness_minutes = lateness_minutes
         self.windows = self.versioned_table("windows", _WINDOW_SCHEMA)
         self.late = self.append_only_table("late", DELIVERY_SCHEMA)
@@ -73,7 +72,7 @@ class OnTimeWindows(StreamJob):
         delivery = F.struct("message_id", "publish_time", "received_time", "payload")
         late = stream.where(is_late).select(delivery.alias("late"))
         totals = (
-            sale_records(with_sales(stream.where(~is_late)))
+            sale_records(parse_payloads(stream.where(~is_late)))
             .groupBy(sliding_window("publish_time"))
             .agg(F.count("*").alias("records"), F.sum("units_sold").alias("units"))
             .select(*window_bounds(), "records", "units")

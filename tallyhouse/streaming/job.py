@@ -10,8 +10,8 @@ from tallyhouse.session import temporary_settings
 from tallyhouse.sinks.batches import AppendOnlyTable
 from tallyhouse.sinks.versioned import VersionedTable
 
-# For jobs whose state is a row per window: every partition costs each batch a few files.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# Enough for state that is one row per window. Every partition costs each batch a few files.
+WINDOW_STATE_PARTITIONS = 2
 
 
 class StreamJob(ABC):
@@ -19,14 +19,18 @@ class StreamJob(ABC):
 
     After a stop Spark offers the unfinished batch again, with the same rows and number. Every
     table is written by batch number, so `write_batch` may run twice and count once.
+
+    ``partitions`` is the number of tasks among which a job's state is divided, by default the
+    session's shuffle partitions. Spark fixes it when the job first starts.
     """
 
     output_mode = "append"
     settings = JSON_SETTINGS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.partitions = partitions
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query and may keep state."""
@@ -43,8 +47,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from the checkpoint: with a batch ``every`` so often, or until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query takes a copy of the session's settings when it starts.
-        with temporary_settings(streams[0].sparkSession, self.settings):
+        with temporary_settings(streams[0].sparkSession, self.settings | sizing):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -59,7 +64,9 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def append_only_table(self, name: str, schema: str, file_format: str = "parquet") -> AppendOnlyTable:
+        """A table in the job's folder that only ever gains rows."""
         return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema, file_format)
 
     def versioned_table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
+        """A table in the job's folder whose rows may change."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

@@ -10,7 +10,7 @@ from tallyhouse.functions.times import day_of, minutes
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.temporal import merge_sessions
 from tallyhouse.plans.retail.revenue import TOP_PRODUCTS
-from tallyhouse.sources.messages import sale_records, with_sales
+from tallyhouse.sources.messages import parse_payloads, sale_records
 from tallyhouse.streaming.job import StreamJob
 
 _SALES_SCHEMA = "message_id bigint, record_no int, publish_time timestamp_ntz, product_name string, units_sold bigint"
@@ -52,7 +52,7 @@ class FirstDeliveryJob(StreamJob):
         is_new = F.count("received_time") == F.max("deliveries_ever")
         messages = batch.groupBy("message_id").agg(earliest.alias("earliest"), is_new.alias("is_new"))
         first_deliveries = messages.where("is_new").select("message_id", "earliest.*")
-        self.write_sales(sale_records(with_sales(first_deliveries)), batch_id)
+        self.write_sales(sale_records(parse_payloads(first_deliveries)), batch_id)
 
     @abstractmethod
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
@@ -62,8 +62,8 @@ class FirstDeliveryJob(StreamJob):
 class UniqueSales(FirstDeliveryJob):
     """Append the sales of each message once, with their position in its payload."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
+        super().__init__(spark, folder, partitions)
         self.sales = self.append_only_table("sales", _SALES_SCHEMA)
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
@@ -79,8 +79,8 @@ class ProductTotals(FirstDeliveryJob):
     Products are spread over a fixed number of ``buckets``, and a batch rewrites those it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, buckets: int = 8):
+        super().__init__(spark, folder, partitions)
         self.totals = self.versioned_table("totals", _TOTALS_SCHEMA, F.pmod(F.xxhash64("product_name"), buckets))
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
@@ -110,8 +110,8 @@ class DailyLeaders(FirstDeliveryJob):
     Returns can lift any product onto the board, so the units of all are kept in ``daily_units``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, places: int = TOP_PRODUCTS):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, places: int = TOP_PRODUCTS):
+        super().__init__(spark, folder, partitions)
         self.places = places
         self.units = self.versioned_table("daily_units", _DAILY_UNITS_SCHEMA, F.col("sale_date"))
         self.leaders = self.versioned_table("leaders", _LEADERS_SCHEMA)
@@ -136,8 +136,8 @@ class SalesBursts(FirstDeliveryJob):
     It is laid out by the day on which a burst ends, and older days than a batch reaches stay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, gap_minutes: int = 30):
+        super().__init__(spark, folder, partitions)
         self.gap_minutes = gap_minutes
         self.bursts = self.versioned_table("bursts", _BURSTS_SCHEMA, day_of("burst_end"))
 

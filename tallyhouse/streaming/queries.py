@@ -50,27 +50,32 @@ def stream_on_time_windows(spark: SparkSession, data_dir: str, arrivals: int = A
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The sales of each message once, however often it was delivered."""
-    return _play_messages(UniqueSales(spark, new_folder(spark, "unique-sales")), data_dir, arrivals)
+    job = UniqueSales(spark, new_folder(spark, "unique-sales"), _state_partitions(spark, data_dir))
+    return _play_messages(job, data_dir, arrivals)
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The live table of units sold per product."""
-    return _play_messages(ProductTotals(spark, new_folder(spark, "totals")), data_dir, arrivals)
+    job = ProductTotals(spark, new_folder(spark, "totals"), _state_partitions(spark, data_dir))
+    return _play_messages(job, data_dir, arrivals)
 
 
 def stream_daily_top_products(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The leaderboard of each day's ten products with most units."""
-    return _play_messages(DailyLeaders(spark, new_folder(spark, "leaders")), data_dir, arrivals)
+    job = DailyLeaders(spark, new_folder(spark, "leaders"), _state_partitions(spark, data_dir))
+    return _play_messages(job, data_dir, arrivals)
 
 
 def stream_sales_bursts(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """Each product's bursts of sales, separated by over half an hour of silence."""
-    return _play_messages(SalesBursts(spark, new_folder(spark, "bursts")), data_dir, arrivals)
+    job = SalesBursts(spark, new_folder(spark, "bursts"), _state_partitions(spark, data_dir))
+    return _play_messages(job, data_dir, arrivals)
 
 
 def stream_top_seller_alerts(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """One alert for each product and day whose running units reached the top-seller threshold."""
-    return _play_messages(TopSellerAlerts(spark, new_folder(spark, "alerts")), data_dir, arrivals)
+    job = TopSellerAlerts(spark, new_folder(spark, "alerts"), _state_partitions(spark, data_dir))
+    return _play_messages(job, data_dir, arrivals)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
@@ -130,7 +135,6 @@ def _state_partitions(spark: SparkSession, data_dir: str) -> int:
 
 
 def _play_messages(job: StreamJob, data_dir: str, arrivals: int, file_format: str = "parquet") -> DataFrame:
-    job.settings = {"spark.sql.shuffle.partitions": str(_state_partitions(job.spark, data_dir))} | job.settings
     with scratch_folder(job.spark, "inbox") as inbox:
         for deliveries in _deliveries(job.spark, data_dir, arrivals):
             deliveries.write.save(inbox, file_format, mode="append")

@@ -8,7 +8,7 @@ from tallyhouse.functions.times import day_of, from_instant, to_instant
 from tallyhouse.plans.retail.hourly import lines_per_window
 from tallyhouse.plans.retail.sellers import TOP_QUANTITY, is_top, on_offer
 from tallyhouse.sources.sales_lines import parse_till_log, usable, with_event_time
-from tallyhouse.streaming.job import SMALL_STATE, StreamJob
+from tallyhouse.streaming.job import WINDOW_STATE_PARTITIONS, StreamJob
 
 _COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, line_count bigint"
 
@@ -20,10 +20,9 @@ class HourlyCounts(StreamJob):
     """
 
     output_mode = "update"
-    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, WINDOW_STATE_PARTITIONS)
         self.counts = self.versioned_table("counts", _COUNTS_SCHEMA)
         self.untimed = self.append_only_table("untimed", "raw_line string", "text")
 
@@ -50,10 +49,8 @@ class ClosedWindows(StreamJob):
     dropped too, or one till with a wrong clock would close every window until then.
     """
 
-    settings = SMALL_STATE
-
     def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, WINDOW_STATE_PARTITIONS)
         self.lateness = lateness
         self.counts = self.append_only_table("counts", _COUNTS_SCHEMA)
 

@@ -9,6 +9,7 @@ from tallyhouse.cli import main
 from tallyhouse.sinks.bad_lines import UnusableLines
 from tallyhouse.sinks.catalog import new_namespace
 from tallyhouse.sinks.database import scratch_database
+from tallyhouse.streaming.confirmations import UnconfirmedSales
 from tests.awkward_tables import SALES_HEADER, WINERY_HEADER
 from tests.comparison import rows_of
 from tests.files import lines_in, parts, write_file
@@ -103,13 +104,24 @@ def test_help_scores_come_from_a_capped_table_as_one_file(frame, tmp_path):
     assert parts(tmp_path / "scores") == [[f"a,{math.log(2) * math.log(2)}"]]
 
 
-def test_messages_are_streamed_from_json_files(spark, tmp_path):
+def test_messages_are_streamed_from_json_files_in_batches(spark, tmp_path):
     times = {"publish_time": "2024-01-02T03:04:05", "received_time": "2024-01-02T03:04:06"}
     delivery = {"message_id": 1, **times, "payload": '[{"product_name": "Mug", "units_sold": 2}]'}
-    write_file(tmp_path / "inbox/1.json", json.dumps(delivery))
+    for name in ("1.json", "2.json"):
+        write_file(tmp_path / "inbox" / name, json.dumps(delivery))
     for _ in range(2):
-        main(["stream-sales", str(tmp_path / "inbox"), str(tmp_path / "job"), "--file-format", "json"])
-    assert rows_of(spark.read.parquet(str(tmp_path / "job/product_sales")).drop("batch")) == [("Mug", 2)]
+        main(["stream", "sales", f"{tmp_path}/inbox", f"{tmp_path}/job", "--file-format", "json", "--batch-bytes", "1"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/product_sales")) == [("Mug", 2, 0), ("Mug", 2, 1)]
+
+
+def test_streams_with_two_inputs(spark, tmp_path):
+    till, bus = tmp_path / "till", tmp_path / "bus"
+    write_file(till / "1.txt", "1\t2024-01-02 03:04:05.000000\tMug\t90")
+    bus.mkdir()
+    main(["stream-on-offer", str(till), write_file(tmp_path / "offers.txt", "1"), f"{tmp_path}/offered"])
+    main(["stream-unconfirmed", str(till), str(bus), f"{tmp_path}/open"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/offered/matches")) == [("1", "Mug", 90, 0)]
+    assert UnconfirmedSales(spark, f"{tmp_path}/open").result().count() == 1
 
 
 def test_the_nightly_run_reports_and_fails_if_a_load_did(spark, tmp_path, capsys):

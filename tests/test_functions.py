@@ -4,6 +4,7 @@ import csv
 import json
 import random
 import unicodedata
+from collections import Counter
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.functions import casts, java, text, times
 from tallyhouse.functions.delimited import csv_cells, csv_line, unquote
 from tallyhouse.functions.json_values import JSON_SETTINGS
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources.messages import with_sales
+from tallyhouse.sources.messages import DELIVERY_SCHEMA, faulty_deliveries, parse_payloads, sale_records
 
 
 @pytest.fixture
@@ -130,17 +131,20 @@ def test_a_search_term_is_literal(evaluate):
 
 def test_payloads_are_judged_like_the_json_module_does(spark, frame):
     pieces = ['{"product_name":"a","units_sold":1}', "[", "]", ",", " ", "1", '"', "null", "{", "}", "-", ".5", "\\"]
-    payloads = random_texts(pieces, count=20_000, longest=5)
+    payloads = dict(enumerate(random_texts(pieces, count=20_000, longest=5)))
     with temporary_settings(spark, JSON_SETTINGS):
-        parsed = with_sales(frame("payload string", list(payloads)))
-        actual = dict(parsed.select("payload", F.col("sales.units_sold")).collect())
-    assert actual == {payload: units_in(payload) for payload in payloads}
+        parsed = parse_payloads(frame(DELIVERY_SCHEMA, [(n, None, None, payload) for n, payload in payloads.items()]))
+        sales = Counter(sale.message_id for sale in sale_records(parsed).collect())
+        faults = {fault.message_id: fault.bad_values for fault in faulty_deliveries(parsed).collect()}
+    actual = {payload: (sales[n], faults.get(n, 0)) for n, payload in payloads.items()}
+    assert actual == {payload: good_and_bad_values(payload) for payload in payloads.values()}
 
 
-def units_in(payload):
+def good_and_bad_values(payload):
     try:
         document = json.loads(payload)
     except ValueError:
-        return None
+        return 0, None
     values = document if isinstance(document, list) else [document]
-    return [value.get("units_sold") if isinstance(value, dict) else None for value in values]
+    good = values.count({"product_name": "a", "units_sold": 1})
+    return good, len(values) - good

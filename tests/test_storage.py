@@ -30,8 +30,9 @@ def test_working_folders_lie_in_the_shared_folder(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}):
             with storage.scratch_folder(spark, "test") as folder:
-                assert Path(folder).is_dir() and Path(folder).is_relative_to(tmp_path)
-    assert not Path(folder).exists()
+                local = Path(folder.removeprefix("file:"))
+                assert local.is_dir() and local.is_relative_to(tmp_path)
+    assert not local.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,6 +1,7 @@
 """Stream jobs under crashes, awkward batch boundaries and late input."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -163,10 +164,11 @@ def test_rejected_payloads_are_kept_beside_the_sales(spark, tmp_path, deliver):
     assert rows_of(job.rejected.read().select("reason", "payload")) == [("bad_record", mixed), ("not_json", "{")]
 
 
-def test_only_new_shards_are_loaded_after_a_restart(spark, tmp_path):
+def test_only_new_shards_are_loaded_after_a_restart_however_old_they_are(spark, tmp_path):
     job = IncrementalSalesLoad(spark, str(tmp_path / "job"))
-    for name in ("a.csv", "b.csv"):
-        write_file(tmp_path / "inbox" / name, SALES_HEADER, "2024-1-2 3:4:5.0,Mug,2,4.5", "bad")
+    for name, changed in [("a.csv", 1_700_000_000), ("b.csv", 1_600_000_000)]:
+        shard = write_file(tmp_path / "inbox" / name, SALES_HEADER, "2024-1-2 3:4:5.0,Mug,2,4.5", "bad")
+        os.utime(shard, (changed, changed))
         job.catch_up(stream_shards(spark, str(tmp_path / "inbox")))
     assert rows_of(job.result().select("file_name")) == [("a.csv",), ("b.csv",)]
     assert rows_of(job.rejected.read()) == [("bad",), ("bad",)]
