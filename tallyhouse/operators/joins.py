@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, at any size and under any skew."""
+"""Joining many rows to a table with few rows per key, at any size and under any skew."""
 
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -66,6 +66,7 @@ class RepeatedLookup(ExitStack):
         self._keys = list(on)
 
     def join(self, table: DataFrame, table_bytes: int) -> DataFrame:
+        """Join the facts to a table of the given size."""
         if _fits_broadcast(table, table_bytes):
             return self._facts.join(F.broadcast(table), self._keys)
         hot, placed = self._placement

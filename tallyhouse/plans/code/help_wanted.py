@@ -56,7 +56,7 @@ def open_notes(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("importing_files"))
     )
     content, line = F.col("content"), F.col("line")
-    notes = (
+    notes = checkpoint(
         with_facts(files.where(java.marker(content).isNotNull()), "package")
         .select("file_id", "package", F.posexplode(split_lines(content)).alias("position", "line"))
         .where(java.marker(line).isNotNull())

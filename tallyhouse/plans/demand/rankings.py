@@ -46,7 +46,9 @@ def weekly_revenue(archive: DataFrame) -> DataFrame:
     week_before = Window.partitionBy("product_name").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     revenue, previous = F.col("revenue"), F.col("previous_revenue")
     return (
-        _revenue_by(archive, week_start("time_stamp").alias("week_start"))
+        named_sales(archive)
+        .groupBy(week_start("time_stamp").alias("week_start"), "product_name")
+        .agg(F.sum("units_sold").alias("units"), F.sum(sale_revenue()).alias("revenue"))
         .withColumn("previous_revenue", F.max(revenue).over(week_before))
         .select(
             "week_start",
@@ -65,7 +67,7 @@ def weekly_leaders(archive: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     That place may be any. It is found by counting the products that were ahead of each leader,
     which spares sorting a whole week.
     """
-    weekly = checkpoint(_revenue_by(archive, week_start("time_stamp").alias("week_start")).drop("units"))
+    weekly = checkpoint(_revenue_by(archive, week_start("time_stamp").alias("week_start")))
     leaders, leader_bytes = checkpoint_with_size(
         top_per_group(weekly, count, most_revenue_first("revenue"), ["week_start"])
     )
@@ -92,7 +94,7 @@ def abc_classes(archive: DataFrame) -> DataFrame:
     A product's class is decided by the share of the products before it, so the first is an A.
     """
     revenue = F.col("revenue")
-    earning = _revenue_by(archive).drop("units").where(revenue > 0)
+    earning = _revenue_by(archive).where(revenue > 0)
     products, measured = checkpoint_and_measure(earning, total=F.sum(revenue))
     total = F.lit(measured["total"] or Decimal(1))
     ranked = running_sum(products, {"place": F.lit(1), "cumulative": revenue}, most_revenue_first("revenue"))
@@ -108,5 +110,4 @@ def abc_classes(archive: DataFrame) -> DataFrame:
 
 
 def _revenue_by(archive: DataFrame, *periods: Column) -> DataFrame:
-    totals = F.sum("units_sold").alias("units"), F.sum(sale_revenue()).alias("revenue")
-    return named_sales(archive).groupBy(*periods, "product_name").agg(*totals)
+    return named_sales(archive).groupBy(*periods, "product_name").agg(F.sum(sale_revenue()).alias("revenue"))

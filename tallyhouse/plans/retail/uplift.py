@@ -1,4 +1,4 @@
-"""How many extra units an offer brings, judged against similar products without one."""
+"""How many extra units an offer brings, measured against similar products without one."""
 
 from datetime import timedelta
 

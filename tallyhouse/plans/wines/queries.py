@@ -59,5 +59,5 @@ def winery_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wine_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted price for every wine. Every fifth id is held out, to judge the model by."""
+    """A predicted price for every wine. Every fifth id is held out to test the model."""
     return price_model.predict_prices(read_table(spark, data_dir, "winery_stored"), F.col("id") % 5 == 0)

@@ -19,9 +19,11 @@ class AppendOnlyTable:
         self.file_format = file_format
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows of one batch."""
         rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/batch={batch_id:d}")
 
     def read(self) -> DataFrame:
+        """The rows of all batches so far."""
         if not storage.exists(self.spark, self.path):
             return report_frame(self.spark, [], self.schema)
         return self.spark.read.format(self.file_format).schema(self.schema).load(self.path).drop("batch")

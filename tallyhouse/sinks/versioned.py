@@ -60,6 +60,7 @@ class VersionedTable:
         return self.latest().read()
 
     def latest(self) -> Snapshot:
+        """The newest version."""
         return self._snapshot(max(self._versions(), default=-1))
 
     def before(self, version: int) -> Snapshot:
@@ -69,6 +70,7 @@ class VersionedTable:
         return self._snapshot(max((known for known in self._versions() if known < version), default=-1))
 
     def has(self, version: int) -> bool:
+        """Whether a version has been committed."""
         return version >= 0 and storage.exists(self.spark, self._version_file(version))
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:

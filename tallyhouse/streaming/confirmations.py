@@ -53,15 +53,10 @@ class UnconfirmedSales(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch, days = self.cover.locate(batch)
         time = F.col("event_time")
-        cover = self.cover.commit(
-            batch_id,
-            self.cover.before(batch_id)
-            .read(days)
-            .unionByName(batch.where(time.isNull()).select(*_MATCH, "until", "since"))
-            .groupBy(*_MATCH)
-            .agg(F.max("until").alias("until"), F.min("since").alias("since")),
-            replacing=days,
-        )
+        new_cover = batch.where(time.isNull()).select(*_MATCH, "until", "since")
+        all_cover = self.cover.before(batch_id).read(days).unionByName(new_cover)
+        widest = all_cover.groupBy(*_MATCH).agg(F.max("until").alias("until"), F.min("since").alias("since"))
+        cover = self.cover.commit(batch_id, widest, days)
 
         new_sales = batch.where(time.isNotNull()).drop("until", "since")
         open_sales = self.unconfirmed.before(batch_id).read(days).unionByName(new_sales)

@@ -69,7 +69,7 @@ class ClosedWindows(StreamJob):
 
 
 class TopSellersOnOffer(StreamJob):
-    """Append each top till line whose product is among the ``offers`` when its batch runs."""
+    """Append each top till line whose product is among the fixed ``offers``."""
 
     def __init__(self, spark: SparkSession, folder: str, offers: DataFrame, top_from: int = TOP_QUANTITY):
         super().__init__(spark, folder)

@@ -129,7 +129,7 @@ def test_a_search_term_is_literal(evaluate):
     assert evaluate(lambda x: java.lines_starting_with(x, "a.* ("), [content]) == {content: ["a.* (x)"]}
 
 
-def test_payloads_are_judged_like_the_json_module_does(spark, frame):
+def test_payloads_are_read_like_the_json_module_does(spark, frame):
     pieces = ['{"product_name":"a","units_sold":1}', "[", "]", ",", " ", "1", '"', "null", "{", "}", "-", ".5", "\\"]
     payloads = dict(enumerate(random_texts(pieces, count=20_000, longest=5)))
     with temporary_settings(spark, JSON_SETTINGS):
