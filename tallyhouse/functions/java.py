@@ -36,20 +36,16 @@ def declared_package(content: Column) -> Column:
     return trim(F.nullif(last, F.lit("")))
 
 
-def imported_package(name: Column) -> Column:
-    """An import's name up to its last dot; null for static imports and names without package."""
-    cut = F.length(name) - F.length(simple_name(name)) - 1
-    return F.when(name.rlike(r"^[^.\s]++\.\S*+\z"), F.left(name, cut))
+def imported_packages(content: Column) -> Column:
+    """Each import's name up to its last dot. Static imports and names without package give none."""
+    return _find_at_line_starts(content, _import_pattern(r"[^.\s;]*+"))
 
 
-def simple_name(name: Column) -> Column:
-    """What follows the last dot of a name."""
-    return F.substring_index(name, ".", -1)
-
-
-def is_word(text: Column) -> Column:
-    """Whether the text is a single identifier, and so no wildcard."""
-    return text.rlike(rf"^[{_WORD_CHARACTERS}]++\z")
+def single_imports(content: Column) -> Column:
+    """The ``package`` and ``simple_name`` of each import of one identifier, as against a wildcard."""
+    pattern = _import_pattern(f"[{_WORD_CHARACTERS}]++")
+    packages, simple_names = (_find_at_line_starts(content, pattern, group) for group in (1, 2))
+    return F.arrays_zip(packages.alias("package"), simple_names.alias("simple_name"))
 
 
 def body_words(content: Column) -> Column:
@@ -79,6 +75,11 @@ def help_score(popularity: Column, open_work: Column) -> Column:
     return F.when(both_count, F.log(popularity) * F.log(open_work)).otherwise(0.0)
 
 
-def _find_at_line_starts(content: Column, pattern: str) -> Column:
+def _import_pattern(simple_name: str) -> str:
+    blank = r"[ \t\r\x0B\f]*+"
+    return rf"import{blank}([^.\s;][^\s;]*)\.({simple_name}){blank};"
+
+
+def _find_at_line_starts(content: Column, pattern: str, group: int = 1) -> Column:
     # A pattern that opens with literal text lets the matcher skip ahead, unlike one with ``^``.
-    return F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit("\n" + pattern), 1)
+    return F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit("\n" + pattern), group)

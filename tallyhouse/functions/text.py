@@ -16,7 +16,7 @@ def trim(text: Column) -> Column:
 
 def split_lines(document: Column) -> Column:
     """The lines of a document. They end at LF or CRLF; a lone CR is ordinary text."""
-    lines = F.split(F.replace(document, F.lit("\r\n"), F.lit("\n")), r"\n")
+    lines = F.split(F.replace(document, F.lit("\r\n"), F.lit("\n")), "\n")
     line_ends = F.octet_length(document) - F.octet_length(F.replace(document, F.lit("\n")))
     ends_cleanly = document.endswith("\n") | (document == "")
     return F.when(ends_cleanly, F.slice(lines, 1, line_ends)).otherwise(lines)

@@ -7,6 +7,13 @@ from tallyhouse.frames import with_computed
 from tallyhouse.functions import java
 from tallyhouse.functions.text import trim
 
+_FACTS = {
+    "package": java.declared_package,
+    "help": java.marker_line_count,
+    "imports": java.imported_packages,
+    "import_texts": java.import_texts,
+}
+
 
 def import_names(files: DataFrame, *keep: str) -> DataFrame:
     """The ``name`` of every import line that has one, with the given columns of its file."""
@@ -30,17 +37,10 @@ def with_facts(files: DataFrame, *wanted: str) -> DataFrame:
     """Add the wanted facts about each file.
 
     ``package`` is the one it declares, or null. ``help`` counts its lines with a marker.
-    ``names`` has the name, and ``imports`` the imported package, of each import line with one.
+    ``imports`` has the imported package, and ``import_texts`` the untrimmed name, of each
+    import line that has one.
     """
-    content = F.col("content")
-    names = F.transform(java.import_texts(content), trim)
-    facts = {
-        "package": java.declared_package(content),
-        "help": java.marker_line_count(content),
-        "names": names,
-        "imports": F.array_compact(F.transform(names, java.imported_package)),
-    }
-    return with_computed(files, **{fact: facts[fact] for fact in wanted})
+    return with_computed(files, **{fact: _FACTS[fact](F.col("content")) for fact in wanted})
 
 
 def mentions(facts: DataFrame, *keep: str) -> DataFrame:
@@ -48,6 +48,7 @@ def mentions(facts: DataFrame, *keep: str) -> DataFrame:
 
     ``is_import`` tells which. Having both in one table lets a job read the corpus only once.
     """
-    all_names = F.concat(F.array("package"), F.col("names"))
-    named = facts.select(*keep, F.posexplode(all_names).alias("position", "name"))
-    return with_prefixes(named).select(*keep, "package", (F.col("position") > 0).alias("is_import"))
+    all_names = F.concat(F.array("package"), F.col("import_texts"))
+    named = facts.select(*keep, F.posexplode(all_names).alias("position", "text"))
+    prefixes = with_prefixes(named.withColumn("name", trim(F.col("text"))))
+    return prefixes.select(*keep, "package", (F.col("position") > 0).alias("is_import"))

@@ -18,7 +18,7 @@ def prefix_counts(files: DataFrame) -> DataFrame:
     """Per prefix: the import lines that use it, the files that declare it and their marker lines."""
     is_import = F.col("is_import")
     return (
-        mentions(with_facts(files, "package", "names", "help"), "help")
+        mentions(with_facts(files, "package", "import_texts", "help"), "help")
         .groupBy("package")
         .agg(
             F.count_if(is_import).alias("uses"),

@@ -37,7 +37,7 @@ def prefix_uses(files: DataFrame) -> DataFrame:
 
 def reach_by_repository(files: DataFrame) -> DataFrame:
     """For each imported prefix, the repositories that use it and those of them that do not own it."""
-    facts = with_facts(files.dropna(subset="repo_name"), "package", "names")
+    facts = with_facts(files.dropna(subset="repo_name"), "package", "import_texts")
     return (
         mentions(facts, "repo_name")
         .groupBy("package", "repo_name")
@@ -50,18 +50,16 @@ def reach_by_repository(files: DataFrame) -> DataFrame:
 
 def unused_import_counts(files: DataFrame) -> DataFrame:
     """Per package, its imports of a single name and how many of them the file never mentions."""
-    unmentioned = F.array_except(F.transform("names", java.simple_name), java.body_words(F.col("content")))
-    simple_name = java.simple_name(F.col("name"))
+    content = F.col("content")
+    imports = with_computed(files, imports=java.single_imports(content)).where(F.size("imports") > 0)
     return (
-        with_computed(with_facts(files, "names"), unmentioned=unmentioned)
-        .select("unmentioned", F.explode("names").alias("name"))
-        .where(java.is_word(simple_name))
-        .groupBy(java.imported_package(F.col("name")).alias("package"))
+        with_computed(imports, unmentioned=F.array_except("imports.simple_name", java.body_words(content)))
+        .select("unmentioned", F.inline("imports"))
+        .groupBy("package")
         .agg(
             F.count("*").alias("import_lines"),
-            F.count_if(F.array_contains("unmentioned", simple_name)).alias("unused_lines"),
+            F.count_if(F.array_contains("unmentioned", F.col("simple_name"))).alias("unused_lines"),
         )
-        .dropna(subset="package")
     )
 
 

@@ -18,7 +18,8 @@ MIN_LINES_PER_PART = 10_000
 _PARTS_PER_TASK = 8
 
 # The readers drop one CR before each LF, so with CRLF a line keeps a CR of its own.
-_LINE_END = "\r\n"
+# Files must not be cut short by a session setting, as their first lines are special.
+_WRITE_OPTIONS = {"lineSep": "\r\n", "maxRecordsPerFile": "0"}
 
 
 def write_log(lines: DataFrame, folder: str) -> None:
@@ -27,7 +28,7 @@ def write_log(lines: DataFrame, folder: str) -> None:
     # Readers take a byte order mark at the start of a file for no text, so that one is doubled.
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     protected = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
-    lines.select(protected.otherwise(line)).write.mode("append").text(folder, lineSep=_LINE_END)
+    lines.select(protected.otherwise(line)).write.mode("append").options(**_WRITE_OPTIONS).text(folder)
 
 
 def write_shards(lines: DataFrame, folder: str, min_lines_per_part: int = MIN_LINES_PER_PART) -> None:
@@ -57,8 +58,8 @@ def write_shards(lines: DataFrame, folder: str, min_lines_per_part: int = MIN_LI
         .drop("line_no")
         .write.mode("append")
         .partitionBy(SHARD_FOLDER_KEY, "part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep=_LINE_END)
+        .options(**_WRITE_OPTIONS)
+        .text(folder)
     )
 
 

@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        # The test jobs are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
