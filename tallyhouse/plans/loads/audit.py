@@ -1,6 +1,6 @@
 """Checks of the feeds that are worth running before a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, with_computed
@@ -51,6 +51,29 @@ def find_resent_shards(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
+def without_resent_shards(numbered_lines: DataFrame) -> DataFrame:
+    """The lines of all shards but the resent ones."""
+    return lookup(numbered_lines, find_resent_shards(numbered_lines).select("file_name"), "file_name", "left_anti")
+
+
+def profile_delays(deliveries: DataFrame) -> DataFrame:
+    """How many deliveries take how long, to choose a lateness limit by.
+
+    Limits double from one second up. ``deliveries`` are those for which a ``limit_seconds`` is
+    the least that they meet, and ``late_share`` is the share of all that would miss it.
+    """
+    delay = (F.col("received_time") - F.col("publish_time")).cast("interval second").cast("decimal(20,6)")
+    seconds = F.ceil(delay).cast("bigint")
+    next_power_of_two = F.pow(2, F.length(F.bin(seconds - 1))).cast("bigint")
+    limit = F.when(seconds > 1, next_power_of_two).otherwise(1)
+    # The windows see one row per power of two.
+    limits = Window.orderBy("limit_seconds")
+    later = F.sum("deliveries").over(limits.rowsBetween(1, Window.unboundedFollowing))
+    total = F.sum("deliveries").over(limits.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counts = deliveries.groupBy(limit.alias("limit_seconds")).agg(F.count("*").alias("deliveries"))
+    return counts.withColumn("late_share", F.zeroifnull(later) / total)
+
+
 def reconcile_feeds(csv_lines: DataFrame, till_lines: DataFrame) -> DataFrame:
     """The days and products for which the CSV export and the till log differ in lines or units."""
     exported = SALES.records(data_lines(csv_lines)).select(

@@ -13,6 +13,7 @@ from tallyhouse.sinks.database import Database, LoadRefused, replace_table, scra
 from tallyhouse.sinks.files import read_runs, write_runs
 from tallyhouse.sources import replay
 from tallyhouse.sources.csv_feeds import SALES, WINERY, CsvFeed
+from tallyhouse.sources.lines import data_lines
 from tallyhouse.sources.tables import CAPTURE_TIME, read_table
 from tallyhouse.storage import new_folder, scratch_folder
 
@@ -71,6 +72,16 @@ def resent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.find_resent_shards(_lines(spark, data_dir, SALES))
 
 
+def sales_without_resent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales with each shard counted once, however often it was delivered."""
+    return SALES.records(data_lines(audit.without_resent_shards(_lines(spark, data_dir, SALES))))
+
+
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of bus deliveries that would be late under each of a series of limits."""
+    return audit.profile_delays(read_table(spark, data_dir, "sales_messages"))
+
+
 def sales_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and products on which the CSV export and the till log disagree."""
     return audit.reconcile_feeds(_lines(spark, data_dir, SALES), read_table(spark, data_dir, "sales_tsv"))

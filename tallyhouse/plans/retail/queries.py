@@ -62,6 +62,11 @@ def poor_sellers_without_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.offer_candidates(_till_sales(spark, data_dir), _offers(spark, data_dir))
 
 
+def offers_missed_by_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold products whose offer is overlooked because their id is padded or zero-led."""
+    return offers.missed_offers(_till_sales(spark, data_dir), _offers(spark, data_dir))
+
+
 def offer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each offer's products sold, and how well."""
     return offers.compare_offers(_till_sales(spark, data_dir), _offers(spark, data_dir))
