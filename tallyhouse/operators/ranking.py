@@ -27,7 +27,9 @@ def top_per_group(rows: DataFrame, count: int, order: Order, keys: Sequence[str]
 
 def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Every row with its ``place`` in its group, from 1 and without gaps."""
-    return running_sum(rows, {"place": F.lit(1)}, order, keys)
+    # Ordering ties by the task that read them lets a huge tie fall into several slices.
+    read = rows.withColumn("_task", F.spark_partition_id())
+    return running_sum(read, {"place": F.lit(1)}, [*order, "_task"], keys).drop("_task")
 
 
 def exact_median(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:

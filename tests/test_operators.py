@@ -70,6 +70,13 @@ def test_a_full_ranking_gives_equal_rows_consecutive_places(frame, generator, as
     assert rows_of(ranked) == list(enumerate(sorted(values), 1))
 
 
+def test_a_full_ranking_spreads_a_huge_tie_over_tasks(spark, as_if_large):
+    ranked = rank_all(spark.range(8000, numPartitions=16).select(F.lit(0).alias("value")), ["value"])
+    places, tasks = zip(*rows_of(ranked.select("place", F.spark_partition_id())), strict=True)
+    assert places == tuple(range(1, 8001))
+    assert len(set(tasks)) > 2
+
+
 def test_top_per_group_cuts_before_the_shuffle(spark):
     best = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), 2, [F.desc("id")], ["key"])
     assert rows_of(best) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
