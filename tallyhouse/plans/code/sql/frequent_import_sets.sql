@@ -1,5 +1,7 @@
 -- uses: imports
-WITH RECURSIVE pairs AS (SELECT DISTINCT file_id, imported_package AS item FROM imports WHERE imported_package IS NOT NULL),
+WITH RECURSIVE pairs AS (
+    SELECT DISTINCT file_id, imported_package AS item FROM imports WHERE imported_package IS NOT NULL
+),
 size AS (SELECT count(DISTINCT file_id) AS n FROM pairs),
 items AS (SELECT pairs.*, count(*) OVER (PARTITION BY item) / n AS share FROM pairs, size QUALIFY share > 0.009),
 sets(file_id, packages, last_item, set_size, expected) AS (

@@ -6,8 +6,9 @@ scores(step, package, score) AS (
     UNION ALL
     SELECT step + 1, package, 0.15 / n + 0.85 * (coalesce(received, 0) + coalesce(stranded, 0) / n)
     FROM scores
-    LEFT JOIN (SELECT target, sum(score * share) AS received FROM scores JOIN shares ON source = package GROUP BY target)
-        ON target = package,
+    LEFT JOIN (
+        SELECT target, sum(score * share) AS received FROM scores JOIN shares ON source = package GROUP BY target
+    ) ON target = package,
     size, (SELECT sum(score) AS stranded FROM scores WHERE package NOT IN (SELECT source FROM shares))
     WHERE step < 20
 )

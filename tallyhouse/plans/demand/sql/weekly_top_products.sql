@@ -1,6 +1,7 @@
 -- uses: named_sales
 WITH ranked AS (
-    SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY sum(amount) DESC, product_name))::INTEGER AS place,
+    SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY sum(amount) DESC, product_name))::INTEGER
+        AS place,
         product_name, sum(amount)::DOUBLE AS revenue
     FROM named_sales GROUP BY week_start, product_name
 )

@@ -7,7 +7,8 @@ SELECT feed, file_name,
     count(*) FILTER (line_no <> 1 AND raw_line = '') AS blank_lines,
     rejected_lines / nullif(data_lines, 0) AS reject_rate
 FROM (
-    SELECT 'winery' AS feed, 'id,winery,variety,province,country,points,price' AS header, file_name, line_no, raw_line, bad_field
+    SELECT 'winery' AS feed, 'id,winery,variety,province,country,points,price' AS header, file_name, line_no, raw_line,
+        bad_field
     FROM winery_csv LEFT JOIN winery_lines USING (file_name, line_no, raw_line)
     UNION ALL
     SELECT 'sales', 'time_stamp,product_name,units_sold,retail_price', file_name, line_no, raw_line, bad_field

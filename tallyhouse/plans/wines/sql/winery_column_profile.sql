@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT run_date,
         unnest(['id', 'winery', 'variety', 'province', 'country', 'points', 'price']) AS column_name,
-        nullif(unnest([id::VARCHAR, winery, variety, province, country, points::VARCHAR, nullif(price, 0)::VARCHAR]), '') AS cell,
+        nullif(unnest([id::VARCHAR, winery, variety, province, country, points::VARCHAR, nullif(price, 0)::VARCHAR]),
+            '') AS cell,
         unnest([id, NULL, NULL, NULL, NULL, points, price]::DECIMAL(38, 4)[]) AS number
     FROM winery_snapshots
 )

@@ -11,7 +11,8 @@ links AS (
     WHERE a.plain <> '' AND b.plain <> '' AND levenshtein(a.plain, b.plain) <= 1
 ),
 reach(n, other) AS (SELECT n, n FROM spellings UNION SELECT n, b FROM reach JOIN links ON other = a)
-SELECT own.province, own.winery, own.wines, first(member.winery ORDER BY member.wines DESC, member.winery) AS canonical_winery,
+SELECT own.province, own.winery, own.wines,
+    first(member.winery ORDER BY member.wines DESC, member.winery) AS canonical_winery,
     count(*) AS cluster_size
 FROM reach JOIN spellings AS own USING (n) JOIN spellings AS member ON member.n = other
 GROUP BY own.province, own.winery, own.wines

@@ -6,7 +6,8 @@ FROM (
         CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\.\d{1,6}') AND f[1] >= '0001'
             THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%f') END AS time_stamp,
         f[2] AS product_name,
-        CASE WHEN regexp_full_match(f[3], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[3] AS BIGINT) END AS units_sold,
+        CASE WHEN regexp_full_match(f[3], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[3] AS BIGINT) END
+            AS units_sold,
         CASE WHEN regexp_full_match(f[4], '[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*')
             AND isfinite(try_cast(f[4] AS DOUBLE)) THEN try_cast(f[4] AS DOUBLE) END AS retail_price
     FROM (

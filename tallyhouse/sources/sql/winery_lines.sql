@@ -4,11 +4,14 @@ SELECT *, CASE
     WHEN points IS NULL THEN 'points' WHEN price IS NULL THEN 'price' END AS bad_field
 FROM (
     SELECT *,
-        CASE WHEN regexp_full_match(f[1], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[1] AS BIGINT) END AS id,
+        CASE WHEN regexp_full_match(f[1], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[1] AS BIGINT) END
+            AS id,
         f[2] AS winery, f[3] AS variety, f[4] AS province, f[5] AS country,
-        CASE WHEN regexp_full_match(f[6], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[6] AS BIGINT) END AS points,
+        CASE WHEN regexp_full_match(f[6], '[[:space:]]*[+-]?[0-9]+[[:space:]]*') THEN try_cast(f[6] AS BIGINT) END
+            AS points,
         if(f[7] = '', 0,
-            CASE WHEN regexp_full_match(f[7], '[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*')
+            CASE WHEN regexp_full_match(f[7],
+                '[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*')
                 AND isfinite(try_cast(f[7] AS DOUBLE)) THEN try_cast(f[7] AS DOUBLE) END) AS price
     FROM (
         SELECT *, list_transform(

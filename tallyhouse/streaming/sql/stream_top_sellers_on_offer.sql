@@ -1,2 +1,3 @@
 -- uses: till_sales, offers
-SELECT product_id, product_name, quantity FROM till_sales WHERE quantity >= 90 AND product_id IN (SELECT product_id FROM offers)
+SELECT product_id, product_name, quantity FROM till_sales WHERE quantity >= 90
+    AND product_id IN (SELECT product_id FROM offers)
