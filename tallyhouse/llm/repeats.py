@@ -206,10 +206,11 @@ def _settle_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for stretches in gathered(batches, _STRETCHES_PER_TALLY):
         number = stretches["content"].dictionary_encode().indices.to_numpy()
         _, first, counts = np.unique(number, return_index=True, return_counts=True)
-        yield stretches.take(first)
+        names = stretches.schema.names
+        yield pa.record_batch(stretches.take(first).columns, names)
         settled = _joined_ranges(stretches.filter(counts[number] > 1))
         blanks = [pa.nulls(len(settled), kind) for kind in stretches.schema.types[settled.num_columns :]]
-        yield pa.record_batch([*settled.columns, *blanks], stretches.schema.names)
+        yield pa.record_batch([*settled.columns, *blanks], names)
 
 
 def _joined_ranges(ranges: pa.RecordBatch) -> pa.RecordBatch:
@@ -244,7 +245,7 @@ def _repeated_ranges(stretches: DataFrame, shape: _Shape, sort_limit: int, store
 
 def _settle_remaining_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(batch["content"].is_null())
+        yield pa.record_batch(batch.filter(batch["content"].is_null()).columns, batch.schema.names)
         yield from _settle_copies([batch.filter(batch["content"].is_valid())])
 
 
