@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage import new_folder, shared_folder
+from tallyhouse.storage import shared_folder
 
-_RUNAWAY_SIZE_ESTIMATE = 10**300
-_SUMMARISING_TASKS = 20_000
+_MERGERS = 256
 
 
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -26,26 +25,20 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def for_summaries(rows: DataFrame) -> DataFrame:
-    """All rows in a bounded number of tasks, ahead of a sketch or a top list.
-
-    Each task sends its summary to the one that merges them, so their number must not grow
-    with the input. Inputs of up to a few terabytes are left as they are.
-    """
-    return rows.coalesce(_SUMMARISING_TASKS)
+def merger() -> Column:
+    """A grouping column that merges the tasks' sketches in two steps, so that no task has to take in all of them."""
+    return F.spark_partition_id() % _MERGERS
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from executor loss."""
     spark = rows.sparkSession
     shared_folder(spark)
-    # A checkpoint inherits its plan's size estimate, which every join of a loop multiplies
-    # until planning is mostly big-number arithmetic. A written table has its true size.
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _RUNAWAY_SIZE_ESTIMATE:
-        table = f"{new_folder(spark, 'checkpoint')}/rows"
-        rows.write.parquet(table)
-        return spark.read.schema(rows.schema).parquet(table)
-    return rows.checkpoint()
+    saved = rows.checkpoint()._jdf
+    # A checkpoint inherits its plan's size estimate, which every join of a loop multiplies until
+    # planning is mostly big-number arithmetic. So its rows are wrapped anew, without an estimate.
+    plain = spark._jsparkSession.internalCreateDataFrame(saved.logicalPlan().rdd(), saved.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

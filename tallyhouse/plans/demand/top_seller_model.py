@@ -24,6 +24,9 @@ def predict_top_sellers(archive: DataFrame, first_day: date, training_weeks: int
     A logistic regression learns from the weeks before: each product's outcome in such a week,
     given how often and how much it had sold until then. ``was_top`` is the outcome in the
     predicted week as far as the archive knows it, and has no influence on the model.
+
+    ``training_weeks`` bounds the labelled examples to the latest weeks, one per product and week.
+    Their features still cover the whole archive before them.
     """
     is_training = F.col("week") < 0
     examples, training = checkpoint_and_measure(

@@ -42,8 +42,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, location = _locate(spark, folder)
-        files.delete(location, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run."""
+    files, location = _locate(spark, path)
+    files.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -68,7 +73,10 @@ def read_control_file(spark: SparkSession, path: str) -> str:
 
 
 def publish_control_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either complete or not at all."""
+    """Create a small file that readers see either complete or not at all.
+
+    A second writer is noticed only where a rename is atomic, so not on object stores.
+    """
     files, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(files.create(draft, False)) as stream:
