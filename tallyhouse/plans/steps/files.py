@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint
 from tallyhouse.functions.casts import to_integer, to_number_or_zero, to_sale_time
 from tallyhouse.functions.delimited import csv_cells, csv_line, unquote
 from tallyhouse.schemas import SALES_WEEKLY
@@ -11,7 +10,7 @@ from tallyhouse.sinks.catalog import append_to_table, new_namespace
 from tallyhouse.sinks.files import read_csv, write_csv, write_lines
 from tallyhouse.sources import replay
 from tallyhouse.sources.csv_feeds import SALES, WINERY, rejected
-from tallyhouse.sources.lines import data_lines, numbered, read_lines, read_shards
+from tallyhouse.sources.lines import data_lines, read_lines, read_shards, read_verbatim, without_headers
 from tallyhouse.sources.sales_lines import parse_till_log, usable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_folder
@@ -86,7 +85,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_table_append(spark: SparkSession, data_dir: str, arrivals: int = 2) -> DataFrame:
     """A catalog table that starts out missing, after the clean sales were appended arrival by arrival."""
     table = f"{new_namespace(spark)}.sales"
-    for lines in replay.in_arrivals(_data_lines(spark, data_dir, "sales_csv"), F.unix_date("arrived_on"), arrivals):
+    for lines in replay.in_spans_of_days(_data_lines(spark, data_dir, "sales_csv"), "arrived_on", arrivals):
         records = SALES.records(lines)
         append_to_table(records, table, records.schema.toDDL())
     return spark.table(table)
@@ -97,8 +96,9 @@ def _data_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _shard_data_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    with replay.as_shards(read_table(spark, data_dir, name)) as folder, numbered(read_shards(spark, folder)) as lines:
-        return checkpoint(data_lines(lines).drop("line_no"))
+    folder = new_folder(spark, "shards")
+    replay.write_shards(read_table(spark, data_dir, name), folder)
+    return without_headers(read_shards(spark, folder))
 
 
 def _field_texts(lines: DataFrame, **positions: int) -> DataFrame:
@@ -109,4 +109,4 @@ def _field_texts(lines: DataFrame, **positions: int) -> DataFrame:
 def _through_text(lines: DataFrame) -> DataFrame:
     folder = f"{new_folder(lines.sparkSession, 'text')}/lines"
     write_lines(lines, folder)
-    return read_lines(lines.sparkSession, folder).toDF(*lines.columns)
+    return read_verbatim(lines.sparkSession, folder).toDF(*lines.columns)

@@ -3,11 +3,15 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.text import BYTE_ORDER_MARK
+from tallyhouse.functions.times import from_instant
+from tallyhouse.operators.joins import checkpoint_with_size, lookup
 
 # A shard too big for one writer may come as a folder ``shard=<url-encoded name>`` of parts,
 # each of which starts with the header.
@@ -32,8 +36,30 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return stream_shards(spark, folder, **options).select("raw_line")
 
 
+def stream_arrivals(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Like `stream_lines`, with the time at which each line's file was last written as ``arrived_at``."""
+    text = spark.readStream.options(**_TEXT_OPTIONS | STREAM_OPTIONS | options).text(folder)
+    return text.select(_without_final_cr(), from_instant(F.col("_metadata.file_modification_time")).alias("arrived_at"))
+
+
+def read_verbatim(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``raw_line`` exactly as `write_lines` wrote it, with any final CR or leading byte order mark.
+
+    Spark always drops the mark at the start of a file. Such a file is known by being that much longer than its lines.
+    """
+    lines = spark.read.options(**_TEXT_OPTIONS).text(folder).select(*_origin(), "value", "_metadata.file_size")
+    unread = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    files = lines.groupBy("path").agg((unread == len(BYTE_ORDER_MARK.encode())).alias("had_mark"))
+    marked, size = checkpoint_with_size(files.where("had_mark"))
+    if not size:
+        return lines.select(F.col("value").alias("raw_line"))
+    located = lookup(lines.withColumn("is_first", _opens_file()), marked, "path", "left", table_bytes=size)
+    mark = F.when(F.col("is_first") & F.col("had_mark"), BYTE_ORDER_MARK).otherwise("")
+    return located.select(F.concat(mark, "value").alias("raw_line"))
+
+
 def read_shards(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Lines with the file and split that they come from, for `numbered`.
+    """Lines with the file and split that they come from, for `with_headers_marked` or `numbered`.
 
     Spark's CSV reader will not do for a load that has to account for every line: it drops
     blank ones, and takes the first that is not blank for the header.
@@ -46,14 +72,28 @@ def stream_shards(spark: SparkSession, folder: str, **options: str) -> DataFrame
     return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | STREAM_OPTIONS | options).text(folder))
 
 
+def with_headers_marked(shards: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``raw_line`` of lines just read, and ``is_header`` for the first of each file.
+
+    Each task can tell that by itself, so nothing is cached, joined or shuffled.
+    """
+    return shards.select(_file_name(F.col("path")).alias("file_name"), "raw_line", _opens_file().alias("is_header"))
+
+
+def without_headers(shards: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``raw_line`` of lines just read, less the first of each file, whatever it holds."""
+    return with_headers_marked(shards).where(~F.col("is_header")).drop("is_header")
+
+
 @contextmanager
 def numbered(shards: DataFrame) -> Iterator[DataFrame]:
     """Give lines their ``file_name`` and ``line_no`` (from 1), and cache them for a block.
 
     The lines may have been parsed since they were read, but not filtered or shuffled. Tasks
-    number their own rows, and a small table of each split's line count turns those numbers into
-    positions in the file. So a big file is read by many tasks and no line is shuffled. The cache
-    also fixes which task reads which split, which keeps the numbers when a task runs again.
+    number their own rows, and a table of each split's line count turns those numbers into
+    positions in the file. The cache fixes which task reads which split, which keeps the numbers
+    when a task runs again. With too many splits to broadcast that table, the lines are shuffled;
+    a job that only has to know the headers should use `with_headers_marked`.
     """
     with cached(shards.withColumn("_row", F.monotonically_increasing_id())) as lines:
         lines_through_split = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
@@ -76,12 +116,34 @@ def data_lines(numbered_lines: DataFrame) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(*_origin(), _without_final_cr())
+
+
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start")]
+
+
+def _without_final_cr() -> Column:
     line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line"),
-    )
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line")
+
+
+def _opens_file() -> Column:
+    """Whether a line is the first that its task reads from a split at the start of a file.
+
+    No built-in function sees the row before without a shuffle. Only one number per line goes to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = batch.fill_null(0).to_numpy()
+            yield pa.array((np.diff(files, prepend=last) != 0) & (files != 0))
+            last = files[-1]
+
+    # As a non-deterministic function it keeps filters from being moved before it.
+    return opens_file.asNondeterministic()(F.when(F.col("split_start") == 0, F.xxhash64("path")))
 
 
 def _file_name(uri: Column) -> Column:

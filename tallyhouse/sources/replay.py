@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint
 from tallyhouse.functions.text import BYTE_ORDER_MARK
 from tallyhouse.functions.times import epoch_seconds, event_time
 from tallyhouse.operators.joins import lookup
@@ -16,6 +17,7 @@ from tallyhouse.storage import scratch_folder
 
 MIN_LINES_PER_PART = 10_000
 _PARTS_PER_TASK = 8
+_LONGEST_LOG_SECONDS = 14 * 24 * 3600
 
 # The readers drop one CR before each LF, so with CRLF a line keeps a CR of its own.
 # Files must not be cut short by a session setting, as their first lines are special.
@@ -81,21 +83,30 @@ def as_shards(lines: DataFrame) -> Iterator[str]:
 
 def in_arrivals(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """Cut rows into consecutive, equally long spans of an integer position. Each row is in one."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    if first is None:
-        return [rows] * count
-    starts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [rows.where(position.between(start, after - 1)) for start, after in itertools.pairwise(starts)]
+    return [rows.where(position.between(*span)) for span in _spans(rows, position, count)]
 
 
-def files_in_time_order(lines: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a captured log into arrivals of whole files, ordered by their typical event time."""
-    typical = F.percentile_approx(epoch_seconds(F.col("event_time")), 0.5)
-    files = (
-        lines.withColumn("event_time", event_time(F.col("raw_line")))
-        .groupBy("file_name")
-        .agg(typical.alias("file_time"))
-    )
-    timed = lookup(lines, files, "file_name")
-    latest = timed.agg(F.max("file_time")).first()[0] or 0
-    return in_arrivals(timed, F.coalesce("file_time", F.lit(latest)), count)
+def in_spans_of_days(rows: DataFrame, day: str, count: int) -> list[DataFrame]:
+    """Like `in_arrivals` for a date column, with filters by which a scan can skip the other days."""
+    spans = ((F.date_from_unix_date(F.lit(end)) for end in span) for span in _spans(rows, F.unix_date(day), count))
+    return [rows.where(F.col(day).between(*span)) for span in spans]
+
+
+def with_arrival_times(lines: DataFrame) -> DataFrame:
+    """Add ``arrived_at`` to a log that was captured without: a file comes in with its latest event time.
+
+    A time more than a fortnight after the file's median is not believed. Files without any time come last.
+    """
+    timed = lines.select("file_name", event_time(F.col("raw_line")).alias("event_time"))
+    seconds = epoch_seconds(F.col("event_time"))
+    medians = timed.groupBy("file_name").agg(F.percentile_approx(seconds, 0.5).alias("median"))
+    believed = lookup(timed, medians, "file_name").where(seconds <= F.col("median") + _LONGEST_LOG_SECONDS)
+    files = checkpoint(believed.groupBy("file_name").agg(F.max("event_time").alias("arrived_at")))
+    last = F.lit(files.agg(F.max("arrived_at").cast("string")).first()[0] or "1970-01-01").cast("timestamp_ntz")
+    return lookup(lines, files, "file_name", "left").withColumn("arrived_at", F.coalesce("arrived_at", last))
+
+
+def _spans(rows: DataFrame, position: Column, count: int) -> list[tuple[int, int]]:
+    first, last = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
+    starts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
+    return [(start, after - 1) for start, after in itertools.pairwise(starts)]

@@ -28,6 +28,10 @@ SCHEMAS = {
         "time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price decimal(18,4), run_date date"
     ),
     "source_files": "file_id bigint, repo_name string, file_path string, content string",
+    "till_feed": f"{_LINES}, arrived_at timestamp_ntz",
+    "shop_products": "product_id bigint, aisle string",
+    "shop_offers": "product_id bigint, offer_name string, discount int, start_date date, end_date date",
+    "shop_sales": "product_id bigint, sale_date date, units_sold bigint",
 }
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import cached
 from tallyhouse.sources.csv_feeds import SALES, clean, rejected
-from tallyhouse.sources.lines import data_lines, numbered
+from tallyhouse.sources.lines import without_headers
 from tallyhouse.streaming.job import StreamJob
 
 _SALES_SCHEMA = (
@@ -24,8 +25,7 @@ class IncrementalSalesLoad(StreamJob):
         self.rejected = self.append_only_table("rejected", "raw_line string", "text")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with numbered(SALES.parse(batch)) as lines:
-            parsed = data_lines(lines)
+        with cached(SALES.parse(without_headers(batch))) as parsed:
             records = clean(parsed).select("file_name", *SALES.fields)
             self.sales.append(batch_id, records.replace("", None, "product_name"))
             self.rejected.append(batch_id, rejected(parsed).select("raw_line"))
