@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint_and_measure
 from tallyhouse.functions.times import day_of, week_start
 from tallyhouse.sinks.versioned import VersionedTable
 from tallyhouse.sources.archive import sale_revenue
@@ -20,27 +21,26 @@ def daily_revenue_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def merge_daily_revenue(table: VersionedTable, runs: DataFrame) -> None:
-    """Add the sales of some whole nightly runs to the table. Offer the runs oldest first.
+    """Add the sales of some whole nightly runs to the table, in any order.
 
     A late sale updates the day on which it was made, and only days with new sales are
-    rewritten. The table's version is the day number of the newest run in it, so runs that it
-    already has are recognised and skipped, whichever batch they come in.
+    rewritten. The table records its runs, so those that it already has are recognised and
+    skipped, whichever batch they come in.
     """
-    last_merged = table.latest().version
-    new_runs = runs.where(F.col("run_date") > date.fromordinal(last_merged)) if last_merged > 0 else runs
-    newest = new_runs.agg(F.max("run_date")).first()[0]
-    if newest is None:
-        return
-    changes = new_runs.groupBy(day_of("time_stamp").alias("sale_date"), "product_name").agg(
-        F.count("*").alias("line_count"),
-        F.sum("units_sold").alias("units"),
-        F.sum(sale_revenue()).alias("revenue"),
-        F.max("run_date").alias("last_run_date"),
+    stored = table.latest()
+    new_runs = runs.where(~F.col("run_date").isin(*map(date.fromisoformat, stored.sources)))
+    keys = day_of("time_stamp").alias("sale_date"), "product_name", F.col("run_date").alias("last_run_date")
+    sums = F.count("*").alias("line_count"), F.sum("units_sold").alias("units"), F.sum(sale_revenue()).alias("revenue")
+    changes, new = checkpoint_and_measure(
+        new_runs.groupBy(*keys).agg(*sums), runs=F.collect_set(F.col("last_run_date").cast("string"))
     )
+    if not new["runs"]:
+        return
     table.merge(
-        newest.toordinal(),
+        stored.version + 1,
         changes,
         ["sale_date", "product_name"],
+        sorted(new["runs"]),
         line_count=F.sum("line_count"),
         units=F.sum("units"),
         revenue=F.sum("revenue"),

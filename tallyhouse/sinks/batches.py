@@ -22,6 +22,11 @@ class AppendOnlyTable:
         """Add the rows of one batch."""
         rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/batch={batch_id:d}")
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has added any file."""
+        names = storage.list_names(self.spark, f"{self.path}/batch={batch_id:d}")
+        return any(name.startswith("part-") for name in names)
+
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
         if not storage.exists(self.spark, self.path):

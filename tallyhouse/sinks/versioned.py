@@ -8,7 +8,7 @@ folder and then publishes a small numbered file that lists the folder of every p
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,15 +18,18 @@ from tallyhouse import storage
 from tallyhouse.frames import checkpoint_and_measure, report_frame
 
 _PARTITION = "partition"
+# No partition has this name.
+_SOURCES = "/sources"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table's content at one version, which is -1 before the first change."""
+    """A table's content at one version, which is -1 before the first change, and the ``sources`` merged so far."""
 
     table: "VersionedTable"
     version: int
     folders: dict[str, str]
+    sources: Sequence[str] = ()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
@@ -54,6 +57,7 @@ class VersionedTable:
         self.schema = schema
         self._is_partitioned = partition_by is not None
         self._partition = (F.lit("all") if partition_by is None else partition_by).cast("string")
+        self._own_folders: dict[int, str] = {}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -78,21 +82,26 @@ class VersionedTable:
         rows, measured = checkpoint_and_measure(rows, partitions=F.collect_set(self._partition))
         return rows, set(measured["partitions"])
 
-    def commit(self, version: int, rows: DataFrame, replacing: Iterable[str] | None = None) -> Snapshot:
-        """Put the rows in place of the given partitions, or of the whole table.
+    def commit(
+        self, version: int, rows: DataFrame, replacing: Iterable[str] | None = None, sources: Sequence[str] = ()
+    ) -> Snapshot:
+        """Put the rows in place of the given partitions, or of the whole table, and record their ``sources``.
 
         A version that exists is left as it is, so a batch offered twice counts once.
         """
         if self.has(version):
             return self._snapshot(version)
-        previous = self.before(version).folders
-        dropped = set(previous if replacing is None else replacing)
-        kept = {name: folder for name, folder in previous.items() if name not in dropped}
-        written = self._write(rows, f"version-{version}-{uuid.uuid4().hex}")
+        previous = self.before(version)
+        dropped = set(previous.folders if replacing is None else replacing)
+        kept = {name: folder for name, folder in previous.folders.items() if name not in dropped}
+        new_folder, sources = f"version-{version}-{uuid.uuid4().hex}", [*previous.sources, *sources]
+        written = self._write(rows, new_folder)
         if overlap := kept.keys() & written.keys():
             raise ValueError(f"rows belong in partitions that are not being replaced: {sorted(overlap)}")
-        storage.publish_control_file(self.spark, self._version_file(version), json.dumps(kept | written))
-        return Snapshot(self, version, kept | written)
+        listing = json.dumps(kept | written | {_SOURCES: sources})
+        storage.publish_control_file(self.spark, self._version_file(version), listing)
+        self._own_folders[version] = new_folder
+        return Snapshot(self, version, kept | written, sources)
 
     def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> Snapshot:
         """Put the changes in place of the stored rows with the same non-null keys, or add them."""
@@ -100,7 +109,9 @@ class VersionedTable:
         unchanged = self.before(version).read(touched).join(changes, keys, "left_anti")
         return self.commit(version, unchanged.unionByName(changes), touched)
 
-    def merge(self, version: int, changes: DataFrame, keys: list[str], **combine: Column) -> Snapshot:
+    def merge(
+        self, version: int, changes: DataFrame, keys: list[str], sources: Sequence[str] = (), /, **combine: Column
+    ) -> Snapshot:
         """Insert the changes' new keys, and combine the others with their stored rows.
 
         Each keyword names a column and the aggregate that combines its values, such as a sum.
@@ -108,10 +119,18 @@ class VersionedTable:
         changes, touched = self.locate(changes)
         both = self.before(version).read(touched).unionByName(changes)
         merged = both.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in combine.items()))
-        return self.commit(version, merged, touched)
+        return self.commit(version, merged, touched, sources)
+
+    def expire(self) -> None:
+        """Remove the unused versions that this object wrote. Those of earlier runs are left to a retention job."""
+        unused = self.unused_folders() if len(self._own_folders) > 2 else []
+        for version, folder in list(self._own_folders.items()):
+            if f"{self.path}/{folder}" in unused:
+                storage.remove_own(self.spark, self._version_file(version))
+                storage.remove_own(self.spark, f"{self.path}/{self._own_folders.pop(version)}")
 
     def unused_folders(self) -> list[str]:
-        """The folders that a retention job may remove. The table itself never deletes.
+        """The folders that may be removed.
 
         The version before the latest stays, as a batch that is run again builds on it.
         """
@@ -133,7 +152,9 @@ class VersionedTable:
     def _snapshot(self, version: int) -> Snapshot:
         if version < 0:
             return Snapshot(self, -1, {})
-        return Snapshot(self, version, json.loads(storage.read_control_file(self.spark, self._version_file(version))))
+        folders = json.loads(storage.read_control_file(self.spark, self._version_file(version)))
+        sources = folders.pop(_SOURCES, [])
+        return Snapshot(self, version, folders, sources)
 
     def _versions(self) -> list[int]:
         names = storage.list_names(self.spark, f"{self.path}/_versions")

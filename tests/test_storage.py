@@ -10,9 +10,11 @@ from tallyhouse import storage
 from tallyhouse.frames import checkpoint
 from tallyhouse.session import bytes_setting, temporary_settings
 from tallyhouse.sinks.batches import AppendOnlyTable
+from tallyhouse.sinks.files import write_lines
+from tallyhouse.sinks.summaries import SummaryTable
 from tallyhouse.sinks.versioned import VersionedTable
 from tallyhouse.sources import replay
-from tallyhouse.sources.lines import data_lines, numbered, read_shards
+from tallyhouse.sources.lines import data_lines, numbered, read_shards, read_verbatim, without_headers
 from tests.comparison import rows_of
 from tests.files import write_file
 
@@ -65,6 +67,28 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         assert rows_of(lines) == [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
 
 
+def test_headers_are_dropped_without_moving_a_line(spark, tmp_path, as_if_large):
+    files = {f"{n} 1%.csv": ["header", *(f"line {n}" if n % 7 else "" for n in range(300))] for n in range(2)}
+    files |= {"blank first.csv": ["", "a"], "only header.csv": ["header"], "empty.csv": [], "twice.csv": ["b", "b"]}
+    for name, lines in files.items():
+        write_file(tmp_path / name, *lines)
+    small = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    with temporary_settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        data = without_headers(read_shards(spark, str(tmp_path)))
+        expected = sorted((name, line) for name, lines in files.items() for line in lines[1:])
+        assert rows_of(data) == rows_of(data.where("raw_line != 'header'")) == expected
+        assert data.rdd.getNumPartitions() > 4
+    plan = data._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "InMemoryTableScan" not in plan
+
+
+@pytest.mark.parametrize("first", ["\ufeffmarked", "\ufeff", "plain"])
+def test_written_lines_are_read_back_verbatim(spark, frame, tmp_path, first):
+    lines = frame("raw_line string", [first, "bad\r", "", "\ufeff\ufeff", "\r"]).coalesce(1)
+    write_lines(lines, str(tmp_path / "lines"))
+    assert rows_of(read_verbatim(spark, str(tmp_path / "lines"))) == rows_of(lines)
+
+
 def lose_executor(spark):
     """Forget all shuffle files and cached blocks, as happens when the executor with them dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -126,6 +150,27 @@ def test_only_folders_of_long_replaced_partitions_are_unused(table, frame):
     assert table.unused_folders() == [f"{table.path}/{versions[1].folders['2']}"]
 
 
+def test_versions_expire_only_in_the_run_that_wrote_them(spark, table, frame):
+    inherited = VersionedTable(spark, table.path, TOTALS, F.col("day")).commit(0, frame(TOTALS, [(1, "a", 0)]))
+    for version in range(1, 5):
+        table.commit(version, frame(TOTALS, [(1, "a", version)]))
+        table.expire()
+    assert sorted(folder.name.split("-")[1] for folder in Path(table.path).glob("version-*")) == ["0", "3", "4"]
+    assert table.unused_folders() == [f"{table.path}/{inherited.folders['1']}"]
+    assert rows_of(table.before(4).read()) == [(1, "a", 3)]
+
+
+def test_summaries_are_combined_in_steps_and_their_old_parts_expire(spark, frame, tmp_path):
+    def combine(rows):
+        return rows.groupBy("name").agg(F.sum("total").alias("total"))
+
+    totals = SummaryTable(spark, str(tmp_path), "name string, total bigint", combine)
+    for batch_id in (*range(8), 7, 8):
+        totals.add(batch_id, frame("name string, total bigint", [("a", 1), (None, batch_id)]))
+    assert rows_of(totals.read()) == [(None, 36), ("a", 9)]
+    assert totals.parts.read().count() == 4 and len(list(tmp_path.glob("version-*"))) == 2
+
+
 def test_a_batch_appended_twice_lands_once(spark, frame, tmp_path):
     log = AppendOnlyTable(spark, str(tmp_path / "log"), "n int")
     assert rows_of(log.read()) == []
