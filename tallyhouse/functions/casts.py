@@ -31,6 +31,12 @@ def to_number_or_zero(text: Column) -> Column:
     return F.when(text == "", 0.0).otherwise(to_number(text))
 
 
+def as_written(text: Column, number: Column) -> Column:
+    """The digits of a text that gave a number, for rounding to a decimal without the error of a double."""
+    # Rounding 1e-999999999 would take as many digits.
+    return F.when(F.abs(number) < 1e-30, "0").when(number.isNotNull(), text)
+
+
 def to_sale_time(text: Column) -> Column:
     """A real ``year-month-day hour:minute:second.fraction``; the fraction is required."""
     return F.when(text.rlike(_SALE_TIME), text.try_cast("timestamp_ntz"))

@@ -1,4 +1,8 @@
-"""The loads and their checks, run on a folder of captured tables."""
+"""The loads and their checks, run on a folder of captured tables.
+
+A load goes into the caller's ``database`` and writes its files below ``output``. Left out, these are
+an embedded database whose wine table holds the captured list, and a new folder in the shared one.
+"""
 
 from dataclasses import asdict
 from datetime import datetime
@@ -7,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import report_frame
-from tallyhouse.plans.loads import archive, audit, nightly, quarantine
+from tallyhouse.plans.loads import archive, audit, export, nightly, quarantine
 from tallyhouse.schemas import WINERY_LIST
-from tallyhouse.sinks.database import Database, LoadRefused, replace_table, scratch_database
+from tallyhouse.sinks.database import Database, embedded_database
 from tallyhouse.sinks.files import read_runs, write_runs
+from tallyhouse.sinks.jdbc import JdbcDatabase
 from tallyhouse.sources import replay
 from tallyhouse.sources.csv_feeds import SALES, WINERY, CsvFeed
 from tallyhouse.sources.lines import data_lines
@@ -21,31 +26,64 @@ _LOAD_REPORT_SCHEMA = (
     "dataset string, run_stamp string, files bigint, data_lines bigint, clean_rows bigint, "
     "rejected_rows bigint, loaded boolean, table_rows bigint"
 )
-_ATTEMPT_SCHEMA = (
-    "run_date date, offered_rows bigint, loaded boolean, table_rows bigint, table_price_total decimal(38,4)"
-)
-
-
-def winery_etl(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
+_KNOWN_PRICES = """
+SELECT "winery", "variety", "province", "country", "points", NULLIF("price", 0) AS "known_price" FROM {wines}
+"""
+
+
+def winery_etl(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = CAPTURE_TIME,
+    database: Database | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """The wine table after tonight's export has been offered in place of the stored list."""
-    return _table_after_load(spark, data_dir, WINERY, run_time)
-
-
-def sales_etl(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
-    """The sales table after the sales shards have been loaded into an empty database."""
-    return _table_after_load(spark, data_dir, SALES, run_time)
-
-
-def nightly_etl_run(spark: SparkSession, data_dir: str, run_time: datetime = CAPTURE_TIME) -> DataFrame:
+    return _table_after_load(spark, data_dir, WINERY, run_time, database or _with_stored_wines(spark, data_dir), output)
+
+
+def sales_etl(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = CAPTURE_TIME,
+    database: Database | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The sales table after the sales shards have been loaded into it."""
+    return _table_after_load(spark, data_dir, SALES, run_time, database or embedded_database(spark), output)
+
+
+def nightly_etl_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = CAPTURE_TIME,
+    database: Database | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """The report of a nightly run of both loads."""
-    database = _database_before_load(spark, data_dir, WINERY, SALES)
-    with scratch_folder(spark, "nightly") as base:
+    database, output = database or _with_stored_wines(spark, data_dir), output or new_folder(spark, "nightly")
+    with scratch_folder(spark, "shards") as base:
         for feed in (WINERY, SALES):
             replay.write_shards(_lines(spark, data_dir, feed), nightly.shard_folder(base, feed))
-        reports = nightly.run_nightly(spark, base, database, run_time, pattern="*")
+        reports = nightly.run_nightly(spark, base, database, run_time, pattern="*", output=output)
     return report_frame(spark, [asdict(report) for report in reports], _LOAD_REPORT_SCHEMA)
 
 
+def database_query_export(
+    spark: SparkSession,
+    data_dir: str,
+    database: JdbcDatabase | None = None,
+    query: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The exported result of a query on the database: by default the wines, with null for an unknown price."""
+    database, output = database or _with_stored_wines(spark, data_dir), output or new_folder(spark, "export")
+    if query:
+        return export.run_export(spark, database, query, output)
+    known_prices = _KNOWN_PRICES.format(wines=database.qualified(WINERY_LIST.name))
+    return export.run_export(spark, database, known_prices, output, split_by="points")
+
+
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line of both CSV feeds, with its place and the field at fault."""
     output = new_folder(spark, "quarantine")
@@ -92,23 +130,10 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.key_violations(read_table(spark, data_dir, "winery_snapshots"), ["run_date", *WINERY_LIST.key])
 
 
-def sink_jdbc_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_jdbc_replace(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Offer each nightly wine list to a database table in turn, and report what it then holds."""
     snapshots = read_table(spark, data_dir, "winery_snapshots")
-    runs = sorted(snapshots.groupBy("run_date").agg(F.count("*").alias("offered_rows")).collect())
-    database = scratch_database(spark, max((run.offered_rows for run in runs), default=0))
-    attempts = []
-    for run in runs:
-        try:
-            replace_table(database, WINERY_LIST, snapshots.where(F.col("run_date") == run.run_date))
-            loaded = True
-        except LoadRefused:
-            loaded = False
-        content = database.read(spark, WINERY_LIST).agg(
-            F.count("*").alias("table_rows"), F.zeroifnull(F.sum("price")).alias("table_price_total")
-        )
-        attempts.append({**run.asDict(), "loaded": loaded, **content.first().asDict()})
-    return report_frame(spark, attempts, _ATTEMPT_SCHEMA)
+    return nightly.replace_night_after_night(snapshots, database or embedded_database(spark))
 
 
 def sink_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +150,7 @@ def sink_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The daily revenue table after the archive's runs have been merged into it batch by batch."""
     table = archive.daily_revenue_table(spark, new_folder(spark, "daily-revenue"))
-    for runs in replay.in_arrivals(read_table(spark, data_dir, "sales_archive"), F.unix_date("run_date"), batches):
+    for runs in replay.in_spans_of_days(read_table(spark, data_dir, "sales_archive"), "run_date", batches):
         archive.merge_daily_revenue(table, runs)
     return table.read().withColumn("revenue", F.col("revenue").cast("double"))
 
@@ -139,18 +164,15 @@ def _lines(spark: SparkSession, data_dir: str, feed: CsvFeed) -> DataFrame:
     return read_table(spark, data_dir, f"{feed.name}_csv")
 
 
-def _database_before_load(spark: SparkSession, data_dir: str, *feeds: CsvFeed) -> Database:
-    """A scratch database for the feeds, in which the wine table holds the stored list."""
-    stored = read_table(spark, data_dir, "winery_stored")
-    stored_rows = stored.count() if WINERY in feeds else 0
-    database = scratch_database(spark, max(stored_rows, *(_lines(spark, data_dir, feed).count() for feed in feeds)))
-    if stored_rows:
-        database.replace(WINERY_LIST, stored, stored_rows)
+def _with_stored_wines(spark: SparkSession, data_dir: str) -> JdbcDatabase:
+    database, stored = embedded_database(spark), read_table(spark, data_dir, "winery_stored")
+    database.replace(WINERY_LIST, stored, stored.count())
     return database
 
 
-def _table_after_load(spark: SparkSession, data_dir: str, feed: CsvFeed, run_time: datetime) -> DataFrame:
-    database = _database_before_load(spark, data_dir, feed)
+def _table_after_load(
+    spark: SparkSession, data_dir: str, feed: CsvFeed, run_time: datetime, database: Database, output: str | None
+) -> DataFrame:
     with replay.as_shards(_lines(spark, data_dir, feed)) as shards:
-        nightly.run_load(spark, feed, shards, new_folder(spark, f"{feed.name}-load"), run_time, database)
+        nightly.run_load(spark, feed, shards, output or new_folder(spark, f"{feed.name}-load"), run_time, database)
     return database.read(spark, feed.table)

@@ -36,7 +36,7 @@ def run_upsert(numbered_lines: DataFrame, database: Database, rejects: str) -> D
     """
     stored = database.read(numbered_lines.sparkSession, WINERY_LIST)
     is_accepted = F.col("bad_field").isNull() & WINERY_LIST.fits()
-    with cached(WINERY.parse(data_lines(numbered_lines))) as parsed:
+    with cached(WINERY.with_exact_prices(WINERY.parse(data_lines(numbered_lines), keep_digits=True))) as parsed:
         write_lines(parsed.where(~is_accepted).select("raw_line"), rejects)
         merged = merge_wines(stored, WINERY_LIST.conform(parsed.where(is_accepted)))
         merged, measured = checkpoint_and_measure(merged, rows=F.count("*"))

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.frames import with_computed
-from tallyhouse.functions.casts import to_integer, to_number, to_number_or_zero, to_sale_time
+from tallyhouse.functions.casts import as_written, to_integer, to_number, to_number_or_zero, to_sale_time
 from tallyhouse.functions.delimited import csv_cells, unquote
 from tallyhouse.schemas import SALES_WEEKLY, WINERY_LIST, Table
 
@@ -29,11 +30,11 @@ class CsvFeed:
     def header(self) -> str:
         return ",".join(self.fields)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame, keep_digits: bool = False) -> DataFrame:
         """Add the typed fields of each ``raw_line``, and ``bad_field``.
 
         That is the first field which is missing or invalid, and null for a clean line.
-        Fields beyond the declared ones are ignored.
+        Fields beyond the declared ones are ignored. ``keep_digits`` adds what `with_exact_prices` needs.
         """
         cells = lines.withColumn("_cells", csv_cells(F.col("raw_line")))
         texts = cells.withColumns(
@@ -41,7 +42,17 @@ class CsvFeed:
         )
         typed = with_computed(texts, **{name: convert(F.col(f"_{name}")) for name, convert in self.fields.items()})
         bad_field = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in self.fields))
-        return typed.select(*lines.columns, *self.fields, bad_field.alias("bad_field"))
+        prices = self._prices if keep_digits else []
+        digits = (as_written(F.col(f"_{name}"), F.col(name)).alias(f"{name}_digits") for name in prices)
+        return typed.select(*lines.columns, *self.fields, bad_field.alias("bad_field"), *digits)
+
+    def with_exact_prices(self, parsed: DataFrame) -> DataFrame:
+        """Put the kept digits in place of the doubles, so that the table's prices are rounded from the text."""
+        return parsed.withColumns({name: F.col(f"{name}_digits") for name in self._prices})
+
+    @property
+    def _prices(self) -> list[str]:
+        return [name for name, kind in self.table.columns.items() if isinstance(kind, DecimalType)]
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The typed fields of the clean lines."""

@@ -1,19 +1,21 @@
 """The nightly loads on real files, and the tables that are maintained from their results."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loads import archive, quarantine
+from tallyhouse.plans.loads import archive, quarantine, queries
 from tallyhouse.plans.loads.nightly import LoadReport, run_nightly
 from tallyhouse.plans.wines.upsert import run_upsert
 from tallyhouse.schemas import SALES_WEEKLY, WINERY_LIST
 from tallyhouse.sinks.database import FolderDatabase
 from tallyhouse.sinks.files import write_runs
+from tallyhouse.sources.csv_feeds import WINERY
 from tallyhouse.sources.tables import SCHEMAS
-from tests.awkward_tables import SALES_HEADER, WINERY_HEADER, line_table
+from tests.awkward_tables import SALES_HEADER, WINERY_HEADER, awkward_tables, line_table, write_tables
 from tests.comparison import rows_of
 from tests.files import lines_in, parts, write_file
 
@@ -71,6 +73,29 @@ def test_missing_shards_fail_only_their_own_load(spark, tmp_path):
     assert (sales.loaded, sales.table_rows) == (True, 0)
 
 
+def test_the_files_and_reports_of_a_replayed_night_outlast_it(spark, tmp_path):
+    folder, output = write_tables(tmp_path, awkward_tables()), tmp_path / "output"
+    wines, _ = queries.nightly_etl_run(spark, folder, output=str(output)).collect()
+    written = sorted(part.parent.name for part in output.glob("20240115_0200/*/_SUCCESS"))
+    assert written == ["error_sales", "error_winery", "raw_sales", "raw_winery"]
+    assert json.loads((output / "reports/20240115_0200_winery/1.json").read_text()).items() >= wines.asDict().items()
+
+
+def test_prices_are_rounded_from_their_text(spark, base):
+    prices = ["12345678901234.5678", " 99999999999999.9999 ", "0.000049999999999999999999", "1e-999999999", ".5E+1"]
+    write_file(base / "datasets/sales_weekly/shard_1.csv", SALES_HEADER, *(f"2024-1-2 3:4:5.0,a,1,{p}" for p in prices))
+    run_nightly(spark, str(base), database := FolderDatabase(str(base / "tables")), TONIGHT)
+    loaded = [price for (price,) in rows_of(database.read(spark, SALES_WEEKLY).select("retail_price"))]
+    assert loaded == [0, 0, 5, Decimal(prices[0]), Decimal(prices[1])]
+
+
+def test_the_quarantine_and_the_clean_output_share_out_the_data_lines(spark, frame, tmp_path):
+    texts = [WINERY_HEADER, '1,"A, B",,Maule,Chile,90,', "", "2,a,b,c,d,9.5,1"]
+    rejects = quarantine.run_split(WINERY, frame(SCHEMAS["winery_csv"], line_table({"a.csv": texts})), str(tmp_path))
+    assert rows_of(rejects) == [("winery", "a.csv", 3, "", "id"), ("winery", "a.csv", 4, texts[3], "points")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/winery/clean")) == [(1, "A, B", "", "Maule", "Chile", 90, 0.0)]
+
+
 def test_an_upsert_takes_the_last_fitting_record_and_can_be_repeated(frame, tmp_path):
     files = {
         "a.csv": [WINERY_HEADER, "1,Early,,,,80,1", "1,Earlier file,,,,80,1"],
@@ -109,6 +134,13 @@ def test_overlapping_batches_of_runs_are_merged_once(spark, frame, tmp_path):
     assert table.latest().changed_partitions() == {"2024-01-01", "2024-01-03"}
 
 
+def test_a_run_that_is_filled_in_late_is_merged_too(spark, frame, tmp_path):
+    table = archive.daily_revenue_table(spark, str(tmp_path))
+    for batch in ([archived(1, 4)], [archived(1, 2), archived(1, 4)], [archived(1, 2)]):
+        archive.merge_daily_revenue(table, frame(SCHEMAS["sales_archive"], batch))
+    assert rows_of(table.read().select("line_count", F.day("last_run_date"))) == [(2, 4)]
+
+
 def test_compaction_lays_out_weeks_and_can_be_repeated(frame, tmp_path):
     sales = frame(SCHEMAS["sales_archive"], [archived(7, 8), archived(7, 9), archived(8, 9)])
     for _ in range(2):
