@@ -16,7 +16,7 @@ _SALE_MEMBERS = {"product_name": "string", "units_sold": "bigint"}
 def stream_deliveries(spark: SparkSession, folder: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Deliveries as their files appear in a folder. Options go to Spark's file source.
 
-    The message jobs take any streaming DataFrame with these columns, from Kafka for example.
+    The message jobs take any streaming DataFrame with these columns, such as that of `bus.to_deliveries`.
     """
     return spark.readStream.load(folder, file_format, DELIVERY_SCHEMA, **STREAM_OPTIONS | options)
 

@@ -10,6 +10,7 @@ from tallyhouse.plans.retail.sellers import TOP_QUANTITY
 from tallyhouse.streaming.messages import FirstDeliveryJob
 
 _KEY = ["product_name", "sale_date"]
+_ALERT = [*_KEY, "alert_time", "units_at_alert"]
 _PENDING = "pending"
 
 
@@ -18,7 +19,7 @@ class TopSellerAlerts(FirstDeliveryJob):
 
     Sales received at the same moment count together, and the next batch may bring more of a
     batch's last moment, a return among them. A sum that gets there at that moment is therefore
-    pending: `result` shows its alert at once, but it is appended only when time has moved on.
+    `pending`, and its alert is appended when time has moved on or when `finish` is called.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, threshold: int = TOP_QUANTITY):
@@ -43,20 +44,31 @@ class TopSellerAlerts(FirstDeliveryJob):
             F.col("units_sold").alias("units"),
             F.lit(False).alias("alerted"),
         )
+        was_finished = self.alerts.has(_after(before.version))
         steps, seen = checkpoint_and_measure(
-            new_steps.unionByName(before.read([_PENDING])),
+            new_steps.unionByName(before.read([_PENDING]).withColumn("alerted", F.lit(was_finished))),
             days=F.collect_set(F.col("sale_date").cast("string")),
             last_moment=F.max("received_time").cast("string"),
         )
         # A stored sum enters as one more step, at the moment of the last sale in it.
         outcomes = checkpoint(self._follow_sums(before.read(seen["days"]).unionByName(steps), seen["last_moment"]))
         has_reached = F.col("reached").isNotNull()
-        self.alerts.append(batch_id, outcomes.where(has_reached & ~F.col("alerted")).select(*_KEY, "reached.*"))
+        self.alerts.append(2 * batch_id, outcomes.where(has_reached & ~F.col("alerted")).select(*_KEY, "reached.*"))
         sums = outcomes.withColumn("alerted", F.col("alerted") | has_reached).drop("reached")
         self.sums.commit(batch_id, sums, [*seen["days"], _PENDING])
 
+    def pending(self) -> DataFrame:
+        """The alerts of the last moment so far, which the rest of that moment could still avert."""
+        latest = self.sums.latest()
+        return latest.read([] if self.alerts.has(_after(latest.version)) else [_PENDING]).drop("alerted").toDF(*_ALERT)
+
+    def finish(self) -> None:
+        """Declare that the last moment is complete, and append its alerts. The job can still go on afterwards."""
+        if not self.alerts.has(number := _after(self.sums.latest().version)):
+            self.alerts.append(number, self.pending())
+
     def result(self) -> DataFrame:
-        return self.alerts.read().union(self.sums.latest().read([_PENDING]).drop("alerted"))
+        return self.alerts.read()
 
     def _follow_sums(self, steps: DataFrame, last_moment: str | None) -> DataFrame:
         """Per product and day: the new sum, and when it first ``reached`` the threshold for good."""
@@ -69,3 +81,8 @@ class TopSellerAlerts(FirstDeliveryJob):
         return running.groupBy(*_KEY).agg(
             F.max(moment).alias("received_time"), *totals, F.min(reached).alias("reached")
         )
+
+
+def _after(batch_id: int) -> int:
+    """Batches append their alerts under even numbers, which leaves room for those that `finish` adds."""
+    return 2 * batch_id + 1

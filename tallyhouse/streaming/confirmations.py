@@ -1,15 +1,20 @@
 """Matching the till log with the message bus, to find sales that no message confirms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import minutes, time_slot
-from tallyhouse.operators.joins import lookup
+from tallyhouse.sinks.summaries import SummaryTable
 from tallyhouse.sources.messages import parse_payloads, sale_records
 from tallyhouse.sources.sales_lines import timed_till_sales
 from tallyhouse.streaming.job import StreamJob
 
 _MATCH = ["product_name", "quantity", "slot"]
+# A row is either the cover of a slot or, if it has an event time, so many equal lines that are still open.
+_SCHEMA = (
+    "product_name string, quantity bigint, slot bigint, until timestamp_ntz, since timestamp_ntz, "
+    "product_id string, event_time timestamp_ntz, lines bigint"
+)
 
 
 class UnconfirmedSales(StreamJob):
@@ -21,18 +26,14 @@ class UnconfirmedSales(StreamJob):
     A join on a time range would pair every line of a busy product with every message near it.
     Instead time is cut into slots as long as the allowed delay. A message confirms its own slot
     up to its publish time, and the slot before from one delay earlier. So two times per slot
-    stand for all its messages, and each line looks up exactly one row.
+    stand for all its messages. Equal lines are counted, so that even the busiest slot has only a row
+    per product id and second. A batch writes only its own cover and its own open lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay_minutes: int = 5):
         super().__init__(spark, folder)
         self.delay_minutes = delay_minutes
-        day = F.date_from_unix_date(F.floor(F.col("slot") * delay_minutes / (24 * 60)).cast("int"))
-        match = "product_name string, quantity bigint, slot bigint"
-        self.cover = self.versioned_table("cover", f"{match}, until timestamp_ntz, since timestamp_ntz", day)
-        self.unconfirmed = self.versioned_table(
-            "unconfirmed", f"{match}, product_id string, event_time timestamp_ntz", day
-        )
+        self.matches = SummaryTable(spark, f"{folder}/unconfirmed", _SCHEMA, _without_confirmed)
 
     def transform(self, till_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         sales = timed_till_sales(till_lines).withColumn("slot", time_slot(F.col("event_time"), self.delay_minutes))
@@ -48,21 +49,23 @@ class UnconfirmedSales(StreamJob):
                 F.when(slots_back == 1, published - minutes(self.delay_minutes)).alias("since"),
             )
         )
-        return sales.unionByName(cover, allowMissingColumns=True)
+        return sales.withColumn("lines", F.lit(1)).unionByName(cover, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch, days = self.cover.locate(batch)
-        time = F.col("event_time")
-        new_cover = batch.where(time.isNull()).select(*_MATCH, "until", "since")
-        all_cover = self.cover.before(batch_id).read(days).unionByName(new_cover)
-        widest = all_cover.groupBy(*_MATCH).agg(F.max("until").alias("until"), F.min("since").alias("since"))
-        cover = self.cover.commit(batch_id, widest, days)
-
-        new_sales = batch.where(time.isNotNull()).drop("until", "since")
-        open_sales = self.unconfirmed.before(batch_id).read(days).unionByName(new_sales)
-        is_confirmed = F.coalesce((time <= F.col("until")) | (time >= F.col("since")), F.lit(False))
-        still_open = lookup(open_sales, cover.read(days), _MATCH, "left").where(~is_confirmed)
-        self.unconfirmed.commit(batch_id, still_open.drop("until", "since"), days)
+        self.matches.add(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.unconfirmed.read().select("product_id", "product_name", "quantity", "event_time")
+        lines = self.matches.read().withColumn("line", F.explode(F.sequence(F.lit(1), "lines")))
+        return lines.select("product_id", "product_name", "quantity", "event_time")
+
+
+def _without_confirmed(rows: DataFrame) -> DataFrame:
+    time, slot = F.col("event_time"), Window.partitionBy(*_MATCH)
+    is_confirmed = (time <= F.max("until").over(slot)) | (time >= F.min("since").over(slot))
+    return (
+        rows.groupBy(*_MATCH, "product_id", time)
+        .agg(F.max("until").alias("until"), F.min("since").alias("since"), F.sum("lines").alias("lines"))
+        .withColumn("is_confirmed", F.coalesce(is_confirmed, F.lit(False)))
+        .where(~F.col("is_confirmed"))
+        .drop("is_confirmed")
+    )

@@ -5,34 +5,45 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
 from tallyhouse.functions.times import minutes, sliding_window, window_bounds
+from tallyhouse.sources.bus import to_deliveries
 from tallyhouse.sources.messages import DELIVERY_SCHEMA, faulty_deliveries, parse_payloads, sale_records
-from tallyhouse.streaming.job import WINDOW_STATE_PARTITIONS, StreamJob
+from tallyhouse.streaming.job import WINDOW_STATE_PARTITIONS, CatalogJob, StreamJob
+
+SALES_TABLE = "product_sales"
+DELIVERY_TABLE = "sales_deliveries"
 
 _FAULT_SCHEMA = "message_id bigint, received_time timestamp_ntz, payload string, reason string, bad_values int"
 _WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, records bigint, units bigint"
 
 
-class SalesToTable(StreamJob):
-    """Append each valid sale to ``product_sales``, and each faulty delivery to ``rejected``.
+class BusLanding(CatalogJob):
+    """Append each raw record of the message bus to a table as a delivery, without looking into its payload.
 
-    An array with a bad element is in both: its other elements are sales all the same.
+    The other message jobs can be fed, or replayed, from ``spark.readStream.table`` of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sales = self.append_only_table("product_sales", "product_name string, units_sold bigint")
-        self.rejected = self.append_only_table("rejected", _FAULT_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, table: str = DELIVERY_TABLE):
+        super().__init__(spark, folder, table)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_payloads(stream)
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        return {self.table: to_deliveries(stream)}
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.sales.append(batch_id, sale_records(batch).select("product_name", "units_sold"))
-            self.rejected.append(batch_id, faulty_deliveries(batch))
 
-    def result(self) -> DataFrame:
-        return self.sales.read()
+class SalesToTable(CatalogJob):
+    """Append each valid sale to a table, and each faulty delivery to ``<table>_rejected``.
+
+    An array with a bad element is in both: its other elements are sales all the same.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str = SALES_TABLE):
+        super().__init__(spark, folder, table)
+
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        parsed = parse_payloads(stream)
+        return {
+            self.table: sale_records(parsed).select("product_name", "units_sold"),
+            f"{self.table}_rejected": faulty_deliveries(parsed),
+        }
 
 
 class DeadLetters(StreamJob):

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.json_values import JSON_SETTINGS
 from tallyhouse.session import temporary_settings
@@ -31,6 +31,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
+        self._versioned_tables: list[VersionedTable] = []
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query and may keep state."""
@@ -46,27 +47,68 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from the checkpoint: with a batch ``every`` so often, or until input runs out."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query takes a copy of the session's settings when it starts.
         with temporary_settings(streams[0].sparkSession, self.settings | sizing):
-            return (
-                self.transform(*streams)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folder}/_checkpoint")
-                .trigger(**trigger)
-                .foreachBatch(self.write_batch)
-                .start()
-            )
-
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process all input that has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+            writer = _writer(self.transform(*streams), f"{self.folder}/_checkpoint", every)
+            return writer.outputMode(self.output_mode).foreachBatch(self._write_and_expire).start()
+
+    def catch_up(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Process all input that has arrived since the last run. Then stop, or do so again ``every`` so often."""
+        self.start(*streams, every=every).awaitTermination()
 
     def append_only_table(self, name: str, schema: str, file_format: str = "parquet") -> AppendOnlyTable:
         """A table in the job's folder that only ever gains rows."""
         return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema, file_format)
 
     def versioned_table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
-        """A table in the job's folder whose rows may change."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        """A table in the job's folder whose rows may change. Its superseded versions expire as the job runs."""
+        self._versioned_tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self._versioned_tables[-1]
+
+    def _write_and_expire(self, batch: DataFrame, batch_id: int) -> None:
+        self.write_batch(batch, batch_id)
+        for table in self._versioned_tables:
+            table.expire()
+
+
+class CatalogJob(ABC):
+    """A stream job that only appends, to catalog tables that SQL reads by name.
+
+    Each table has a streaming query of its own, and Spark's log of finished files makes every row
+    land once. A missing table is created with its files in the job's folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str):
+        self.spark = spark
+        self.folder = folder
+        self.table = table
+
+    @abstractmethod
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        """The rows to append, by the name of their table."""
+
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+        self.spark.catalog.refreshTable(self.table)
+        return self.spark.table(self.table)
+
+    def catch_up(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process all input that has arrived since the last run. Then stop, or do so again ``every`` so often."""
+        running = []
+        try:
+            with temporary_settings(stream.sparkSession, JSON_SETTINGS):
+                for table, rows in self.outputs(stream).items():
+                    name = table.rpartition(".")[2]
+                    writer = _writer(rows, f"{self.folder}/_checkpoints/{name}", every)
+                    running.append(writer.toTable(table, "parquet", path=f"{self.folder}/{name}"))
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
+
+
+def _writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -1,15 +1,16 @@
 """Stream jobs that count each message once, however often the bus delivers it."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint_and_measure
-from tallyhouse.functions.times import day_of, minutes
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.temporal import merge_sessions
 from tallyhouse.plans.retail.revenue import TOP_PRODUCTS
+from tallyhouse.sinks.summaries import SummaryTable
 from tallyhouse.sources.messages import parse_payloads, sale_records
 from tallyhouse.streaming.job import StreamJob
 
@@ -76,28 +77,23 @@ class UniqueSales(FirstDeliveryJob):
 class ProductTotals(FirstDeliveryJob):
     """Keep each product's sales, units and first and last publish time current.
 
-    Products are spread over a fixed number of ``buckets``, and a batch rewrites those it touches.
+    A batch writes one row for each product that it changes, and no others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
         super().__init__(spark, folder, partitions)
-        self.totals = self.versioned_table("totals", _TOTALS_SCHEMA, F.pmod(F.xxhash64("product_name"), buckets))
+        self.totals = SummaryTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, self._combine)
 
     def write_sales(self, sales: DataFrame, batch_id: int) -> None:
-        changes = sales.groupBy("product_name").agg(
-            F.count("*").alias("records"),
-            F.sum("units_sold").alias("units"),
-            F.min("publish_time").alias("first_published"),
-            F.max("publish_time").alias("last_published"),
-        )
-        self.totals.merge(
-            batch_id,
-            changes,
-            ["product_name"],
-            records=F.sum("records"),
-            units=F.sum("units"),
-            first_published=F.min("first_published"),
-            last_published=F.max("last_published"),
+        self.totals.add(batch_id, _as_spans(sales, "first_published", "last_published"))
+
+    @staticmethod
+    def _combine(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("product_name").agg(
+            F.sum("records").alias("records"),
+            F.sum("units").alias("units"),
+            F.min("first_published").alias("first_published"),
+            F.max("last_published").alias("last_published"),
         )
 
     def result(self) -> DataFrame:
@@ -133,35 +129,29 @@ class SalesBursts(FirstDeliveryJob):
 
     No burst is ever final, since a late sale may extend it or join it to the next. Spark's
     session windows need a watermark for that reason; here the table itself is the state.
-    It is laid out by the day on which a burst ends, and older days than a batch reaches stay.
+    A batch writes only the bursts of its own sales, which merge with their stored neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None, gap_minutes: int = 30):
         super().__init__(spark, folder, partitions)
-        self.gap_minutes = gap_minutes
-        self.bursts = self.versioned_table("bursts", _BURSTS_SCHEMA, day_of("burst_end"))
-
-    def write_sales(self, sales: DataFrame, batch_id: int) -> None:
-        single_sales = sales.select(
-            "product_name",
-            F.col("publish_time").alias("burst_start"),
-            F.col("publish_time").alias("burst_end"),
-            F.lit(1).alias("records"),
-            F.col("units_sold").alias("units"),
-        )
-        first_day_in_reach = day_of(F.min("burst_start") - minutes(self.gap_minutes)).cast("string")
-        single_sales, reach = checkpoint_and_measure(single_sales, first_day=first_day_in_reach)
-        before = self.bursts.before(batch_id)
-        days = {day for day in before.folders if reach["first_day"] and day >= reach["first_day"]}
-        bursts = merge_sessions(
-            before.read(days).unionByName(single_sales),
+        combine = partial(
+            merge_sessions,
             keys=["product_name"],
             start="burst_start",
             end="burst_end",
             totals=["records", "units"],
-            gap_minutes=self.gap_minutes,
+            gap_minutes=gap_minutes,
         )
-        self.bursts.commit(batch_id, bursts, days)
+        self.bursts = SummaryTable(spark, f"{folder}/bursts", _BURSTS_SCHEMA, combine)
+
+    def write_sales(self, sales: DataFrame, batch_id: int) -> None:
+        self.bursts.add(batch_id, _as_spans(sales, "burst_start", "burst_end"))
 
     def result(self) -> DataFrame:
         return self.bursts.read()
+
+
+def _as_spans(sales: DataFrame, start: str, end: str) -> DataFrame:
+    """Each sale as the summary of itself alone."""
+    times = (F.col("publish_time").alias(name) for name in (start, end))
+    return sales.select("product_name", *times, F.lit(1).alias("records"), F.col("units_sold").alias("units"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sinks.catalog import new_namespace
 from tallyhouse.sources import replay
 from tallyhouse.sources.lines import stream_lines, stream_shards
 from tallyhouse.sources.messages import stream_deliveries
@@ -17,8 +18,8 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_folder, scratch_folder
 from tallyhouse.streaming.alerts import TopSellerAlerts
 from tallyhouse.streaming.confirmations import UnconfirmedSales
-from tallyhouse.streaming.deliveries import DeadLetters, OnTimeWindows, SalesToTable
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.deliveries import SALES_TABLE, DeadLetters, OnTimeWindows, SalesToTable
+from tallyhouse.streaming.job import CatalogJob, StreamJob
 from tallyhouse.streaming.messages import DailyLeaders, ProductTotals, SalesBursts, UniqueSales
 from tallyhouse.streaming.shards import IncrementalSalesLoad
 from tallyhouse.streaming.till import ClosedWindows, HourlyCounts, TopSellersOnOffer
@@ -30,12 +31,12 @@ _DELIVERIES_PER_PARTITION = 100_000
 
 def stream_sales_to_table(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The table of typed sales after all deliveries have been appended to it."""
-    return _play_messages(SalesToTable(spark, new_folder(spark, "sales")), data_dir, arrivals)
+    return _play_messages(_sales_to_new_table(spark), data_dir, arrivals)
 
 
 def stream_json_source(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The same table, from deliveries that a bus connector drops as files of JSON lines."""
-    return _play_messages(SalesToTable(spark, new_folder(spark, "sales")), data_dir, arrivals, "json")
+    return _play_messages(_sales_to_new_table(spark), data_dir, arrivals, "json")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
@@ -75,7 +76,9 @@ def stream_sales_bursts(spark: SparkSession, data_dir: str, arrivals: int = ARRI
 def stream_top_seller_alerts(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """One alert for each product and day whose running units reached the top-seller threshold."""
     job = TopSellerAlerts(spark, new_folder(spark, "alerts"), _state_partitions(spark, data_dir))
-    return _play_messages(job, data_dir, arrivals)
+    _play_messages(job, data_dir, arrivals)
+    job.finish()
+    return job.result()
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
@@ -85,8 +88,12 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str, arrivals: int = ARRI
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """The hourly counts as they were published, while till files arrived in order of time."""
-    files = replay.files_in_time_order(read_table(spark, data_dir, "sales_tsv"), arrivals)
-    return _play_lines(ClosedWindows(spark, new_folder(spark, "closed-windows")), files)
+    return _close_windows(replay.with_arrival_times(read_table(spark, data_dir, "sales_tsv")), arrivals)
+
+
+def stream_closed_feed_windows(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
+    """The same for the collector's feed, whose arrival times are known and whose tills have wrong clocks."""
+    return _close_windows(read_table(spark, data_dir, "till_feed"), arrivals)
 
 
 def stream_top_sellers_on_offer(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
@@ -112,12 +119,26 @@ def sales_incremental_load(spark: SparkSession, data_dir: str, arrivals: int = A
     """The growing sales table after all CSV shards have been delivered."""
     job = IncrementalSalesLoad(spark, new_folder(spark, "incremental"))
     with scratch_folder(spark, "inbox") as inbox:
-        for shards in replay.in_arrivals(read_table(spark, data_dir, "sales_csv"), F.unix_date("arrived_on"), arrivals):
+        for shards in replay.in_spans_of_days(read_table(spark, data_dir, "sales_csv"), "arrived_on", arrivals):
             replay.write_shards(shards, inbox)
             job.catch_up(stream_shards(spark, inbox))
     return job.result()
 
 
+def _sales_to_new_table(spark: SparkSession) -> SalesToTable:
+    return SalesToTable(spark, new_folder(spark, "sales"), f"{new_namespace(spark)}.{SALES_TABLE}")
+
+
+def _close_windows(log: DataFrame, arrivals: int) -> DataFrame:
+    spark, log = log.sparkSession, log.select("raw_line", "arrived_at")
+    job = ClosedWindows(spark, new_folder(spark, "closed-windows"))
+    with scratch_folder(spark, "inbox") as inbox:
+        for lines in replay.in_arrivals(log, epoch_seconds(F.col("arrived_at")), arrivals):
+            lines.write.parquet(inbox, mode="append")
+            job.catch_up(spark.readStream.schema(log.schema).parquet(inbox))
+    return job.result()
+
+
 def _deliveries(spark: SparkSession, data_dir: str, arrivals: int) -> list[DataFrame]:
     deliveries = read_table(spark, data_dir, "sales_messages")
     return replay.in_arrivals(deliveries, epoch_seconds(F.col("received_time")), arrivals)
@@ -134,7 +155,9 @@ def _state_partitions(spark: SparkSession, data_dir: str) -> int:
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, worthwhile))
 
 
-def _play_messages(job: StreamJob, data_dir: str, arrivals: int, file_format: str = "parquet") -> DataFrame:
+def _play_messages(
+    job: StreamJob | CatalogJob, data_dir: str, arrivals: int, file_format: str = "parquet"
+) -> DataFrame:
     with scratch_folder(job.spark, "inbox") as inbox:
         for deliveries in _deliveries(job.spark, data_dir, arrivals):
             deliveries.write.save(inbox, file_format, mode="append")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.times import day_of, from_instant, to_instant
+from tallyhouse.functions.times import from_instant, minutes, to_instant
+from tallyhouse.operators.joins import checkpoint_with_size, lookup
 from tallyhouse.plans.retail.hourly import lines_per_window
-from tallyhouse.plans.retail.sellers import TOP_QUANTITY, is_top, on_offer
+from tallyhouse.plans.retail.sellers import TOP_QUANTITY, is_top
 from tallyhouse.sources.sales_lines import parse_till_log, usable, with_event_time
 from tallyhouse.streaming.job import WINDOW_STATE_PARTITIONS, StreamJob
 
@@ -44,25 +45,34 @@ class ClosedWindows(StreamJob):
     """Publish each sliding hour's line count once, when the window closes, and never change it.
 
     A window closes when a line has been seen that is ``lateness`` past its end. Its state is
-    then freed, and lines that still come for it are dropped, as are lines without an event
-    time. The newest windows stay open until later lines arrive. A time from beyond tomorrow is
-    dropped too, or one till with a wrong clock would close every window until then.
+    then freed, and lines that still come for it are dropped. The newest windows stay open until
+    later lines arrive.
+
+    Lines come with ``arrived_at``, as from `stream_arrivals`. One that claims to be more than
+    ``lead_minutes`` ahead of its own arrival has a wrong clock, and would close every window until
+    then. It goes to ``set_aside`` with the reason, as does a line without an event time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour", lead_minutes: int = 5):
         super().__init__(spark, folder, WINDOW_STATE_PARTITIONS)
         self.lateness = lateness
+        self.lead_minutes = lead_minutes
         self.counts = self.append_only_table("counts", _COUNTS_SCHEMA)
+        self.set_aside = self.append_only_table("set_aside", "raw_line string, reason string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        time = F.col("event_time")
-        plausible = F.when(day_of(time) <= F.current_date() + 1, to_instant(time))
-        times = with_event_time(stream).select(plausible.alias("event_time"))
-        return lines_per_window(times.withWatermark("event_time", self.lateness))
+        time, latest = F.col("event_time"), F.col("arrived_at") + minutes(self.lead_minutes)
+        reason = F.when(time.isNull(), "no_time").when(time > latest, "ahead_of_arrival")
+        lines = with_event_time(stream).withColumn("reason", reason)
+        times = lines.where(F.col("reason").isNull()).select(to_instant(time).alias("event_time"))
+        counts = lines_per_window(times.withWatermark("event_time", self.lateness))
+        return counts.unionByName(lines.select("raw_line", "reason").dropna(), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         bounds = {name: from_instant(F.col(name)) for name in ("window_start", "window_end")}
-        self.counts.append(batch_id, batch.withColumns(bounds))
+        with cached(batch):
+            self.set_aside.append(batch_id, batch.select("raw_line", "reason").dropna())
+            self.counts.append(batch_id, batch.drop("raw_line", "reason").dropna().withColumns(bounds))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -73,7 +83,7 @@ class TopSellersOnOffer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, offers: DataFrame, top_from: int = TOP_QUANTITY):
         super().__init__(spark, folder)
-        self.offers = offers
+        self._offered, self._offered_bytes = checkpoint_with_size(offers.select("product_id").distinct())
         self.top_from = top_from
         self.matches = self.append_only_table("matches", "product_id string, product_name string, quantity bigint")
 
@@ -82,7 +92,7 @@ class TopSellersOnOffer(StreamJob):
         return top_lines.select("product_id", "product_name", "quantity")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.append(batch_id, on_offer(batch, self.offers))
+        self.matches.append(batch_id, lookup(batch, self._offered, "product_id", "left_semi", self._offered_bytes))
 
     def result(self) -> DataFrame:
         return self.matches.read()

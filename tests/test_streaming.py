@@ -3,23 +3,25 @@
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.duckdb_sql import sql_for
-from tallyhouse.sources.lines import stream_lines, stream_shards
+from tallyhouse.sinks.catalog import new_namespace
+from tallyhouse.sources.bus import RECORD_SCHEMA, stream_records
+from tallyhouse.sources.lines import stream_arrivals, stream_lines, stream_shards
 from tallyhouse.sources.messages import DELIVERY_SCHEMA, stream_deliveries
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.alerts import TopSellerAlerts
 from tallyhouse.streaming.confirmations import UnconfirmedSales
-from tallyhouse.streaming.deliveries import OnTimeWindows, SalesToTable
+from tallyhouse.streaming.deliveries import BusLanding, OnTimeWindows, SalesToTable
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.messages import DailyLeaders, SalesBursts
+from tallyhouse.streaming.messages import DailyLeaders, ProductTotals, SalesBursts
 from tallyhouse.streaming.shards import IncrementalSalesLoad
 from tallyhouse.streaming.till import ClosedWindows, HourlyCounts
-from tests.awkward_tables import SALES_HEADER, awkward_tables, write_tables
+from tests.awkward_tables import SALES_HEADER, awkward_tables, line_table, write_tables
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 from tests.files import write_file
 
@@ -53,9 +55,9 @@ def deliver(spark, frame, tmp_path):
 def log(spark, tmp_path):
     """Put till lines into the inbox as one file, and return the stream of all."""
 
-    def add(*lines):
+    def add(*lines, read=stream_lines):
         write_file(tmp_path / f"till/{len(list(tmp_path.glob('till/*')))}.txt", *lines)
-        return stream_lines(spark, str(tmp_path / "till"))
+        return read(spark, str(tmp_path / "till"))
 
     return add
 
@@ -88,7 +90,6 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_pa
         queries.stream_drop_redeliveries,
         queries.stream_on_time_windows,
         queries.stream_hourly_sales,
-        queries.stream_sales_to_table,
         queries.sales_incremental_load,
     ]
     with ThreadPoolExecutor(max_workers=5) as threads:
@@ -98,19 +99,48 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_pa
 def test_an_alert_waits_for_the_rest_of_its_moment_and_is_then_final(spark, tmp_path, deliver):
     job = TopSellerAlerts(spark, str(tmp_path / "job"))
     job.catch_up(deliver(sale(1, 0, 5, 95), sale(2, 0, 5, 90, "Pen")))
-    assert job.result().count() == 2 and job.alerts.read().count() == 0
+    assert job.pending().count() == 2 and job.result().count() == 0
     job.catch_up(deliver(sale(3, 0, 5, -10), sale(4, 2000, 2000, 1, "Cap")))
     job.catch_up(deliver(sale(5, 0, 2001, 5), sale(6, 0, 2002, -50), sale(7, 0, 2003, 90, "Pen")))
     expected = [("Mug", MIDNIGHT.date(), at(2001), 90), ("Pen", MIDNIGHT.date(), at(5), 90)]
     assert rows_of(job.alerts.read()) == rows_of(job.result()) == expected
 
 
+def test_the_last_alerts_are_appended_once_when_the_input_has_ended(spark, tmp_path, deliver):
+    job = TopSellerAlerts(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(sale(1, 0, 5, 95)))
+    job.finish()
+    job.finish()
+    assert rows_of(job.alerts.read()) == [("Mug", MIDNIGHT.date(), at(5), 95)] and job.pending().isEmpty()
+    job.catch_up(deliver(sale(2, 0, 6, 1), sale(3, 0, 7, 1)))
+    job.finish()
+    assert job.alerts.read().count() == 1
+
+
 def test_a_late_sale_joins_two_bursts_across_midnight(spark, tmp_path, deliver):
     job = SalesBursts(spark, str(tmp_path / "job"))
     job.catch_up(deliver(sale(1, -3000, 0, 1), sale(2, -20, 0, 2), sale(3, 40, 40, 3)))
     job.catch_up(deliver(sale(4, 10, 900, 4), sale(2, -20, 901, 2)))
     assert rows_of(job.result()) == [("Mug", at(-3000), at(-3000), 1, 1), ("Mug", at(-20), at(40), 3, 9)]
-    assert job.bursts.latest().changed_partitions() == {"2024-03-10"}
+    assert rows_last_written(job.bursts) == 1
+
+
+def rows_last_written(summaries):
+    latest = summaries.parts.latest()
+    return latest.read(latest.changed_partitions()).count()
+
+
+def test_a_small_batch_writes_a_small_share_of_a_large_table(spark, tmp_path, deliver, log):
+    totals, bursts, unconfirmed = (
+        kind(spark, str(tmp_path / kind.__name__)) for kind in (ProductTotals, SalesBursts, UnconfirmedSales)
+    )
+    for numbers in (range(2000), range(2000, 2020)):
+        deliveries = deliver(*(sale(n, n % 100, 100, 1, f"product {n % 1000}") for n in numbers))
+        totals.catch_up(deliveries)
+        bursts.catch_up(deliveries)
+        unconfirmed.catch_up(log(*(till_line(n % 1000) for n in numbers)), deliveries)
+    assert [job.result().count() for job in (totals, bursts, unconfirmed)] == [1000, 1000, 2020]
+    assert list(map(rows_last_written, (totals.totals, bursts.bursts, unconfirmed.matches))) == [20, 20, 60]
 
 
 def test_a_return_lifts_another_product_onto_the_leaderboard(spark, tmp_path, deliver):
@@ -130,10 +160,23 @@ def test_a_sale_is_confirmed_whichever_side_comes_first(spark, tmp_path, deliver
 
 def test_a_closed_window_is_published_once_and_ignores_later_lines(spark, tmp_path, log):
     job = ClosedWindows(spark, str(tmp_path / "job"), lateness="1 hour")
-    job.catch_up(log(till_line(130), till_line(160), till_line(215), "no time", "2999-01-01 00:00:00.000000"))
+    strays = ["2999-01-01 00:00:00.000000", "no time"]
+    job.catch_up(log(till_line(130), till_line(160), till_line(215), *strays, read=stream_arrivals))
     assert rows_of(job.result()) == [(at(90), at(150), 1)]
-    job.catch_up(log(till_line(140), till_line(245)))
+    job.catch_up(log(till_line(140), till_line(245), read=stream_arrivals))
     assert rows_of(job.result()) == [(at(90), at(150), 1), (at(120), at(180), 3)]
+    assert rows_of(job.set_aside.read()) == list(zip(strays, ["ahead_of_arrival", "no_time"], strict=True))
+
+
+@pytest.mark.parametrize("query", [queries.stream_closed_windows, queries.stream_closed_feed_windows])
+def test_a_stamp_from_next_year_closes_no_window(spark, tmp_path, query):
+    minutes = {"first": [10, 40, 365 * 24 * 60, 100], "second": [20, 130, 140, 300]}
+    lines = line_table({name: list(map(till_line, times)) for name, times in minutes.items()})
+    fed = [(*line, at(minutes[line[0]][-1])) for line in lines]
+    published = query(spark, write_tables(tmp_path, {"sales_tsv": lines, "till_feed": fed}))
+    # The line of minute 20 comes too late for the window that ends at 30, but not for the next.
+    counts = {-30: 1, 0: 3, 30: 1, 60: 1, 90: 3, 120: 2}
+    assert rows_of(published) == [(at(start), at(start + 60), count) for start, count in counts.items()]
 
 
 def test_a_running_query_counts_late_lines_and_sets_untimed_ones_aside(spark, tmp_path, log):
@@ -157,11 +200,33 @@ def test_late_deliveries_are_kept_apart(spark, tmp_path, deliver):
     assert rows_of(job.late.read()) == [sale(2, 0, 61, 2)]
 
 
-def test_rejected_payloads_are_kept_beside_the_sales(spark, tmp_path, deliver):
-    job, mixed = SalesToTable(spark, str(tmp_path / "job")), '[7, {"product_name": "Mug", "units_sold": 1}]'
+def test_sales_and_rejects_land_once_in_named_tables_although_the_job_crashes(spark, tmp_path, deliver):
+    table, mixed = f"{new_namespace(spark)}.product_sales", '[7, {"product_name": "Mug", "units_sold": 1}]'
+    job = SalesToTable(spark, str(tmp_path / "job"), table)
     job.catch_up(deliver((1, at(0), at(0), mixed), (2, at(0), at(0), "{")))
-    assert rows_of(job.result()) == [("Mug", 1)]
-    assert rows_of(job.rejected.read().select("reason", "payload")) == [("bad_record", mixed), ("not_json", "{")]
+    # Without these files it is as if the job had died between writing the batch and acknowledging it.
+    acknowledgements = list(tmp_path.glob("job/_checkpoints/*/commits/*"))
+    for file in acknowledgements:
+        file.unlink()
+    job.catch_up(deliver(sale(3, 0, 0, 2)))
+    assert acknowledgements and rows_of(spark.table(table)) == [("Mug", 1), ("Mug", 2)]
+    rejected = spark.sql(f"SELECT reason, payload FROM {table}_rejected")
+    assert rows_of(rejected) == [("bad_record", mixed), ("not_json", "{")]
+
+
+def test_bus_records_land_as_deliveries_and_feed_the_sales_job(spark, frame, tmp_path):
+    payload, published = sale(1, 0, 0, 2, "Café")[3], at(130) + timedelta(microseconds=1)
+    headers = [("received_time", b"never"), ("other", None), ("received_time", b"2024-03-10T02:11:00")]
+    records = [(b"7", payload.encode(), published.replace(tzinfo=UTC), headers), (b"x", b"", None, []), (None,) * 4]
+    frame(RECORD_SCHEMA, records).write.parquet(str(tmp_path / "bus"))
+    namespace = new_namespace(spark)
+    landing = BusLanding(spark, str(tmp_path / "landing"), f"{namespace}.sales_deliveries")
+    landing.catch_up(stream_records(spark, str(tmp_path / "bus")))
+    landed = [(None,) * 5, (None, None, None, "", 0), (7, published, at(131), payload, len(payload))]
+    assert rows_of(landing.result()) == landed
+    sales = SalesToTable(spark, str(tmp_path / "sales"), f"{namespace}.product_sales")
+    sales.catch_up(spark.readStream.table(landing.table))
+    assert rows_of(sales.result()) == [("Café", 2)]
 
 
 def test_only_new_shards_are_loaded_after_a_restart_however_old_they_are(spark, tmp_path):
