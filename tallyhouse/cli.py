@@ -11,21 +11,23 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.code import help_wanted, popularity
-from tallyhouse.plans.loads import nightly
+from tallyhouse.plans.loads import export, nightly
 from tallyhouse.plans.retail import hourly, revenue, sellers
 from tallyhouse.plans.wines import search
 from tallyhouse.queries import all_queries
 from tallyhouse.session import build_session
 from tallyhouse.sinks.database import FolderDatabase
 from tallyhouse.sinks.jdbc import JdbcDatabase
-from tallyhouse.sources.corpus import JAVA_FILES, query_contents, read_source_folder
-from tallyhouse.sources.lines import read_lines, stream_lines, stream_shards
+from tallyhouse.sources.bus import stream_records
+from tallyhouse.sources.corpus import JAVA_FILES, first_files, query_corpus, read_source_folder
+from tallyhouse.sources.lines import read_lines, stream_arrivals, stream_lines, stream_shards
 from tallyhouse.sources.messages import stream_deliveries
 from tallyhouse.sources.sales_lines import parse_offers
 from tallyhouse.streaming import alerts, confirmations, deliveries, messages, shards, till
 
 # The stream jobs with a single input, and how each reads it.
 _STREAMS = {
+    "landing": (deliveries.BusLanding, stream_records),
     "sales": (deliveries.SalesToTable, stream_deliveries),
     "dead-letters": (deliveries.DeadLetters, stream_deliveries),
     "on-time-windows": (deliveries.OnTimeWindows, stream_deliveries),
@@ -35,7 +37,7 @@ _STREAMS = {
     "bursts": (messages.SalesBursts, stream_deliveries),
     "alerts": (alerts.TopSellerAlerts, stream_deliveries),
     "hourly-counts": (till.HourlyCounts, stream_lines),
-    "closed-windows": (till.ClosedWindows, stream_lines),
+    "closed-windows": (till.ClosedWindows, stream_arrivals),
     "shards": (shards.IncrementalSalesLoad, stream_shards),
 }
 
@@ -47,7 +49,9 @@ _ARGUMENTS = {
     "kind": {"choices": list(_STREAMS)},
     "output": {"help": "folder for the job's outputs"},
     "base": {"help": "folder that holds datasets/ and gets output/"},
-    "corpus": {"help": "catalog table with file_id and content"},
+    "corpus": {"help": "catalog table with content, and with file_id if it is to be capped"},
+    "jdbc": {"type": Path, "help": "JSON file with url, schema and properties"},
+    "query": {"help": "SQL query in the database's own dialect"},
     "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder of captured tables"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
@@ -57,6 +61,8 @@ _ARGUMENTS = {
     "--term": {"help": "literal text to look for"},
     "--count": {"type": int, "help": "length of the top list"},
     "--cap": {"type": int, "help": "read only this many documents, for a trial run"},
+    "--query": {"help": "SQL query that selects content from the corpus, which it calls source_files"},
+    "--split-by": {"help": "number or date column of the result by which to fetch it in parallel"},
     "--table": {"help": "catalog table to append to"},
     "--top-from": {"type": int, "help": "least quantity of a top seller"},
     "--poor-below": {"type": int, "help": "quantity that a poor seller stays below"},
@@ -79,6 +85,11 @@ def run_nightly(spark: SparkSession, base: str, jdbc: Path | None = None, **opti
         raise SystemExit(f"not loaded: {', '.join(failed)}")
 
 
+def run_export(spark: SparkSession, jdbc: Path, query: str, output: str, **options) -> None:
+    """Export the result of a query on the database as Parquet."""
+    export.run_export(spark, JdbcDatabase(**json.loads(jdbc.read_text())), query, output, **options)
+
+
 def run_grep(spark: SparkSession, source: str, output: str, pattern: str = JAVA_FILES, **options) -> None:
     """Write the lines of a folder's source files that start with a term."""
     popularity.run_grep(read_source_folder(spark, source, pattern), output, **options)
@@ -89,15 +100,16 @@ def run_popular_packages(spark: SparkSession, source: str, output: str, pattern:
     popularity.run_popular_packages(read_source_folder(spark, source, pattern), output, **options)
 
 
-def run_packages_needing_help(spark: SparkSession, corpus: str, output: str, cap: int | None = None) -> None:
+def run_packages_needing_help(spark: SparkSession, corpus: str, output: str, cap: int | None = None, **options) -> None:
     """Write the scores of the packages that are widely imported and full of open notes."""
-    help_wanted.run_packages_needing_help(query_contents(spark.table(corpus), cap), output)
+    files = spark.table(corpus) if cap is None else first_files(spark.table(corpus), cap)
+    help_wanted.run_packages_needing_help(query_corpus(files, **options), output)
 
 
 def run_stream(spark: SparkSession, kind: str, source: str, output: str, every: str | None = None, **options) -> None:
     """Keep tables up to date from a folder in which messages, till logs or shards arrive."""
     job, read = _STREAMS[kind]
-    job(spark, output).start(read(spark, source, **options), every=every).awaitTermination()
+    job(spark, output).catch_up(read(spark, source, **options), every=every)
 
 
 def run_offer_stream(
@@ -105,7 +117,7 @@ def run_offer_stream(
 ) -> None:
     """Report the top till lines of products on offer as they arrive."""
     job = till.TopSellersOnOffer(spark, output, parse_offers(read_lines(spark, offers)))
-    job.start(stream_lines(spark, source, **options), every=every).awaitTermination()
+    job.catch_up(stream_lines(spark, source, **options), every=every)
 
 
 def run_confirmation_stream(
@@ -113,7 +125,12 @@ def run_confirmation_stream(
 ) -> None:
     """Keep a table of the arriving till sales that no message confirms."""
     streams = stream_lines(spark, source, **options), stream_deliveries(spark, bus, **options)
-    confirmations.UnconfirmedSales(spark, output).start(*streams, every=every).awaitTermination()
+    confirmations.UnconfirmedSales(spark, output).catch_up(*streams, every=every)
+
+
+def finish_alerts(spark: SparkSession, output: str) -> None:
+    """Append the alerts of the last moment of an alert stream whose input has ended."""
+    alerts.TopSellerAlerts(spark, output).finish()
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -127,6 +144,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 _JOBS: dict[str, tuple[Callable, str]] = {
     "nightly": (run_nightly, "base --jdbc --run-time --pattern"),
+    "export": (run_export, "jdbc query output --split-by"),
     "search": (search.run_search, "source output --term"),
     "product-revenue": (revenue.run_product_revenue, "source output --strict"),
     "top-products": (revenue.run_top_products, "source output --count --strict"),
@@ -136,10 +154,11 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     "hourly-sales": (hourly.run_hourly_sales, "source output --run-time --length --slide"),
     "grep": (run_grep, "source output --pattern --term"),
     "popular-packages": (run_popular_packages, "source output --pattern --count"),
-    "packages-needing-help": (run_packages_needing_help, "corpus output --cap"),
+    "packages-needing-help": (run_packages_needing_help, "corpus output --cap --query"),
     "stream": (run_stream, "kind source output --file-format --batch-bytes --every"),
     "stream-on-offer": (run_offer_stream, "source offers output --batch-bytes --every"),
     "stream-unconfirmed": (run_confirmation_stream, "source bus output --batch-bytes --every"),
+    "finish-alerts": (finish_alerts, "output"),
     "query": (run_query, "name data_dir --output"),
 }
 

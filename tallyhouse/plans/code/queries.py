@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.code import co_imports, dependencies, help_wanted, popularity, repositories
 from tallyhouse.sinks.files import write_table
-from tallyhouse.sources.corpus import TRIAL_DOCUMENTS, files_matching, query_contents
+from tallyhouse.sources.corpus import TRIAL_DOCUMENTS, files_matching, first_files, query_corpus
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_folder
 
@@ -21,12 +21,12 @@ def popular_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packages_needing_help(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the packages that are both widely imported and full of open notes."""
-    return help_wanted.run_packages_needing_help(query_contents(_files(spark, data_dir)), _output(spark, "scores"))
+    return help_wanted.run_packages_needing_help(query_corpus(_files(spark, data_dir)), _output(spark, "scores"))
 
 
 def limit_rows(spark: SparkSession, data_dir: str, cap: int = TRIAL_DOCUMENTS) -> DataFrame:
     """The corpus capped for a repeatable trial run."""
-    return query_contents(_files(spark, data_dir), cap)
+    return first_files(_files(spark, data_dir), cap)
 
 
 def package_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,16 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.code import help_wanted, popularity
 from tallyhouse.plans.code.facts import import_names, with_facts, with_prefixes
 from tallyhouse.sinks.files import read_csv, write_top_list
-from tallyhouse.sources.corpus import query_contents
+from tallyhouse.sources.corpus import query_corpus
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_folder
 
+DOCUMENT_QUERY = "SELECT file_id, content FROM source_files"
 
-def scan_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of the corpus, read by a SQL query."""
-    return query_contents(read_table(spark, data_dir, "source_files"))
+
+def scan_table_query(spark: SparkSession, data_dir: str, query: str = DOCUMENT_QUERY) -> DataFrame:
+    """The result of the caller's SQL query on the corpus, by default its documents."""
+    return query_corpus(read_table(spark, data_dir, "source_files"), query)
 
 
 def explode_lines(spark: SparkSession, data_dir: str) -> DataFrame:

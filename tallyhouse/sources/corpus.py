@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import for_summaries
 from tallyhouse.functions.text import matches_pattern
 
 JAVA_FILES = "*.java"
 TRIAL_DOCUMENTS = 3000
+CONTENT_QUERY = "SELECT content FROM source_files"
 
 
 def read_source_folder(spark: SparkSession, folder: str, pattern: str = JAVA_FILES) -> DataFrame:
@@ -21,15 +21,17 @@ def files_matching(files: DataFrame, pattern: str = JAVA_FILES) -> DataFrame:
     return files.where(matches_pattern(F.col("file_path"), pattern))
 
 
-def query_contents(files: DataFrame, cap: int | None = None) -> DataFrame:
-    """``file_id`` and ``content`` of a corpus table, by SQL.
+def query_corpus(files: DataFrame, query: str = CONTENT_QUERY) -> DataFrame:
+    """The result of any SQL query, in which the corpus is called ``source_files``."""
+    literal = query.replace("{", "{{").replace("}", "}}")
+    return files.sparkSession.sql(f"WITH source_files AS (TABLE {{files}}) (\n{literal}\n)", files=files)
 
-    A cap keeps the files with the smallest ids, so that trial runs are repeatable. The last id
-    within the cap is found first, and the scan of the contents skips everything beyond it.
+
+def first_files(files: DataFrame, cap: int = TRIAL_DOCUMENTS) -> DataFrame:
+    """The ``file_id`` and ``content`` of the files with the smallest ids, for a repeatable trial run.
+
+    The last id within the cap is found first, and the scan of the contents skips everything beyond
+    it. The ids are shuffled on the way, so that the top lists to be merged do not grow with the scan.
     """
-    spark, query = files.sparkSession, "SELECT file_id, content FROM {files}"
-    if cap is None:
-        return spark.sql(query, files=files)
-    first_ids = for_summaries(files.select("file_id")).orderBy("file_id").limit(cap)
-    capped = query + " WHERE file_id <= (SELECT max(file_id) FROM {first_ids})"
-    return spark.sql(capped, files=files, first_ids=first_ids)
+    first_ids = files.select("file_id").distinct().orderBy("file_id").limit(cap)
+    return files.select("file_id", "content").where(F.col("file_id") <= first_ids.agg(F.max("file_id")).scalar())

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.sinks.bad_lines import UnusableLines
 from tallyhouse.sinks.catalog import new_namespace
-from tallyhouse.sinks.database import scratch_database
+from tallyhouse.sinks.database import embedded_database
 from tallyhouse.streaming.confirmations import UnconfirmedSales
 from tests.awkward_tables import SALES_HEADER, WINERY_HEADER
 from tests.comparison import rows_of
@@ -104,6 +104,14 @@ def test_help_scores_come_from_a_capped_table_as_one_file(frame, tmp_path):
     assert parts(tmp_path / "scores") == [[f"a,{math.log(2) * math.log(2)}"]]
 
 
+def test_help_scores_come_from_the_callers_query_on_a_table_of_contents_alone(frame, tmp_path):
+    documents = ["package a;\nTODO\nFIXME", "import a.B;\nimport a.C;", "import a.D; {x}"]
+    frame("content string", documents).createOrReplaceTempView("contents")
+    query = "WITH plain AS (SELECT * FROM source_files WHERE content NOT LIKE '%{x}') SELECT content FROM plain"
+    main(["packages-needing-help", "contents", str(tmp_path / "scores"), "--query", query])
+    assert parts(tmp_path / "scores") == [[f"a,{math.log(2) * math.log(2)}"]]
+
+
 def test_messages_are_streamed_from_json_files_in_batches(spark, tmp_path):
     times = {"publish_time": "2024-01-02T03:04:05", "received_time": "2024-01-02T03:04:06"}
     delivery = {"message_id": 1, **times, "payload": '[{"product_name": "Mug", "units_sold": 2}]'}
@@ -111,7 +119,8 @@ def test_messages_are_streamed_from_json_files_in_batches(spark, tmp_path):
         write_file(tmp_path / "inbox" / name, json.dumps(delivery))
     for _ in range(2):
         main(["stream", "sales", f"{tmp_path}/inbox", f"{tmp_path}/job", "--file-format", "json", "--batch-bytes", "1"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/job/product_sales")) == [("Mug", 2, 0), ("Mug", 2, 1)]
+    assert rows_of(spark.sql("SELECT * FROM product_sales")) == [("Mug", 2), ("Mug", 2)]
+    assert len(list(tmp_path.glob("job/_checkpoints/product_sales/commits/[0-9]"))) == 2
 
 
 def test_streams_with_two_inputs(spark, tmp_path):
@@ -125,7 +134,7 @@ def test_streams_with_two_inputs(spark, tmp_path):
 
 
 def test_the_nightly_run_reports_and_fails_if_a_load_did(spark, tmp_path, capsys):
-    database = scratch_database(spark, row_count=1)
+    database = embedded_database(spark)
     settings = write_file(tmp_path / "jdbc.json", json.dumps({"url": database.url, "schema": database.schema}))
     write_file(tmp_path / "datasets/winery_list/1.csv", WINERY_HEADER, "1,a,b,c,d,90,", "1,a,b,c,d,90,")
     write_file(tmp_path / "datasets/sales_weekly/1.csv", SALES_HEADER, "2024-1-2 3:4:5.0,Mug,2,4.5")
@@ -133,6 +142,9 @@ def test_the_nightly_run_reports_and_fails_if_a_load_did(spark, tmp_path, capsys
         main(["nightly", str(tmp_path), "--jdbc", settings])
     wines, sales = map(json.loads, capsys.readouterr().out.splitlines())
     assert (wines["table_rows"], sales["table_rows"], wines["run_stamp"]) == (0, 1, sales["run_stamp"])
+    query = f"SELECT * FROM {database.qualified('sales_weekly')}"
+    main(["export", settings, query, f"{tmp_path}/export", "--split-by", "units_sold"])
+    assert spark.read.parquet(f"{tmp_path}/export/export-1").first().product_name == "Mug"
 
 
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
