@@ -45,3 +45,8 @@ def ascii_fold(text: Column) -> Column:
 def plain_form(name: Column) -> Column:
     """A name reduced to lower-case ASCII letters and digits, for comparing spellings."""
     return F.lower(F.regexp_replace(ascii_fold(name), "[^A-Za-z0-9]+", ""))
+
+
+def bare_id(product_id: Column) -> Column:
+    """An id without the white space and the leading zeros that tills and offer lists sometimes add."""
+    return F.regexp_replace(trim(product_id), r"^0+(?=\d)", "")

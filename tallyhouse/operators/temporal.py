@@ -1,11 +1,13 @@
-"""Operators along time: the as-of join, and merging nearby intervals into sessions."""
+"""Operators along time: the as-of join, merging nearby intervals into sessions, and resolving overlaps."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint_and_measure
 from tallyhouse.functions.times import minutes, time_slot
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_max
 
 
@@ -50,3 +52,47 @@ def merge_sessions(
         .agg(*merged)
         .drop("_session")
     )
+
+
+def least_by_day(periods: DataFrame, keys: Sequence[str], start: str, end: str, value: str) -> DataFrame:
+    """The stretches from ``first_day`` to ``last_day`` over which the least ``value`` in force stays the same.
+
+    A period includes both its dates. It has no end if the second is null, and no day if that is the earlier.
+    Periods are cut into aligned blocks of 1, 2, 4 ... days, of which each keeps its least value. A day on which
+    something changes then looks up one block of each size. So no period is listed by day or paired with another.
+    """
+    first, after, level = F.col("_first"), F.col("_after"), F.col("_level")
+    spans = periods.select(*keys, value, F.unix_date(start).alias("_first"), (F.unix_date(end) + 1).alias("_after"))
+    spans, extent = checkpoint_and_measure(
+        spans.where(after.isNull() | (first < after)), first=F.min(first), last=F.max(F.coalesce(after, first))
+    )
+    never = (extent["last"] or 0) + 1
+    spans = spans.fillna({"_after": never})
+    levels = F.explode(F.sequence(F.lit(0), F.lit((never - (extent["first"] or 0)).bit_length() - 1)))
+
+    # A block is taken unless it is half of a larger one inside the period.
+    low, high = -F.call_function("shiftright", -first, level), F.call_function("shiftright", after, level)
+    outermost = F.array_compact(F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1)))
+    blocks = (
+        spans.withColumn("_level", levels)
+        .where(low < high)
+        .withColumn("_block", F.explode(outermost))
+        .groupBy(*keys, level, "_block")
+        .agg(F.min(value).alias(value))
+    )
+    turning_days = spans.select(*keys, F.explode(F.array(first, after)).alias("_day")).distinct()
+    probes = turning_days.withColumn("_level", levels)
+    probes = probes.withColumn("_block", F.call_function("shiftright", F.col("_day"), level))
+
+    in_order = Window.partitionBy(*keys).orderBy("_day")
+    next_change = F.nullif(F.lead("_day").over(in_order), F.lit(never))
+    return (
+        lookup(probes, blocks, [*keys, "_level", "_block"], "left")
+        .groupBy(*keys, "_day")
+        .agg(F.min(value).alias(value))
+        .withColumn("_continues", F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+        .where(~F.col("_continues"))
+        .withColumns({"first_day": F.date_from_unix_date("_day"), "last_day": F.date_from_unix_date(next_change - 1)})
+        .where(F.col(value).isNotNull())
+        .select(*keys, "first_day", "last_day", value)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import revenue_total
-from tallyhouse.functions.text import trim
+from tallyhouse.functions.text import bare_id
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import as_of_join
@@ -36,11 +36,11 @@ def missed_offers(sales: DataFrame, offers: DataFrame) -> DataFrame:
     The jobs compare ids as exact texts, so these products' sales are missing from their reports.
     ``offered_as`` is the least of the offered ids that look the same.
     """
-    bare_id = F.regexp_replace(trim(F.col("product_id")), r"^0+(?=\d)", "")
+    bare = bare_id(F.col("product_id"))
     offered = offers.select("product_id").distinct()
-    spellings = offered.groupBy(bare_id.alias("bare_id")).agg(F.min("product_id").alias("offered_as"))
+    spellings = offered.groupBy(bare.alias("bare_id")).agg(F.min("product_id").alias("offered_as"))
     unoffered = _till_counters(sales, "product_id").join(offered, "product_id", "left_anti")
-    missed = lookup(unoffered.withColumn("bare_id", bare_id), spellings, "bare_id")
+    missed = lookup(unoffered.withColumn("bare_id", bare), spellings, "bare_id")
     return missed.select("product_id", "offered_as", "line_count", "units", "top_lines")
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.retail import hourly, offers, revenue, sellers, uplift
+from tallyhouse.plans.retail import hourly, offers, revenue, sellers, shop, uplift
 from tallyhouse.sinks.catalog import new_namespace
 from tallyhouse.sources.csv_feeds import SALES
 from tallyhouse.sources.lines import data_lines
@@ -85,6 +85,17 @@ def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.estimate_uplift(_till_sales(spark, data_dir), _offers(spark, data_dir), archive)
 
 
+def offer_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the web shop's overlapping offers applies to each product from when to when."""
+    return shop.resolve_offers(read_table(spark, data_dir, "shop_offers"))
+
+
+def shop_offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra units of each of the web shop's dated offers, against its products' days without one."""
+    tables = (read_table(spark, data_dir, name) for name in ("shop_sales", "shop_offers", "shop_products"))
+    return shop.estimate_dated_uplift(*tables)
+
+
 def _new_revenue_table(spark: SparkSession, data_dir: str) -> str:
     table = f"{new_namespace(spark)}.{revenue.REVENUE_TABLE}"
     with as_log(read_table(spark, data_dir, "sales_plain")) as source:

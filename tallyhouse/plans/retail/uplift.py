@@ -1,81 +1,85 @@
-"""How many extra units an offer brings, measured against similar products without one."""
-
-from datetime import timedelta
+"""How many extra units an undated offer brings at the tills, measured against similar products without one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint
+from tallyhouse.functions.text import bare_id
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.archive import last_sale_date, named_sales
 
-BASELINE_DAYS = 28
+HALF_LIFE_DAYS = 14
 
 
 def estimate_uplift(
-    sales: DataFrame, offers: DataFrame, archive: DataFrame, baseline_days: int = BASELINE_DAYS
+    sales: DataFrame, offers: DataFrame, archive: DataFrame, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Per offer: the units its products sold at the tills, and those expected without it.
 
     Offers carry no dates, so they are taken to run throughout the till log and not before.
-    A product's baseline is its units in the archive's last days. Products whose baselines lie
-    within the same power of two are comparable, and an offered product is expected to move
-    from its baseline as the unoffered ones among them did (a matched difference in differences).
+    A product's baseline is its units in the whole archive, each weighted down by its age. Products
+    whose baselines lie within the same power of two are comparable, and an offered product is expected
+    to move from its baseline as the unoffered ones among them did (a matched difference in differences).
+
+    Offers name ids and the archive names products, and only the till log links the two. So a product is
+    admitted, with or without an offer, if it has a till line under a name that no other id uses. Any other
+    may or may not be on offer and is never a comparison. Every offer, the nameless one too, has a row that
+    divides its ``products`` into ``matched_products``, ``unlinked_products`` that were not admitted, and
+    ``incomparable_products`` that have fewer than two comparisons.
 
-    Only ``matched_products`` count: those with a baseline and two or more comparable products.
-    ``standard_error`` is how far ``extra_units`` would stray from 0 by chance alone. The
-    estimate is causal only as far as offers were not given to products about to rise or fall.
+    ``standard_error`` is how far ``extra_units`` would stray from 0 by chance alone. The estimate is causal
+    only as far as offers were not given to products about to rise or fall, and it says nothing about whether
+    an offer makes a product sell at all.
     """
-    by_id = checkpoint(
-        sales.groupBy("product_id", "product_name").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-    )
-    offered = checkpoint(_offered_names(by_id, offers))
-    products = checkpoint(_before_and_during(by_id, offered, archive, baseline_days))
-    matched = lookup(products.where("is_offered"), _comparisons(products.where(~F.col("is_offered"))), "size_class")
+    offers = checkpoint(offers.select(bare_id(F.col("product_id")).alias("product_id"), "offer_name").distinct())
+    products = _before_and_during(sales, archive, half_life_days)
+    offered_ids = offers.select("product_id").distinct()
+    comparisons = _comparisons(lookup(products, offered_ids, "product_id", "left_anti"))
+    is_matched = F.col("growth").isNotNull()
 
     # Each offered product scatters like its comparisons, whose growth is itself an estimate.
     variance = F.max("variance") * (F.count("units") + F.sum("baseline") ** 2 * F.max("growth_uncertainty"))
     classes = (
-        lookup(offered.dropna(subset="offer_name"), matched, "product_name", "left")
+        lookup(lookup(offers, products, "product_id", "left"), comparisons, "size_class", "left")
         .groupBy("offer_name", "size_class")
         .agg(
             F.count("*").alias("products"),
-            F.count("units").alias("matched_products"),
-            F.sum("units").alias("units"),
+            F.count_if(is_matched).alias("matched_products"),
+            F.count_if(F.col("units").isNull()).alias("unlinked_products"),
+            F.count_if(F.col("units").isNotNull() & ~is_matched).alias("incomparable_products"),
+            F.sum(F.when(is_matched, F.col("units"))).alias("units"),
             F.sum(F.col("baseline") * F.col("growth")).alias("expected_units"),
             variance.alias("variance"),
         )
     )
     extra_units = F.sum("units") - F.sum("expected_units")
     return classes.groupBy("offer_name").agg(
-        *(F.sum(name).alias(name) for name in ("products", "matched_products", "units", "expected_units")),
+        *(F.sum(name).alias(name) for name in classes.drop("offer_name", "size_class", "variance").columns),
         extra_units.alias("extra_units"),
         F.try_divide(extra_units, F.sum("expected_units")).alias("uplift"),
         F.sqrt(F.sum("variance")).alias("standard_error"),
     )
 
 
-def _offered_names(by_id: DataFrame, offers: DataFrame) -> DataFrame:
-    """Offers name ids and the archive names products; the till log links the two."""
-    usual_name = F.min_by("product_name", F.struct(-F.col("lines"), "product_name"))
-    names = by_id.groupBy("product_id").agg(usual_name.alias("product_name"))
-    return lookup(offers, names, "product_id").select("product_name", "offer_name").distinct()
-
-
-def _before_and_during(by_id: DataFrame, offered: DataFrame, archive: DataFrame, baseline_days: int) -> DataFrame:
-    recent = named_sales(archive).where(day_of("time_stamp") > last_sale_date(archive) - timedelta(baseline_days))
-    return (
-        recent.select("product_name", F.col("units_sold").alias("baseline"))
-        .unionByName(by_id.select("product_name", "units"), allowMissingColumns=True)
-        .unionByName(offered.select("product_name", F.lit(1).alias("offer")), allowMissingColumns=True)
+def _before_and_during(sales: DataFrame, archive: DataFrame, half_life_days: float) -> DataFrame:
+    """The ``baseline``, ``size_class`` and ``units`` of each admitted ``product_id``, over all its names."""
+    age = F.datediff(F.lit(last_sale_date(archive)), day_of("time_stamp"))
+    before = named_sales(archive).select("product_name", F.col("units_sold") * 0.5 ** (age / half_life_days))
+    during = sales.select("product_name", F.nullif(bare_id(F.col("product_id")), F.lit("")).alias("id"), "quantity")
+    return checkpoint(
+        before.toDF("product_name", "baseline")
+        .unionByName(during, allowMissingColumns=True)
         .groupBy("product_name")
         .agg(
-            F.sum("baseline").cast("double").alias("baseline"),
-            F.zeroifnull(F.sum("units")).alias("units"),
-            (F.count("offer") > 0).alias("is_offered"),
+            F.when(F.min("id") == F.max("id"), F.min("id")).alias("product_id"),
+            F.sum("baseline").alias("baseline"),
+            F.sum("quantity").alias("units"),
         )
-        .where(F.col("baseline") > 0)
+        .dropna(subset="product_id")
+        .groupBy("product_id")
+        # Products with next to no past are one class, in which all count as equally big.
+        .agg(F.greatest(F.sum("baseline"), F.lit(0.5)).alias("baseline"), F.sum("units").alias("units"))
         .withColumn("size_class", F.floor(F.log2("baseline")))
     )
 

@@ -139,9 +139,22 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "sales_messages": _deliveries(),
         "sales_archive": _archive(),
         "source_files": [(number, *file) for number, file in enumerate(SOURCE_FILES, -1)],
+        "shop_offers": _shop_offers(),
     }
 
 
+def _shop_offers() -> list[tuple]:
+    def offer(product_id: int, name: str, discount: int, start: int, end: int | None) -> tuple:
+        return product_id, name, discount, *(day and date(2024, 3, day) for day in (start, end))
+
+    return [
+        *[offer(1, "Spring", 10, 1, 20)] * 2,
+        *[offer(1, "spring", 10, 5, 22), offer(1, "Flash", 50, 10, 10), offer(1, "Backwards", 60, 9, 8)],
+        *[offer(2, "Zero", 0, 1, 2), offer(2, "Zero", 0, 3, 4), offer(2, "Zero", 0, 6, None), offer(2, "", 1, 9, None)],
+        (3, "Always", 5, date(1900, 1, 1), date(9999, 12, 30)),
+    ]
+
+
 def _stored_wines() -> list[tuple]:
     names = ["Château Un", "chateau un", "Chateau Uno", "Chateau Ono", "Chateau Duo", "茶", "酒", "", None, "a", "b"]
     return [
