@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import checkpoint_with_size, lookup
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.ranking import rank_all
 from tallyhouse.plans.code.facts import with_facts
 
 SUGGESTIONS = 10
 
-# The model's size: the circles that a file joins, and the favourite packages of each circle.
-_CIRCLES_PER_FILE = 4
-_FAVOURITES_PER_SUGGESTION = 2
+# The number of independent groupings of the files.
+_DRAWS = 16
 
 # A circle counts as having this many further members, so that a tiny one is trusted less.
 _CIRCLE_PRIOR = 2
@@ -45,35 +44,35 @@ def frequent_package_sets(
 def recommend(imports: DataFrame, is_wanted: Column | None = None, count: int = SUGGESTIONS) -> DataFrame:
     """Add ``recommended`` to the wanted files with their ``packages``: others to import, best first.
 
-    A file's rarest imports say most about it. For each of them it joins a circle, and the circles
-    suggest what their members import, by the share of members that do. Every import of every
-    file is counted, a fixed number of times, so the work is linear in the number of imports.
+    Files are grouped into circles by weighted MinHash of all their imports (Das, Datar, Garg and Rajaram,
+    2007). In each draw every import competes to name the file's circle, with better odds the rarer it is,
+    so that similar files often meet. A circle suggests what its members import, by the share that do.
+
+    Every circle ranks all its packages, and a file reads as far down as its own imports could crowd out
+    others. It therefore gets the best that it lacks, for work that is linear in its imports.
     """
     imports, measured = checkpoint_and_measure(imports.where(F.size("packages") > 0), files=F.count("*"))
     pairs = imports.select("file_id", F.explode("packages").alias("package"))
     popularity, size = checkpoint_with_size(pairs.groupBy("package").agg(F.count("*").alias("files")))
-    rarest_first = F.sort_array(F.collect_list(F.struct("files", "package")))["package"]
-    circles = (
-        lookup(pairs, popularity, "package", table_bytes=size)
-        .groupBy("file_id")
-        .agg(F.slice(rarest_first, 1, _CIRCLES_PER_FILE).alias("circles"))
-    )
+    winners = F.array_distinct(F.array(*(F.min_by("package", _waiting_time(draw)) for draw in range(_DRAWS))))
+    circles = lookup(pairs, popularity, "package", table_bytes=size).groupBy("file_id").agg(winners.alias("circles"))
     members = checkpoint(imports.join(circles, "file_id"))
 
     overall = F.col("files") * _POPULARITY_WEIGHT / max(measured["files"], 1)
     tastes = _circle_tastes(members).union(popularity.select(F.lit(_EVERYONE), "package", overall))
-    favourites = (
-        top_per_group(tastes, count * _FAVOURITES_PER_SUGGESTION, [F.desc("weight"), "package"], ["circle"])
-        .groupBy("circle")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("weight"), "package"))).alias("favourites"))
+    pages = (
+        rank_all(tastes, [F.desc("weight"), "package"], ["circle"])
+        .groupBy("circle", F.floor((F.col("place") - 1) / count).alias("page"))
+        .agg(F.collect_list(F.struct(-F.col("weight"), "package")).alias("favourites"))
     )
     wanted = members if is_wanted is None else members.where(is_wanted)
-    best_first = F.sort_array(F.flatten(F.collect_list("favourites")))["package"]
-    return (
-        lookup(wanted.withColumn("circle", F.explode(F.array_append("circles", _EVERYONE))), favourites, "circle")
-        .groupBy(*imports.columns)
-        .agg(F.slice(F.array_except(best_first, "packages"), 1, count).alias("recommended"))
+    readings = wanted.withColumn("circle", F.explode(F.array_append("circles", _EVERYONE))).select(
+        "file_id", "circle", F.explode(F.sequence(F.lit(0), F.ceil(F.size("packages") / count))).alias("page")
     )
+    best_first = F.sort_array(F.flatten(F.collect_list("favourites")))["package"].alias("suggested")
+    suggestions = lookup(readings, pages, ["circle", "page"]).groupBy("file_id").agg(best_first)
+    recommended = F.slice(F.array_except("suggested", "packages"), 1, count).alias("recommended")
+    return wanted.join(suggestions, "file_id").select(*imports.columns, recommended)
 
 
 def backtest_recommendations(files: DataFrame, min_packages: int = 5) -> DataFrame:
@@ -87,6 +86,12 @@ def backtest_recommendations(files: DataFrame, min_packages: int = 5) -> DataFra
     return recommend(hidden, F.col("hidden_package").isNotNull()).drop("packages")
 
 
+def _waiting_time(draw: int) -> Column:
+    """An exponential variate that is the same for a package in every file, and longer the commoner it is."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("package", F.lit(draw)), 11) + 1) / 2.0**53
+    return -F.log(uniform) * F.col("files")
+
+
 def _circle_tastes(members: DataFrame) -> DataFrame:
     """For each ``circle`` and ``package``, the smoothed share of members that import it."""
     counts = checkpoint(

@@ -14,6 +14,7 @@ from tallyhouse.plans.code import co_imports
 from tallyhouse.plans.code.queries import import_recommendations
 from tallyhouse.plans.demand import forecast, queries, segments, top_seller_model
 from tallyhouse.plans.retail.queries import offer_uplift
+from tallyhouse.plans.retail.shop import estimate_dated_uplift
 from tallyhouse.plans.retail.uplift import estimate_uplift
 from tallyhouse.plans.wines.price_model import predict_prices
 from tallyhouse.plans.wines.queries import wine_price_model
@@ -152,6 +153,48 @@ def test_a_package_that_is_only_ever_hidden_is_not_recommended(frame):
     assert rows_of(co_imports.backtest_recommendations(files)) == [(0, "e", ["f"]), (1, "e", ["f"])]
 
 
+def test_files_with_many_imports_get_every_package_that_they_lack(frame):
+    common = [f"common{n}" for n in range(30)]
+    imports = [(n, common + [f"rare{n}"] * (n < 3)) for n in range(40)]
+    found = co_imports.recommend(frame("file_id bigint, packages array<string>", imports)).collect()
+    assert {row.file_id: set(row.recommended) for row in found} == {
+        file: {"rare0", "rare1", "rare2"} - set(packages) for file, packages in imports
+    }
+
+
+def test_uplift_finds_nothing_in_a_placebo_although_many_products_do_not_sell(frame):
+    generator, archive, sales, offers = random.Random(6), [], [], [("never sold", "unseen"), ("0", None)]
+    for n in range(1000):
+        archive.append(archived(f"product {n}", generator.randrange(60), baseline := generator.randint(40, 250)))
+        offers += [(f" 0{n}", "placebo")] * (n % 2)
+        if generator.random() > 0.3:
+            sales.append((str(n), f"product {n}", round(baseline * generator.uniform(0.8, 1.2))))
+    nameless, placebo, unseen = estimate_uplift(
+        frame("product_id string, product_name string, quantity bigint", sales),
+        frame("product_id string, offer_name string", offers),
+        frame(SCHEMAS["sales_archive"], archive),
+    ).sort("offer_name").collect()
+    assert abs(placebo.extra_units) < 3 * placebo.standard_error < 0.1 * placebo.units
+    assert placebo.unlinked_products == 500 - sum(int(sale[0]) % 2 for sale in sales)
+    assert placebo.products == placebo.matched_products + placebo.unlinked_products + placebo.incomparable_products
+    assert (nameless.products, unseen.unlinked_products, unseen.extra_units) == (1, 1, None)
+
+
+def test_dated_uplift_is_not_misled_by_fast_sellers_or_the_season(frame):
+    generator, start, sales, offers = np.random.default_rng(7), date(2024, 1, 1), [], []
+    for product in range(150):
+        name = ["works", "useless", None][product % 3]
+        offers += [(product, name, 10, start + timedelta(20), None)] if name else []
+        for day in range(30):
+            rate = (6 if name else 2) * (3 if day >= 20 else 1) * (1.3 if name == "works" and day >= 20 else 1)
+            sales += [(product, start + timedelta(day), units)] if (units := int(generator.poisson(rate))) else []
+    catalogue = [(product, "toys") for product in range(90)]
+    tables = map(frame, map(SCHEMAS.get, ("shop_sales", "shop_offers", "shop_products")), (sales, offers, catalogue))
+    useless, works = estimate_dated_uplift(*tables).sort("offer_name").collect()
+    assert works.product_days == works.matched_days == 500
+    assert (useless.uplift, works.uplift) == pytest.approx((0, 0.3), abs=0.08)
+
+
 def test_uplift_finds_a_planted_effect_although_big_products_grow_anyway(frame):
     generator, archive, sales, offers, planted = random.Random(5), [], [], [], 0
     for n in range(600):
