@@ -5,14 +5,17 @@ one iteration at most. The joins are lookups, which spread the edges of a hub ov
 tasks. Searches run until nothing changes; there is no limit on the length of a path.
 """
 
+import functools
 import itertools
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
 from tallyhouse.operators.joins import RepeatedLookup, checkpoint_with_size, lookup, row_bytes
+from tallyhouse.session import shuffle_partitions
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -43,24 +46,60 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 
 def distances_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest edges (``distance``) from each other ``node`` that has a path to a ``goal``."""
-    reached, frontier_bytes = checkpoint_with_size(
+    """The fewest edges (``distance``) from each other ``node`` that has a path to a ``goal``.
+
+    A hop shuffles and checkpoints only what it newly reaches.
+    """
+    frontier, frontier_bytes = checkpoint_with_size(
         goals.select("goal", F.col("goal").alias("node"), F.lit(0).alias("distance"))
     )
-    distance = 0
-    with RepeatedLookup(checkpoint(edges), ["target"]) as incoming:
+    with RepeatedLookup(checkpoint(edges), ["target"]) as incoming, _Visited(frontier, ["goal", "node"]) as visited:
         while frontier_bytes:
-            frontier = reached.where(F.col("distance") == distance).select("goal", F.col("node").alias("target"))
-            distance += 1
-            nearest = (
-                reached.union(incoming.join(frontier, frontier_bytes).select("goal", "source", F.lit(distance)))
-                .groupBy("goal", "node")
-                .agg(F.min("distance").alias("distance"))
-            )
-            new_bytes = F.when(F.col("distance") == distance, row_bytes(nearest))
-            reached, measured = checkpoint_and_measure(nearest, frontier_bytes=F.sum(new_bytes))
-            frontier_bytes = measured["frontier_bytes"]
-    return reached.where(F.col("distance") > 0)
+            steps = incoming.join(frontier.withColumnRenamed("node", "target"), frontier_bytes)
+            reached = steps.select("goal", F.col("source").alias("node"), (F.col("distance") + 1).alias("distance"))
+            frontier, frontier_bytes = checkpoint_with_size(visited.without(reached.distinct()))
+            visited.add(frontier)
+        return visited.rows().where(F.col("distance") > 0)
+
+
+class _Visited(AbstractContextManager):
+    """A growing set of rows that stay partitioned and sorted by their keys, so that testing others moves only those.
+
+    It is kept in layers that merge like the digits of a binary counter: a row moves logarithmically often.
+    """
+
+    def __init__(self, first_rows: DataFrame, keys: list[str]):
+        self._keys = keys
+        self._layers: list[tuple[int, DataFrame, DataFrame]] = []
+        self.add(first_rows)
+
+    def __exit__(self, *error) -> None:
+        for _, _, placed in self._layers:
+            placed.unpersist()
+
+    def add(self, saved: DataFrame) -> None:
+        """Add checkpointed rows."""
+        additions = 1
+        while self._layers and self._layers[-1][0] == additions:
+            _, older, placed = self._layers.pop()
+            placed.unpersist()
+            saved, additions = older.union(saved), 2 * additions
+        tasks = shuffle_partitions(saved.sparkSession)
+        saved = checkpoint(saved.coalesce(tasks)) if additions > 1 else saved
+        placed = saved.select(*self._keys).repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+        # Spark only relies on the partitioning of a cache that has been filled.
+        placed.count()
+        self._layers.append((additions, saved, placed))
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose keys have not been added."""
+        for _, _, placed in self._layers:
+            rows = rows.join(placed.hint("merge"), self._keys, "left_anti")
+        return rows
+
+    def rows(self) -> DataFrame:
+        """All that has been added."""
+        return functools.reduce(DataFrame.union, (saved for _, saved, _ in self._layers))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

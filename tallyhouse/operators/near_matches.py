@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges that connect the texts of a block which differ by one inserted or changed character.
 
-    ``texts`` has one row per ``block`` and non-empty ``text``, named by a unique ``node``.
+    ``texts`` has one row per ``block`` and non-empty ``text``, named by a unique and short ``node``.
     Each text gets a hole at every position, over a character or between two. Two texts are one
     edit apart exactly when some hole has the same text to its left and right in both. Texts
     that share a hole, at most one more than the alphabet has letters, are linked to the least
@@ -15,13 +15,15 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     length = F.length("text")
     holes = (
-        texts.withColumn("position", F.explode(F.sequence(F.lit(0), length)))
+        texts.withColumn("block", F.sha2(F.to_json(F.struct("block")), 256))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.col("position") + F.col("width") <= length)
     )
     around = F.concat(F.left("text", "position"), F.substr("text", F.col("position") + F.col("width") + 1))
     # A digest keeps the shuffled bytes linear in the length of a text.
-    keyed = holes.select("node", "block", "position", F.unhex(F.sha2(around, 256)).alias("around"))
-    least = F.min("node").over(Window.partitionBy("block", "position", "around"))
+    hole = F.unhex(F.sha2(F.concat_ws(" ", "block", "position", around), 256))
+    keyed = holes.select("node", hole.alias("hole"))
+    least = F.min("node").over(Window.partitionBy("hole"))
     links = keyed.select(F.col("node").alias("source"), least.alias("target"))
     return links.where(F.col("source") != F.col("target"))

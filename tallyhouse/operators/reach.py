@@ -1,44 +1,60 @@
 """Counting the distinct users of each owner's items, without listing pairs of owner and user."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, with_computed
 from tallyhouse.functions.digests import digest, digest_sum
 from tallyhouse.operators.joins import checkpoint_with_size, lookup
 
-FEW_OWNERS = 16
+_TIER_RATIO = 4
 
 
-def distinct_users(owned: DataFrame, used: DataFrame, few_owners: int = FEW_OWNERS) -> DataFrame:
+def distinct_users(owned: DataFrame, used: DataFrame) -> DataFrame:
     """For each ``owner`` with a used item, the exact number of different ``users`` of its items.
 
     ``owned`` has each ``owner`` and ``item`` once; ``used`` has an integer ``user`` and ``item``.
 
-    A join on the item would explode where one has very many owners and very many users. So
-    owners of the same widespread items form a family, whose users are found once. An owner
-    then adds only those users of its other items that its family lacks. Users travel as bits,
-    64 neighbouring numbers to a row.
+    A join on the item would explode where one has very many owners and very many users. So items are
+    put in tiers by that cost, the dearest first, and owners whose items agree down to some tier form a
+    family. Each family finds once which users its last tier adds to those of the families above it,
+    and an owner's count is the sum over its families. Users travel as bits, 64 numbers to a row.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("user", F.lit(64)).cast("int"))
     users = checkpoint(used.groupBy("item", F.shiftright("user", 6).alias("block")).agg(F.bit_or(bit).alias("bits")))
-    owned, size = checkpoint_with_size(lookup(owned, owned.groupBy("item").agg(F.count("*").alias("owners")), "item"))
-    widespread, rare = owned.where(F.col("owners") > few_owners), owned.where(F.col("owners") <= few_owners)
+    memberships, family_items = families(owned, users)
 
-    families, families_size = checkpoint_with_size(
-        with_computed(widespread, digest=digest(F.col("item")))
-        .groupBy("owner")
-        .agg(digest_sum(F.col("digest")).alias("family"))
+    reached, size = checkpoint_with_size(
+        lookup(users, family_items, "item").groupBy("family", "block").agg(F.bit_or("bits").alias("bits"))
     )
-    family_items = lookup(widespread, families, "owner", table_bytes=families_size).select("family", "item").distinct()
-    family_users, family_users_size = checkpoint_with_size(
-        lookup(users, family_items, "item").groupBy("family", "block").agg(F.bit_or("bits").alias("family_bits"))
+    lineages = memberships.select("family", F.explode_outer("above").alias("ancestor")).distinct()
+    inherited = reached.toDF("ancestor", "block", "inherited")
+    new_users = F.bit_count(F.max("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("inherited")))))
+    added = (
+        lookup(lookup(reached, lineages, "family"), inherited, ["ancestor", "block"], "left", size)
+        .groupBy("family", "block")
+        .agg(new_users.alias("users"))
+        .groupBy("family")
+        .agg(F.sum("users").alias("users"))
     )
-    family_counts = family_users.groupBy("family").agg(F.sum(F.bit_count("family_bits")).alias("users"))
-    inherited = lookup(families, family_counts, "family", table_bytes=family_users_size).select("owner", "users")
-
-    own = lookup(users, rare, "item", table_bytes=size).groupBy("owner", "block").agg(F.bit_or("bits").alias("bits"))
-    own = lookup(own, families, "owner", "left", families_size)
-    own = lookup(own, family_users, ["family", "block"], "left", family_users_size)
-    further = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("family_bits"))))
-    return inherited.union(own.select("owner", further)).groupBy("owner").agg(F.sum("users").alias("users"))
+    return lookup(memberships, added, "family").groupBy("owner").agg(F.sum("users").alias("users"))
+
+
+def families(owned: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``owner`` with every ``family`` of its and those ``above`` that, and each family's own ``item`` rows."""
+    sides = owned.select("item", F.lit(True).alias("owns")).union(users.select("item", F.lit(False)))
+    cost = F.nullif(F.count_if("owns") * F.count_if(~F.col("owns")), F.lit(0))
+    tiers = sides.groupBy("item").agg(F.floor(F.log(float(_TIER_RATIO), cost)).alias("tier")).dropna()
+    tiered = checkpoint(lookup(owned, tiers, "item"))
+
+    downwards = Window.partitionBy("owner").orderBy(F.desc("tier"))
+    memberships, size = checkpoint_with_size(
+        with_computed(tiered, digest=digest(F.col("item")))
+        .groupBy("owner", "tier")
+        .agg(digest_sum(F.col("digest")).alias("items"))
+        .withColumn("family", F.unhex(digest(F.collect_list("items").over(downwards).cast("string"))))
+        .withColumn("above", F.collect_list("family").over(downwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .drop("items")
+    )
+    family_items = lookup(tiered, memberships, ["owner", "tier"], table_bytes=size).select("family", "item").distinct()
+    return memberships, family_items

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint, checkpoint_and_measure, with_computed
+from tallyhouse.frames import checkpoint, checkpoint_and_measure, merger, with_computed
 from tallyhouse.functions import java
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import Order
@@ -17,7 +17,6 @@ POPULAR_PACKAGES = 5
 
 # A frequent-items sketch of n counters is off by at most this many n-ths of all occurrences.
 _SKETCH_ERROR_FACTOR = 3.5
-_SKETCH_MERGERS = 256
 
 
 def most_used_first() -> Order:
@@ -49,17 +48,34 @@ def reach_by_repository(files: DataFrame) -> DataFrame:
 
 
 def unused_import_counts(files: DataFrame) -> DataFrame:
-    """Per package, its imports of a single name and how many of them the file never mentions."""
-    content = F.col("content")
+    """Per package, its imports of a single name and how many of them the file never mentions.
+
+    A file's imports are sorted by name, with a bracket before and after each unmentioned name. The unused
+    ones are then those between brackets, which takes no search per import and no shuffle of names.
+    """
+    content, entries, brackets = F.col("content"), F.col("entries"), F.col("brackets")
+
+    def entry(name: Column, side: int, package: Column) -> Column:
+        return F.struct(name.alias("name"), F.lit(side).alias("side"), package.alias("package"))
+
+    def beside(side: int) -> Column:
+        return F.transform("unmentioned", lambda name: entry(name, side, F.lit("")))
+
+    def enclosed(opening: Column, number: Column) -> Column:
+        return F.slice(entries, opening + 2, brackets[2 * number + 1] - opening - 1)["package"]
+
     imports = with_computed(files, imports=java.single_imports(content)).where(F.size("imports") > 0)
+    imports = with_computed(imports, unmentioned=F.array_except("imports.simple_name", java.body_words(content)))
+    named = F.transform("imports", lambda line: entry(line.simple_name, 0, line.package))
+    imports = with_computed(imports, entries=F.sort_array(F.concat(beside(-1), named, beside(1))))
+    places = F.transform(entries, lambda each, place: F.when(each.side != 0, place))
+    imports = with_computed(imports, brackets=F.array_compact(places))
+    unused = F.flatten(F.transform(F.filter(brackets, lambda _, number: number % 2 == 0), enclosed))
     return (
-        with_computed(imports, unmentioned=F.array_except("imports.simple_name", java.body_words(content)))
-        .select("unmentioned", F.inline("imports"))
+        imports.select(F.posexplode(F.array("imports.package", unused)).alias("is_unused", "packages"))
+        .select("is_unused", F.explode("packages").alias("package"))
         .groupBy("package")
-        .agg(
-            F.count("*").alias("import_lines"),
-            F.count_if(F.array_contains("unmentioned", F.col("simple_name"))).alias("unused_lines"),
-        )
+        .agg(F.count_if(F.col("is_unused") == 0).alias("import_lines"), F.sum("is_unused").alias("unused_lines"))
     )
 
 
@@ -73,7 +89,7 @@ def heavy_prefixes(files: DataFrame, min_share: float = 0.002, max_error: float
     counters = math.ceil(_SKETCH_ERROR_FACTOR / max_error)
     sketches, measured = checkpoint_and_measure(
         with_prefixes(import_names(files))
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .withColumn("merger", merger())
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(package, {counters})").alias("sketch"), F.count("*").alias("uses")),
         uses=F.sum("uses"),

@@ -23,12 +23,16 @@ def cluster_winery_names(wines: DataFrame) -> DataFrame:
         .groupBy("province", "winery")
         .agg(F.count("*").alias("wines"))
         .withColumn("text", plain_form(F.col("winery")))
-        .withColumn("node", F.to_json(F.struct("province", text, F.when(text == "", F.col("winery")))))
+        .withColumn("form", F.struct("province", text))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    forms = checkpoint(spellings.where(text != "").groupBy("form").agg(F.min("number").alias("node")))
+    links = one_edit_links(forms.select("node", F.col("form.province").alias("block"), "form.text"))
+    placed = lookup(spellings, forms, "form", "left").withColumn("node", F.coalesce("node", "number"))
+    cluster = F.struct("label", F.when(F.col("label").isNull(), F.col("node")).alias("alone")).alias("label")
+    labelled = checkpoint(
+        lookup(placed, connected_components(links), "node", "left").select("province", "winery", "wines", cluster)
     )
-    forms = spellings.where(text != "").select("node", F.col("province").alias("block"), text).distinct()
-    components = connected_components(one_edit_links(forms))
-    cluster = F.coalesce(F.col("label").cast("string"), F.col("node"))
-    labelled = checkpoint(lookup(spellings, components, "node", "left").withColumn("label", cluster))
     clusters = labelled.groupBy("label").agg(
         F.min_by("winery", F.struct(-F.col("wines"), "winery")).alias("canonical_winery"),
         F.count("*").alias("cluster_size"),
