@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the captured tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
