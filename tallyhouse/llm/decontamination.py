@@ -2,8 +2,9 @@
 
 Items are sorted into classes of about equal length. Windows of those lengths are embedded by
 random walks and hashed by sampling (see `cgk`), in items and documents alike, and a shared key makes
-a candidate. There are as many walks as trials with edited items need to reach the target recall.
-Each candidate is verified by the edit distance of the whole item.
+a candidate. A very long item takes part through all its sections, of which at least one has no more
+than its share of the edits. There are as many walks as trials with edited items need to reach the
+target recall. Each candidate is verified by the edit distance of the whole item.
 
 The corpus is read in place. To save walks, a window is skipped if it has too few of the benchmark's
 character q-grams to be near any item; by the q-gram lemma that loses no match.
@@ -12,21 +13,25 @@ character q-grams to be near any item; by the q-gram lemma that loses no match.
 import math
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint
 from tallyhouse.llm.arrays import bounds_of, merge_ranges, ranges, runs, window_hashes
 from tallyhouse.llm.batches import from_texts, valid_text, with_fields
 from tallyhouse.llm.cgk import Walks, to_symbols
 from tallyhouse.llm.characters import Characters
 from tallyhouse.llm.edit_distance import best_match_distance
+from tallyhouse.operators.joins import lookup
 
 # Documents have a window at every fourth character, items one at each of their first four.
 _STRIDE = 4
 _CLASS_RATIO = 1.25
+_LONGEST_SECTION = 640
 _LONGEST_GRAM = 12
 _SLOTS_PER_ENTRY = 32
 _EMBEDDING_BYTES = 2**24
@@ -62,18 +67,27 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``edits`` and ``item_id`` of each benchmark ``text`` in the document, closest first.
 
-    The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters. Every row is
-    judged by its text alone, and a null or empty one has no leaks. Null items match nothing; repeated
-    benchmark rows count once, and equal items under several ids are each reported. Other columns are
-    kept, but for one named ``leaks``.
+    The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters, each of which
+    takes one pass over the documents. Every row is judged by its text alone, and a null or empty one has
+    no leaks. Null items match nothing; repeated benchmark rows count once, and equal items under several
+    ids are each reported. Other columns are kept, but for one named ``leaks``.
     """
     if not 0 <= tolerance.edit_rate <= 0.25 or not 0 < tolerance.recall < 1 or tolerance.shortest_item < 2 * _STRIDE:
         raise ValueError(f"need an edit rate of 0 to 0.25, a recall below 1 and items of {2 * _STRIDE} characters")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text()).where(F.col("text").isNotNull()).distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_leaks_of(items.where(in_block == block), tolerance) for block in range(blocks)]
-    return with_fields(docs, F.struct(F.sort_array(F.concat(*found)).alias("leaks")))
+    if blocks == 1:
+        return with_fields(docs, F.struct(F.sort_array(_leaks_of(items, tolerance)).alias("leaks")))
+
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("digest")
+    passes = (
+        checkpoint(docs.select(digest, F.explode(_leaks_of(items.where(in_block == block), tolerance)).alias("leak")))
+        for block in range(blocks)
+    )
+    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    rows = lookup(docs.drop("leaks").select(digest, F.struct("*").alias("row")), found, "digest", "left")
+    return rows.select("row.*", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -104,7 +118,9 @@ class _Index(NamedTuple):
     coins: np.ndarray
     key_slots: np.ndarray
     keys: np.ndarray
-    key_items: np.ndarray
+    key_sections: np.ndarray
+    section_items: np.ndarray
+    section_offsets: np.ndarray
 
     @classmethod
     def build(cls, item_ids: Sequence[int | None], texts: Sequence[str], tolerance: Tolerance) -> "_Index | None":
@@ -113,8 +129,10 @@ class _Index(NamedTuple):
         usable = np.flatnonzero(np.diff(words.bounds) - 2 >= tolerance.shortest_item)
         if not len(usable):
             return None
-        starts, lengths = words.bounds[usable] + 1, np.diff(words.bounds)[usable] - 2
-        edits, gram, symbols = tolerance.edits(lengths), tolerance.gram, to_symbols(words.codes)
+        item_starts, item_lengths = words.bounds[usable] + 1, np.diff(words.bounds)[usable] - 2
+        items, offsets, lengths = _sections(item_lengths)
+        starts, edits = item_starts[items] + offsets, tolerance.edits(lengths)
+        gram, symbols = tolerance.gram, to_symbols(words.codes)
 
         class_of = (np.log(lengths) / math.log(_CLASS_RATIO)).astype(int)
         intact = lengths - gram + 1 - edits * gram
@@ -129,15 +147,17 @@ class _Index(NamedTuple):
         joined = words.joined()
         return cls(
             item_ids=[item_ids[item] for item in usable],
-            items=[joined[start : start + length] for start, length in zip(starts, lengths, strict=True)],
-            edits=edits,
+            items=[joined[start : start + length] for start, length in zip(item_starts, item_lengths, strict=True)],
+            edits=tolerance.edits(item_lengths),
             gram=gram,
             gram_slots=_slots(window_hashes(words.codes, gram, np.uint32)),
             classes=classes,
             coins=walks.coins,
             key_slots=_slots(keys.ravel()),
             keys=keys.ravel()[order],
-            key_items=(order // keys[0].size).astype(np.int32),
+            key_sections=(order // keys[0].size).astype(np.int32),
+            section_items=items,
+            section_offsets=offsets,
         )
 
     def leaks(self, texts: list[str]) -> list[list[tuple[int, int | None]]]:
@@ -150,14 +170,15 @@ class _Index(NamedTuple):
             for start, stop in zip(*merge_ranges(starts - slack, starts + len(pattern) + slack), strict=True):
                 for owner in range(max(words.owners(start), 0), min(words.owners(stop) + 1, len(texts))):
                     passage = joined[max(start, words.bounds[owner] + 1) : min(stop, words.bounds[owner + 1] - 1)]
-                    edits = best_match_distance(pattern, passage)
-                    if edits <= closest[owner].get(item, self.edits[item]):
+                    allowed = closest[owner].get(item, self.edits[item])
+                    is_long_enough = len(passage) >= len(pattern) - allowed
+                    if is_long_enough and (edits := best_match_distance(pattern, passage)) <= allowed:
                         closest[owner][item] = edits
         return [[(edits, self.item_ids[item]) for item, edits in found.items()] for found in closest]
 
     def _candidates(self, words: Characters) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item that shares a key with some windows, and where those start."""
-        walks, symbols, size = Walks(self.coins), to_symbols(words.codes), len(words.codes)
+        """Each item that shares a key with some windows, and where it would start by those."""
+        walks, symbols, size = Walks(self.coins), to_symbols(words.codes), len(words.codes) + 1
         starts, wanted = self._promising_windows(words.codes)
         found = [np.zeros(0, np.int64)]
         at_once = max(1, _EMBEDDING_BYTES // self.coins[:, :, 0].size)
@@ -169,8 +190,10 @@ class _Index(NamedTuple):
                 keys = walks.keys(embedded, self.classes[number][0], chosen).ravel()
                 likely = np.flatnonzero(_in_slots(self.key_slots, keys))
                 first, end = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
-                items = self.key_items[ranges(first, end - first)].astype(np.int64)
-                found.append(items * size + np.repeat(starts[block][chosen[likely % len(chosen)]], end - first))
+                sections = self.key_sections[ranges(first, end - first)]
+                places = np.repeat(starts[block][chosen[likely % len(chosen)]], end - first)
+                places = np.maximum(places - self.section_offsets[sections], 0)
+                found.append(np.unique(self.section_items[sections] * size + places))
         items, places = np.divmod(np.unique(np.concatenate(found)), size)
         for first, count in zip(*runs(items), strict=True):
             yield items[first], places[first : first + count]
@@ -188,6 +211,14 @@ class _Index(NamedTuple):
         return chosen * _STRIDE, wanted[:, chosen]
 
 
+def _sections(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, the offset and the length of each of the equal sections into which items are cut."""
+    counts = -(-lengths // _LONGEST_SECTION)
+    items, numbers = np.repeat(np.arange(len(lengths)), counts), ranges(np.zeros_like(counts), counts)
+    offsets, ends = (number * lengths[items] // counts[items] for number in (numbers, numbers + 1))
+    return items, offsets, ends - offsets
+
+
 def _enough_walks(
     symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, windows: np.ndarray, tolerance: Tolerance
 ) -> Walks:

@@ -72,6 +72,12 @@ def test_odd_rows_and_a_benchmark_of_several_blocks(frame):
     assert rows_of(drop_leaks(docs, items)) == rows_of(docs.limit(4))
 
 
+def test_a_very_long_item_counts_only_as_a_whole(frame):
+    item = prose(3000, 1)
+    texts = [item, f"{prose(50, 2, 'south')} {item[:9000]}{item[9300:]}", item[:15_000]]
+    assert leaks_in(frame("text string", texts), frame(ITEMS, [(1, item)])) == [[(0, 1)], [(300, 1)], []]
+
+
 def test_empty_tables(frame):
     assert leaks_in(frame(DOCS, []), frame(ITEMS, [(1, prose(20, 1))])) == []
     assert leaks_in(frame(DOCS, [(1, prose(20, 1))] * 2), frame(ITEMS, [])) == [[], []]
