@@ -6,14 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
 from tallyhouse.frames import cached, checkpoint, checkpoint_and_measure
 from tallyhouse.session import bytes_setting, shuffle_partitions
 
 _BYTES_PER_VALUE = 16
 _HOT_KEY_SAMPLE = 0.01
-_HOT_KEYS = 1000
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -88,8 +87,10 @@ def _fits_broadcast(table: DataFrame, table_bytes: int) -> bool:
 
 
 def _salted(facts: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # Unlike a random salt, the partition number is the same when a lost task runs again.
-    salt = F.pmod(F.spark_partition_id(), "_spread")
+    # Unlike a random salt, this one is the same when a lost task runs again. The values spread the
+    # rows of one partition, and the partition's number spreads equal rows.
+    values = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
+    salt = F.when(F.col("_spread") > 1, F.pmod(F.hash(F.spark_partition_id(), *values), "_spread")).otherwise(0)
     return _with_spread(facts, hot, keys).withColumn("_salt", salt).drop("_spread")
 
 
@@ -106,11 +107,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than half a task's fair share of rows, and the tasks each should get.
 
     The sample only decides how work is divided. Every row is joined, whether it was drawn or not.
-    The list is short enough to broadcast, as a key beyond its end has under a thousandth of the rows.
+    The list is short enough to broadcast, as it cannot have two keys per task.
     """
     tasks = shuffle_partitions(facts.sparkSession)
     drawn = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_drawn"))
     drawn, measured = checkpoint_and_measure(drawn, total=F.sum("_drawn"))
     spread = F.ceil(F.col("_drawn") * 2 * tasks / (measured["total"] or 1)).cast("int")
     hot = drawn.select(*keys, spread.alias("_spread")).where(F.col("_spread") > 1)
-    return checkpoint(hot.orderBy(F.desc("_spread")).limit(_HOT_KEYS))
+    return checkpoint(hot)

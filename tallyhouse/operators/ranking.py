@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import Order, running_sum
 
@@ -26,10 +27,23 @@ def top_per_group(rows: DataFrame, count: int, order: Order, keys: Sequence[str]
 
 
 def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
-    """Every row with its ``place`` in its group, from 1 and without gaps."""
+    """Every row with its ``place`` in its group, from 1 and without gaps.
+
+    The rows are sorted once, into slices of even size. Each task numbers its own, and the sizes of the
+    slices before turn those numbers into places.
+    """
     # Ordering ties by the task that read them lets a huge tie fall into several slices.
     read = rows.withColumn("_task", F.spark_partition_id())
-    return running_sum(read, {"place": F.lit(1)}, [*order, "_task"], keys).drop("_task")
+    in_order = read.repartitionByRange(*keys, *order, "_task").sortWithinPartitions(*keys, *order)
+    own_slice = F.struct(*keys, F.spark_partition_id().alias("_number"))
+    numbered = checkpoint(in_order.withColumns({"_slice": own_slice, "_row": F.monotonically_increasing_id()}))
+    so_far = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._number")
+    shifts = (
+        numbered.groupBy("_slice")
+        .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+        .select("_slice", (F.sum("size").over(so_far) - F.col("last_row")).alias("_shift"))
+    )
+    return lookup(numbered, shifts, "_slice").select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"))
 
 
 def exact_median(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:

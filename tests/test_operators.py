@@ -44,6 +44,12 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert max(rows_per_task) < 90_000 / 4
 
 
+def test_a_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, as_if_large):
+    facts = spark.range(90_000, numPartitions=3).selectExpr("if(id < 30000, 0, id) AS id", "id AS n")
+    rows_per_task = lookup(facts, spark.range(90_000), "id").groupBy(F.spark_partition_id()).count()
+    assert max(rows for _, rows in rows_per_task.collect()) < 90_000 / 4
+
+
 def test_a_repeated_lookup_moves_only_the_table(spark, as_if_large):
     facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS id")
     with RepeatedLookup(facts, ["id"]) as placed:
