@@ -30,6 +30,7 @@ from tallyhouse.llm.arrays import bounds_of, is_repeated, merge_ranges, runs, sc
 from tallyhouse.llm.batches import chunks, gathered, numbers, whole_groups, with_fields
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.llm.workspace import Store, filter_by_ids, workspace
+from tallyhouse.session import shuffle_partitions
 
 # Rows with the same id and digest have the same text, and therefore the same repeats.
 _TEXT_KEY = ["doc_id", "digest"]
@@ -41,7 +42,8 @@ _STRETCH = f"{_RANGE}, seed long, anchor long, content binary"
 _SCAN_BYTES = 2**16
 _SEEDS_PER_TALLY = 2**17
 _STRETCHES_PER_TALLY = 2**15
-_NARROWING = 4
+_NARROWING = 12
+_SMALLEST_CROWD = 256
 
 
 class _Shape(NamedTuple):
@@ -75,7 +77,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, sort_limit: int = 20_
     row gives one row, and a repeated row is a repeat like any other. ``doc_id`` may be null or
     shared. A null text has no spans and no bytes, and stays null. Other columns are kept, but for
     those with the names of the new ones. ``sort_limit`` is the most suffixes of one seed that a task
-    sorts together: larger groups are split by longer seeds, which does not change the result.
+    sorts together. Larger groups, and any beyond a task's fair share, are split by longer seeds, which
+    does not change the result.
     """
     if min_length < 1 or sort_limit < 2:
         raise ValueError("min_length must be at least 1, and sort_limit at least 2")
@@ -121,7 +124,9 @@ def _unpacked(ranges: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranges_with_shared_seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
-    seeds = texts.mapInArrow(partial(_list_seeds, shape), f"{_RANGE}, seed long, shared boolean")
+    # A task that runs again must form the same tallies, in whatever order its input comes.
+    in_order = texts.sortWithinPartitions(*_TEXT_KEY)
+    seeds = in_order.mapInArrow(partial(_list_seeds, shape), f"{_RANGE}, seed long, shared boolean")
     shared = F.col("shared") | (F.count("*").over(Window.partitionBy("seed")) > 1)
     return seeds.withColumn("shared", shared).where("shared")
 
@@ -227,7 +232,9 @@ def _repeated_ranges(stretches: DataFrame, shape: _Shape, sort_limit: int, store
     while True:
         stretches = store(stretches)
         unsettled = stretches.where(F.col("seed").isNotNull())
-        crowded = store(unsettled.groupBy("seed").count().where(F.col("count") > sort_limit).select("seed"))
+        fair_share = max(unsettled.count() // shuffle_partitions(stretches.sparkSession), _SMALLEST_CROWD)
+        is_crowded = F.col("count") > min(sort_limit, fair_share)
+        crowded = store(unsettled.groupBy("seed").count().where(is_crowded).select("seed"))
         by_seed = filter_by_ids(unsettled, crowded, "anti").repartition("seed").sortWithinPartitions("seed")
         found.append(stretches.where(F.col("seed").isNull()).select(*_RANGE_COLUMNS))
         found.append(store(by_seed.mapInArrow(partial(_compare_stretches, shape), _RANGE)))
