@@ -1,11 +1,11 @@
 """Connected components of links between integer ids, by union-find within partitions.
 
-Every id has a home partition. In each pass a link goes to the homes of both its ends, and each
-partition rewires what it holds: its own ids point to one leader per component, and leaders and
-guests point to the root. No id thus gathers more links than one partition has ids, plus one per
-partition (Kim, Han and Park, "UniCon: A unified star-operation to efficiently find connected
-components on a cluster of commodity hardware", 2022). Roots are chosen by a hash of the id, so
-that even a chain of consecutive ids folds up in logarithmically many passes.
+Every id has a home partition. In each pass a partition rewires the links that it holds: its own ids
+point to one leader per component, and leaders and guests point to the root (after Kim, Han and Park,
+"UniCon: A unified star-operation to efficiently find connected components on a cluster of commodity
+hardware", 2022). Every link then goes to the home of its id, and only a leader's to that of the root
+too, so that a root hears once from each partition however large its component is. Roots are chosen by
+a hash of the id, so that even a chain of consecutive ids folds up in logarithmically many passes.
 """
 
 from collections.abc import Iterator
@@ -22,8 +22,8 @@ from tallyhouse.llm.batches import gathered, numbers
 from tallyhouse.session import shuffle_partitions
 
 _LINKS_PER_TASK = 500_000
-# `least` is the smallest id known to be in the component.
-_WIRES = "node long, parent long, least long, homes array<int>, at_home boolean, changed boolean"
+# `least` is the smallest id known to be in the component, and `from_home` whether the node's home wrote the row.
+_WIRES = "node long, parent long, least long, home int, parent_home int, from_home boolean, changed boolean"
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
@@ -33,28 +33,31 @@ def least_reachable(links: DataFrame) -> DataFrame:
     """
     partitions = max(shuffle_partitions(links.sparkSession), -(-links.count() // _LINKS_PER_TASK))
     wires = links.toDF("node", "parent").mapInArrow(partial(_contract, partitions), _WIRES)
+    homes = F.when(F.col("from_home"), F.array_distinct(F.array("home", "parent_home"))).otherwise(F.array("home"))
     while True:
-        at_homes = wires.select("node", "parent", "least", F.explode(F.array_distinct("homes")).alias("home"))
-        rewired = at_homes.repartitionById(partitions, "home").mapInArrow(partial(_rewire, partitions), _WIRES)
+        sent = wires.select("node", "parent", "least", "from_home", F.explode(homes).alias("home"))
+        rewired = sent.repartitionById(partitions, "home").mapInArrow(partial(_rewire, partitions), _WIRES)
         wires, measured = checkpoint_and_measure(rewired, changes=F.count_if("changed"))
         if not measured["changes"]:
-            return wires.where("at_home").select("node", "least")
+            return wires.where("from_home").select("node", "least")
 
 
 def _contract(partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rewire the links where they lie, which takes hubs apart before the first shuffle."""
     for links in gathered(batches, _LINKS_PER_TASK):
         node, parent = numbers(links, "node", "parent")
-        yield _wires(node, parent, np.minimum(node, parent), partitions, here=-1)
+        yield _wires(node, parent, np.minimum(node, parent), np.zeros(len(node), bool), partitions, here=-1)
 
 
 def _rewire(partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
-        node, parent, least, home = numbers(pa.concat_batches(held), "node", "parent", "least", "home")
-        yield _wires(node, parent, least, partitions, here=home[0])
+        wires = pa.concat_batches(held)
+        yield _wires(*numbers(wires, "node", "parent", "least", "from_home"), partitions, here=wires["home"][0].as_py())
 
 
-def _wires(node: np.ndarray, parent: np.ndarray, least: np.ndarray, partitions: int, here: int) -> pa.RecordBatch:
+def _wires(
+    node: np.ndarray, parent: np.ndarray, least: np.ndarray, from_home: np.ndarray, partitions: int, here: int
+) -> pa.RecordBatch:
     ends = np.concatenate([node, parent])
     priorities, first, ranks = np.unique(scramble(ends), return_index=True, return_inverse=True)
     ids, homes = ends[first], (priorities % partitions).astype(np.int32)
@@ -67,12 +70,13 @@ def _wires(node: np.ndarray, parent: np.ndarray, least: np.ndarray, partitions:
     np.minimum.at(smallest, roots[old_node], least)
     smallest = smallest[roots]
 
-    changed = np.zeros(len(ids), bool)
+    # An own id is settled once this partition has sent out its link and has heard nothing different.
+    changed = homes == here
+    changed[old_node[from_home]] = False
     changed[old_node[(parents[old_node] != old_parent) | (smallest[old_node] != least)]] = True
-    both_homes = pa.ListArray.from_arrays(2 * np.arange(len(ids) + 1), np.column_stack([homes, homes[parents]]).ravel())
     return pa.record_batch(
-        [ids, ids[parents], smallest, both_homes, homes == here, changed],
-        ["node", "parent", "least", "homes", "at_home", "changed"],
+        [ids, ids[parents], smallest, homes, homes[parents], homes == here, changed],
+        ["node", "parent", "least", "home", "parent_home", "from_home", "changed"],
     )
 
 
