@@ -65,7 +65,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return with_fields(docs, from_texts("statistics array<double>", lambda texts: [list(text_statistics(texts))]))
 
 
-def fit_discriminant(examples: DataFrame, pooling: float = 0.1, sphering: float = 0.1) -> Discriminant:
+def fit_discriminant(examples: DataFrame, pooling: float = 0.5, sphering: float = 0.02) -> Discriminant:
     """Fit on the ``statistics`` of all rows whose ``quality`` is 0 or 1. Only their summed moments are collected.
 
     ``pooling`` and ``sphering`` are the two shrinkages; the second must be above 0. Repeated rows count
