@@ -2,11 +2,12 @@
 
 from abc import abstractmethod
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, to_instant
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.temporal import merge_sessions
 from tallyhouse.plans.retail.revenue import TOP_PRODUCTS
@@ -34,7 +35,8 @@ class FirstDeliveryJob(StreamJob):
     """A job that sees only the sales of each message's earliest delivery.
 
     Deliveries must arrive in the order of their ``received_time``. A redelivery may come at any
-    later time, so the state keeps every message id for good, in RocksDB and without its payload.
+    later time, so unless `forget_after` is called the state keeps every message id for good, in
+    RocksDB and without its payload.
 
     ``dropDuplicates`` would keep an arbitrary delivery of a batch, and send all copies of a
     message to one task. So the state counts the deliveries of each id instead: a message is
@@ -43,14 +45,27 @@ class FirstDeliveryJob(StreamJob):
 
     output_mode = "update"
     settings = StreamJob.settings | _STATE_ON_DISK
+    _horizon: str | None = None
+
+    def forget_after(self, horizon: str) -> Self:
+        """Bound the state, from the job's first start on, to the messages of a horizon such as ``7 days``.
+
+        It is measured back from the latest publish time. A delivery of an older message always counts as new.
+        """
+        self._horizon = horizon
+        return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counts = stream.groupBy("message_id").agg(F.count("*").alias("deliveries_ever"))
+        ids = stream.select("message_id")
+        if self._horizon:
+            ids = stream.select("message_id", to_instant(F.col("publish_time")).alias("published"))
+            ids = ids.withWatermark("published", self._horizon)
+        counts = ids.groupBy(*ids.columns).agg(F.count("*").alias("deliveries_ever")).drop("published")
         return stream.unionByName(counts, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         earliest = F.min_by(F.struct("publish_time", "received_time", "payload"), "received_time")
-        is_new = F.count("received_time") == F.max("deliveries_ever")
+        is_new = F.count("received_time") >= F.zeroifnull(F.sum("deliveries_ever"))
         messages = batch.groupBy("message_id").agg(earliest.alias("earliest"), is_new.alias("is_new"))
         first_deliveries = messages.where("is_new").select("message_id", "earliest.*")
         self.write_sales(sale_records(parse_payloads(first_deliveries)), batch_id)

@@ -143,6 +143,13 @@ def test_a_small_batch_writes_a_small_share_of_a_large_table(spark, tmp_path, de
     assert list(map(rows_last_written, (totals.totals, bursts.bursts, unconfirmed.matches))) == [20, 20, 60]
 
 
+def test_messages_beyond_a_horizon_are_forgotten(spark, tmp_path, deliver):
+    job = ProductTotals(spark, str(tmp_path / "job"), partitions=2).forget_after("1 day")
+    job.catch_up(deliver(sale(1, 0, 0, 1, "Old"), sale(2, 3000, 3000, 1, "Recent")))
+    job.catch_up(deliver(sale(1, 0, 3001, 1, "Old"), sale(2, 3000, 3001, 1, "Recent")))
+    assert rows_of(job.result().select("product_name", "records")) == [("Old", 2), ("Recent", 1)]
+
+
 def test_a_return_lifts_another_product_onto_the_leaderboard(spark, tmp_path, deliver):
     job = DailyLeaders(spark, str(tmp_path / "job"), places=1)
     job.catch_up(deliver(sale(1, 0, 0, 9), sale(2, 0, 0, 5, "Pen"), sale(3, -1, 0, 1)))
