@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import with_computed
+from tallyhouse.functions.digests import digest
+
+_STEP = 64
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges that connect the texts of a block which differ by one inserted or changed character.
@@ -13,16 +18,25 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     that share a hole, at most one more than the alphabet has letters, are linked to the least
     of them, which gives the same components as linking every pair.
     """
-    length = F.length("text")
+    text, length, position = F.col("text"), F.col("length"), F.col("position")
+    steps = F.sequence(F.lit(0), F.length(text), F.lit(_STEP))
+    # Digests of the beginnings and the ends, at every so many characters, keep a hole short in any text.
+    prepared = with_computed(
+        texts,
+        length=F.length(text),
+        heads=F.transform(steps, lambda size: digest(F.to_json(F.struct("block", F.left(text, size).alias("head"))))),
+        tails=F.transform(steps, lambda size: digest(F.right(text, size))),
+    )
+    rest = length - position - F.col("width")
     holes = (
-        texts.withColumn("block", F.sha2(F.to_json(F.struct("block")), 256))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
+        prepared.withColumn("position", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(F.col("position") + F.col("width") <= length)
+        .where(rest >= 0)
     )
-    around = F.concat(F.left("text", "position"), F.substr("text", F.col("position") + F.col("width") + 1))
-    # A digest keeps the shuffled bytes linear in the length of a text.
-    hole = F.unhex(F.sha2(F.concat_ws(" ", "block", "position", around), 256))
+    head, tail = F.get("heads", (position / _STEP).cast("int")), F.get("tails", (rest / _STEP).cast("int"))
+    left = F.substr(text, position - position % _STEP + 1, position % _STEP)
+    right = F.substr(text, length - rest + 1, rest % _STEP)
+    hole = F.unhex(digest(F.concat_ws(" ", position, head, left, right, tail)))
     keyed = holes.select("node", hole.alias("hole"))
     least = F.min("node").over(Window.partitionBy("hole"))
     links = keyed.select(F.col("node").alias("source"), least.alias("target"))
