@@ -8,6 +8,7 @@ too, so that a root hears once from each partition however large its component i
 a hash of the id, so that even a chain of consecutive ids folds up in logarithmically many passes.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,7 +32,9 @@ def least_reachable(links: DataFrame) -> DataFrame:
 
     The table is read twice, so it should be a stored one. Ids must not be null; loops and repeats do no harm.
     """
-    partitions = max(shuffle_partitions(links.sparkSession), -(-links.count() // _LINKS_PER_TASK))
+    count = links.count()
+    # With more partitions than the square root of the links, what one root hears would exceed a fair share.
+    partitions = max(min(shuffle_partitions(links.sparkSession), math.isqrt(count)), count // _LINKS_PER_TASK + 1)
     wires = links.toDF("node", "parent").mapInArrow(partial(_contract, partitions), _WIRES)
     homes = F.when(F.col("from_home"), F.array_distinct(F.array("home", "parent_home"))).otherwise(F.array("home"))
     while True:
