@@ -123,8 +123,10 @@ class VersionedTable:
 
     def expire(self) -> None:
         """Remove the unused versions that this object wrote. Those of earlier runs are left to a retention job."""
-        unused = self.unused_folders() if len(self._own_folders) > 2 else []
-        for version, folder in list(self._own_folders.items()):
+        # The last two stay even if they wrote no rows, as their listings are still needed.
+        older = list(self._own_folders.items())[:-2]
+        unused = self.unused_folders() if older else []
+        for version, folder in older:
             if f"{self.path}/{folder}" in unused:
                 storage.remove_own(self.spark, self._version_file(version))
                 storage.remove_own(self.spark, f"{self.path}/{self._own_folders.pop(version)}")

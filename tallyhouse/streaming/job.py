@@ -9,6 +9,7 @@ from tallyhouse.functions.json_values import JSON_SETTINGS
 from tallyhouse.session import temporary_settings
 from tallyhouse.sinks.batches import AppendOnlyTable
 from tallyhouse.sinks.versioned import VersionedTable
+from tallyhouse.storage import exists
 
 # Enough for state that is one row per window. Every partition costs each batch a few files.
 WINDOW_STATE_PARTITIONS = 2
@@ -76,7 +77,8 @@ class CatalogJob(ABC):
     """A stream job that only appends, to catalog tables that SQL reads by name.
 
     Each table has a streaming query of its own, and Spark's log of finished files makes every row
-    land once. A missing table is created with its files in the job's folder.
+    land once. A missing table is created with its files in the job's folder. One that another writer
+    has filled is refused, since that log would take this job's first batches for done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str):
@@ -99,15 +101,21 @@ class CatalogJob(ABC):
         try:
             with temporary_settings(stream.sparkSession, JSON_SETTINGS):
                 for table, rows in self.outputs(stream).items():
-                    name = table.rpartition(".")[2]
-                    writer = _writer(rows, f"{self.folder}/_checkpoints/{name}", every)
-                    running.append(writer.toTable(table, "parquet", path=f"{self.folder}/{name}"))
+                    running.append(self._start(table, rows, every))
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
 
+    def _start(self, table: str, rows: DataFrame, every: str | None) -> StreamingQuery:
+        name = table.rpartition(".")[2]
+        checkpoint = f"{self.folder}/_checkpoints/{name}"
+        is_foreign = not exists(self.spark, checkpoint) and self.spark.catalog.tableExists(table)
+        if is_foreign and not self.spark.table(table).isEmpty():
+            raise ValueError(f"{table} has rows that the job in {self.folder} did not write")
+        return _writer(rows, checkpoint, every).toTable(table, "parquet", path=f"{self.folder}/{name}")
+
 
 def _writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}

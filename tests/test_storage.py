@@ -158,6 +158,9 @@ def test_versions_expire_only_in_the_run_that_wrote_them(spark, table, frame):
     assert sorted(folder.name.split("-")[1] for folder in Path(table.path).glob("version-*")) == ["0", "3", "4"]
     assert table.unused_folders() == [f"{table.path}/{inherited.folders['1']}"]
     assert rows_of(table.before(4).read()) == [(1, "a", 3)]
+    table.commit(5, frame(TOTALS, []))
+    table.expire()
+    assert (table.latest().version, rows_of(table.read())) == (5, [])
 
 
 def test_summaries_are_combined_in_steps_and_their_old_parts_expire(spark, frame, tmp_path):

@@ -219,6 +219,8 @@ def test_sales_and_rejects_land_once_in_named_tables_although_the_job_crashes(sp
     assert acknowledgements and rows_of(spark.table(table)) == [("Mug", 1), ("Mug", 2)]
     rejected = spark.sql(f"SELECT reason, payload FROM {table}_rejected")
     assert rows_of(rejected) == [("bad_record", mixed), ("not_json", "{")]
+    with pytest.raises(ValueError, match="did not write"):
+        SalesToTable(spark, str(tmp_path / "other job"), table).catch_up(deliver(sale(4, 0, 0, 3)))
 
 
 def test_bus_records_land_as_deliveries_and_feed_the_sales_job(spark, frame, tmp_path):
