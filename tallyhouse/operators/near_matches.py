@@ -1,6 +1,6 @@
 """Linking texts that are one edit apart, without comparing them pair by pair."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_computed
@@ -24,6 +24,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     prepared = with_computed(
         texts,
         length=F.length(text),
+        wide=F.encode(text, "UTF-32"),
         heads=F.transform(steps, lambda size: digest(F.to_json(F.struct("block", F.left(text, size).alias("head"))))),
         tails=F.transform(steps, lambda size: digest(F.right(text, size))),
     )
@@ -34,10 +35,14 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .where(rest >= 0)
     )
     head, tail = F.get("heads", (position / _STEP).cast("int")), F.get("tails", (rest / _STEP).cast("int"))
-    left = F.substr(text, position - position % _STEP + 1, position % _STEP)
-    right = F.substr(text, length - rest + 1, rest % _STEP)
+    left, right = _excerpt(position - position % _STEP, position % _STEP), _excerpt(length - rest, rest % _STEP)
     hole = F.unhex(digest(F.concat_ws(" ", position, head, left, right, tail)))
     keyed = holes.select("node", hole.alias("hole"))
     least = F.min("node").over(Window.partitionBy("hole"))
     links = keyed.select(F.col("node").alias("source"), least.alias("target"))
     return links.where(F.col("source") != F.col("target"))
+
+
+def _excerpt(start: Column, length: Column) -> Column:
+    """Characters of the text. At four bytes each they are found without counting from its beginning."""
+    return F.hex(F.substring("wide", 4 * start + 1, 4 * length))

@@ -141,6 +141,16 @@ def test_one_edit_links_connect_what_comparing_all_pairs_would(frame, generator)
     assert groups_by_reach(links, directed=False) == groups_by_reach(near, directed=False)
 
 
+def test_an_edit_is_found_at_every_place_of_a_long_text(frame, generator):
+    word = "".join(generator.choices("aé😀", k=130))
+    rows = []
+    for place in range(len(word)):
+        others = [word[:place] + new + word[place + 1 :] for new in ("", "x", "yy")]
+        rows += [(4 * place + number, place, text) for number, text in enumerate([word, *others])]
+    links = rows_of(one_edit_links(frame("node int, block int, text string", rows)))
+    assert groups_by_reach(links, directed=False) == {frozenset(range(n, n + 3)) for n in range(0, len(rows), 4)}
+
+
 def test_frequent_sets_equal_counting_every_subset(frame, generator):
     baskets = [generator.sample("abcdefghij", generator.randint(1, 5)) for _ in range(80)] + [list("uvwxyz")] * 20
     subsets = (itertools.combinations(sorted(basket), size) for basket in baskets for size in (1, 2, 3))
