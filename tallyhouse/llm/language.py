@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import checkpoint_and_measure
 from tallyhouse.llm.arrays import runs, scramble
 from tallyhouse.llm.batches import CHUNK_ROWS, chunks, from_texts, gathered, numbers, valid_text, with_fields
 from tallyhouse.llm.characters import Characters
@@ -44,10 +45,11 @@ class LanguageProfiles(NamedTuple):
         return 3 / self.prototypes.shape[1] ** 0.5
 
 
-def learn_profiles(examples: DataFrame, dimensions: int = 1024) -> LanguageProfiles:
+def learn_profiles(examples: DataFrame, dimensions: int = 1024, max_languages: int = 2_000) -> LanguageProfiles:
     """Bundle a prototype for each ``lang`` from the ``text`` of all its rows.
 
-    Trigrams are counted in the tasks and summed in a shuffle; only the prototypes are collected.
+    Trigrams are counted in the tasks and summed in a shuffle. Only the prototypes are collected, and later
+    broadcast, so more than ``max_languages`` of them are an error.
     Rows without a language or without letters teach nothing, and repeated rows count each time.
     """
     if dimensions % 64 or dimensions < 64 * _GRAM_LETTERS:
@@ -62,9 +64,11 @@ def learn_profiles(examples: DataFrame, dimensions: int = 1024) -> LanguageProfi
         .select("lang", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
-        .toArrow()
     )
-    names, dimension, value = numbers(components, "lang", "dimension", "value")
+    components, found = checkpoint_and_measure(components, languages=F.count_if(F.col("dimension") == 0))
+    if found["languages"] > max_languages:
+        raise ValueError(f"lang has {found['languages']} values; more than {max_languages} are too many to broadcast")
+    names, dimension, value = numbers(components.toArrow(), "lang", "dimension", "value")
     languages, row = np.unique(names, return_inverse=True)
     prototypes = np.zeros((len(languages), dimensions))
     prototypes[row, dimension] = value

@@ -11,6 +11,7 @@ from tallyhouse.llm.toxicity import folded_words
 from tallyhouse.llm.workspace import workspace
 
 _SHORTEST_TERM = 3
+_LONGEST_TERM = 32
 _LONGEST_STEM = 16
 _FEWEST_ENDINGS = 3
 # A term weighs nothing if it is only so many times as common in toxic text, and 1 from the second figure on.
@@ -24,10 +25,10 @@ def learn_lexicon(
     """The words and stems that are far more common in documents whose label ``toxic`` is 1 than where it is 0.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of ``doc_id``, so that their
-    labels can be broadcast and no text is shuffled. Of the terms the ``max_terms`` best attested are
-    returned. In toxic text a word counts once per pair of neighbours, or else the copies of one toxic
-    document would make all its rare words look toxic. Null labels, ids and texts teach nothing, and
-    without both kinds of example the lexicon is empty.
+    labels can be broadcast and no text is shuffled. Terms have 3 to 32 letters, and the ``max_terms`` best
+    attested are returned. In toxic text a word counts once per pair of neighbours, or else the copies of
+    one toxic document would make all its rare words look toxic. Null labels, ids and texts teach nothing,
+    and without both kinds of example the lexicon is empty.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -38,7 +39,7 @@ def learn_lexicon(
         if not toxic_total or not clean_total:
             return {}
         imbalance = clean_total / toxic_total
-        words = words.where(F.length("term") >= _SHORTEST_TERM)
+        words = words.where(F.length("term").between(_SHORTEST_TERM, _LONGEST_TERM))
         terms = words.union(_stem_counts(words)).where(_lift(F.col("toxic"), F.col("clean"), imbalance) > _LEAST_LIFT)
         return _weights(terms.orderBy(F.desc("toxic"), "term").limit(max_terms).collect(), imbalance)
 

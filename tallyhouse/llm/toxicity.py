@@ -63,6 +63,7 @@ def score_toxicity(
     lexicon: Mapping[str, float] = BASIC_LEXICON,
     exceptions: Sequence[str] = BASIC_EXCEPTIONS,
     flagging_density: float = 0.006,
+    max_lexicon_chars: int = 4_000_000,
 ) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from `FLAGGING_SCORE` on) and ``n_matches`` for the whole ``text``.
 
@@ -71,11 +72,14 @@ def score_toxicity(
     heaviest counts, unless it starts inside an exception. The score grows with the weight per word and
     reaches `FLAGGING_SCORE` at ``flagging_density``.
 
+    The automaton is broadcast, so terms and exceptions of more than ``max_lexicon_chars`` in all are an error.
     Nothing is shuffled, and every row is judged by its text alone. A null or empty text scores 0. Other
     columns are kept, but for those with the names of the new ones.
     """
     if any(not weight >= 0 for weight in lexicon.values()):
         raise ValueError("weights must not be negative")
+    if sum(map(len, [*lexicon, *exceptions])) > max_lexicon_chars:
+        raise ValueError(f"terms of more than {max_lexicon_chars} characters in all are too many to broadcast")
     automaton = docs.sparkSession.sparkContext.broadcast(_automaton(lexicon, exceptions))
     score = partial(_score, automaton, flagging_density)
     return with_fields(docs, from_texts("score double, predicted int, n_matches long", score))

@@ -61,3 +61,10 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(frame, profiles):
     texts = [prose(20, 7), None, "1 2 3", "春眠不觉晓 处处闻啼鸟 夜来风雨声"]
     docs = with_clashes(frame(DOCS, list(enumerate(texts))), "score", "row")
     assert rows_of(keep_known_languages(docs, profiles)) == [(0, texts[0], "extra", "extra", "extra")]
+
+
+def test_too_many_languages_are_refused_before_they_are_collected(frame):
+    examples = frame(EXAMPLES, [(name, "some words") for name in "abc"])
+    assert learn_profiles(examples, max_languages=3).languages == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="lang has 3 values"):
+        learn_profiles(examples, max_languages=2)

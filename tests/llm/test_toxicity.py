@@ -53,6 +53,13 @@ def test_empty_tables_and_an_empty_lexicon(frame):
     assert score_toxicity(frame(DOCS, [(1, "fool")]), {}, []).first().score == 0
 
 
+def test_a_lexicon_too_large_to_broadcast_is_refused(frame):
+    docs, lexicon = frame(DOCS, [(1, "fool")]), {"fool": 1.0}
+    assert score_toxicity(docs, lexicon, ["fool proof"], max_lexicon_chars=14).first().n_matches == 1
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        score_toxicity(docs, lexicon, ["fool proof"], max_lexicon_chars=13)
+
+
 def test_words_and_stems_are_learned_but_not_from_copies_of_one_text(frame):
     def insulting(seed: int) -> str:
         text = words(200, seed)
