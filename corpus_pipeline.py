@@ -7,7 +7,7 @@ corpus. All but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.decontamination import drop_leaks
+from tallyhouse.llm.decontamination import drop_leaks, with_passages
 from tallyhouse.llm.language import keep_known_languages, learn_profiles
 from tallyhouse.llm.near_duplicates import find_near_duplicates, keep_one_per_group
 from tallyhouse.llm.packing import pack
@@ -44,8 +44,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or a passage of one that the cutting has left.
+
+    Null and empty texts hold none.
+    """
+    return drop_leaks(docs, with_passages(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpoint
+from tallyhouse.frames import checkpoint, with_computed
 from tallyhouse.llm.arrays import bounds_of, merge_ranges, ranges, runs, window_hashes
 from tallyhouse.llm.batches import from_texts, valid_text, with_fields
 from tallyhouse.llm.cgk import Walks, to_symbols
@@ -96,6 +96,23 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
+def with_passages(benchmark: DataFrame, length: int = 80) -> DataFrame:
+    """Each item, and under its ``item_id`` passages of ``length`` characters that cover it from end to end.
+
+    Searching for these also finds what is left of an item in a text that has been cut: a beginning or an
+    end of that length, about 13 words by default, and any other part that is twice as long. Punctuation
+    and white space count as single spaces. Null items and shorter ones have no passages.
+    """
+    if length < 1:
+        raise ValueError("length must be at least 1")
+    reduced = F.trim(F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}]+", " "))
+    items = with_computed(benchmark.select("item_id", valid_text()), words=reduced)
+    from_start = F.regexp_extract_all("words", F.lit(f".{{{length}}}"), 0)
+    passages = F.array_append(from_start, F.right("words", F.lit(length)))
+    texts = F.when(F.length("words") > length, F.array_union(F.array("text"), passages)).otherwise(F.array("text"))
+    return items.select("item_id", F.explode(texts).alias("text"))
+
+
 def _leaks_of(block: DataFrame, tolerance: Tolerance) -> Column:
     rows = sorted(block.collect(), key=lambda row: row.text)
     index = _Index.build([row.item_id for row in rows], [row.text for row in rows], tolerance)

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.decontamination import Tolerance, drop_leaks, find_leaks
+from tallyhouse.llm.decontamination import Tolerance, drop_leaks, find_leaks, with_passages
 from tallyhouse.llm.edit_distance import best_match_distance
 from tallyhouse.llm.queries import benchmark_leaks
 from tests.comparison import rows_of
@@ -78,6 +78,26 @@ def test_a_very_long_item_counts_only_as_a_whole(frame):
     assert leaks_in(frame("text string", texts), frame(ITEMS, [(1, item)])) == [[(0, 1)], [(300, 1)], []]
 
 
+def test_passages_cover_each_longer_item_from_end_to_end(frame):
+    items = [(1, "ab, cd ef!"), (2, "abcdef"), (3, "a-b"), (4, ""), (5, None), (None, "𠀀𠀁𠀂𠀃")]
+    assert rows_of(with_passages(with_clashes(frame(ITEMS, items), "words"), length=3)) == [
+        *[(None, text) for text in ("𠀀𠀁𠀂", "𠀀𠀁𠀂𠀃", "𠀁𠀂𠀃")],
+        *[(1, text) for text in (" ef", "ab ", "ab, cd ef!", "cd ")],
+        *[(2, text) for text in ("abc", "abcdef", "def")],
+        *items[2:5],
+    ]
+
+
+def test_with_passages_the_remains_of_an_item_are_found_too(frame):
+    item = prose(80, 1)
+    parts = {1: item, 2: item[:80], 3: item[-80:], 4: item[101:260], 5: item[:60], 6: item[200:260]}
+    texts = [(doc_id, f"{prose(9, 2, 'south')} {part} {prose(9, 3, 'south')}") for doc_id, part in parts.items()]
+    docs, benchmark = frame(DOCS, texts), frame(ITEMS, [(1, item)])
+    assert rows_of(drop_leaks(docs, benchmark)) == texts[1:]
+    assert rows_of(drop_leaks(docs, with_passages(benchmark))) == texts[4:]
+
+
 def test_empty_tables(frame):
+    assert rows_of(with_passages(frame(ITEMS, []))) == []
     assert leaks_in(frame(DOCS, []), frame(ITEMS, [(1, prose(20, 1))])) == []
     assert leaks_in(frame(DOCS, [(1, prose(20, 1))] * 2), frame(ITEMS, [])) == [[], []]

@@ -28,10 +28,10 @@ TEXTS = {
 
 @pytest.fixture
 def folder(frame, tmp_path):
-    def write(documents: list[tuple]) -> str:
+    def write(documents: list[tuple], item: str = ITEM) -> str:
         rows = with_clashes(frame(SCHEMAS["documents"], documents), "score", "kept", "kept_text", "leaks", "row")
         rows.write.parquet(f"{tmp_path}/documents.parquet")
-        frame(SCHEMAS["benchmark"], [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+        frame(SCHEMAS["benchmark"], [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write
@@ -58,5 +58,14 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder):
     assert rows_of(packed) == expected_pieces(cleaned, read_tokenizer(TOKENIZER_FILE), 4096)
 
 
+def test_a_leak_goes_although_its_beginning_was_cut_as_a_repeat(spark, folder):
+    item = prose(50, 10)
+    texts = {1: f"{prose(40, 11)}: {item}", 2: f"{prose(40, 12)}; {item[:220]}!"}
+    data_dir = folder([(doc_id, text, "north", None, None) for doc_id, text in texts.items()], item)
+    cut = corpus_pipeline.cut_repeated_passages(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert rows_of(cut.select("doc_id", "text")) == [(1, f"{prose(40, 11)}:{item[220:]}"), (2, f"{prose(40, 12)};!")]
+    assert rows_of(corpus_pipeline.decontaminate(spark, cut, data_dir).select("doc_id")) == [(2,)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder([]))) == []
