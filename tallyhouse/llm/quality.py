@@ -41,6 +41,7 @@ _SENTENCE_PUNCTUATION = ".,;:?'\"’“”。、，"
 _SHORT_WORD = 3
 # Added to every share and its complement, so that "none" is the same finite value in short and long texts.
 _SHARE_MARGIN = 0.01
+_LEAST_SPREAD = 1e-6
 
 
 class Discriminant(NamedTuple):
@@ -69,7 +70,8 @@ def fit_discriminant(examples: DataFrame, pooling: float = 0.5, sphering: float
     """Fit on the ``statistics`` of all rows whose ``quality`` is 0 or 1. Only their summed moments are collected.
 
     ``pooling`` and ``sphering`` are the two shrinkages; the second must be above 0. Repeated rows count
-    each time, and rows with a null in either column not at all.
+    each time, and rows with a null in either column not at all. A statistic that is the same in all
+    examples has no say in any score.
     """
     if not 0 <= pooling <= 1 or not 0 < sphering <= 1:
         raise ValueError("pooling and sphering must lie between 0 and 1, and sphering above 0")
@@ -94,9 +96,11 @@ def fit_discriminant(examples: DataFrame, pooling: float = 0.5, sphering: float
     pooled = np.tensordot(priors, covariances, 1)
     covariances = (1 - pooling) * covariances + pooling * pooled
     # The sphere is round in units of each statistic's spread over both classes.
-    spreads = np.diag(pooled) + priors @ (means - priors @ means) ** 2 + 1e-6
-    radii = np.maximum((covariances.diagonal(axis1=1, axis2=2) / spreads).mean(axis=1), 1e-3)
-    factors = np.linalg.cholesky((1 - sphering) * covariances + sphering * radii[:, None, None] * np.diag(spreads))
+    spreads = np.diag(pooled) + priors @ (means - priors @ means) ** 2
+    radii = np.maximum((covariances.diagonal(axis1=1, axis2=2) / (spreads + _LEAST_SPREAD)).mean(axis=1), 1e-3)
+    # Where there is no spread both classes get the same width, so that the statistic cancels out.
+    spheres = np.where(spreads > _LEAST_SPREAD, radii[:, None] * spreads, 1)[:, :, None] * np.eye(size)
+    factors = np.linalg.cholesky((1 - sphering) * covariances + sphering * spheres)
     log_volumes = np.log(factors.diagonal(axis1=1, axis2=2)).sum(axis=1)
     return Discriminant(labels, means, np.linalg.inv(factors), np.log(priors) - log_volumes)
 

@@ -47,6 +47,15 @@ def test_odd_rows(frame):
     assert good == again > 0.5 > bad and missing == empty and 0 <= empty <= 1 and 0 <= long <= 1
 
 
+def test_a_statistic_that_no_example_varies_does_not_decide(frame):
+    generator, size = np.random.default_rng(0), len(STATISTICS) - 1
+    classes = [generator.normal(0, 2, (50, size)), generator.normal(0.2, 1, (50, size))]
+    examples = frame(EXAMPLES, [(label, [-4.6, *row.tolist()]) for label, rows in enumerate(classes) for row in rows])
+    asked = frame(EXAMPLES, [(None, [first] + [0.5] * size) for first in (-4.6, 0.0)])
+    as_seen, unseen = (row.score for row in score_quality(asked, fit_discriminant(examples)).collect())
+    assert 0.5 < as_seen < 0.999 and unseen == pytest.approx(as_seen)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0], 0.0), ([1, 1], 1.0)])
 def test_a_model_without_both_classes_gives_a_constant(frame, labels, score):
     model = fit_discriminant(frame(EXAMPLES, [(label, [0.0] * len(STATISTICS)) for label in labels]))
