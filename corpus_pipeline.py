@@ -1,21 +1,25 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py <corpus> <output>``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_leaks, with_passages
 from tallyhouse.llm.language import keep_known_languages, learn_profiles
 from tallyhouse.llm.near_duplicates import find_near_duplicates, keep_one_per_group
-from tallyhouse.llm.packing import pack
+from tallyhouse.llm.packing import assemble_sequences, pack
 from tallyhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER_FILE
 from tallyhouse.llm.repeats import without_repeats
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.tokens import read_tokenizer, token_pieces
 from tallyhouse.llm.workspace import store_in
+from tallyhouse.session import build_session
 from tallyhouse.storage import new_folder
 
 
@@ -76,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_in(f"{folder}/{name}", stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages on a corpus and write its training sequences, one per row."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    given = parser.parse_args(arguments)
+    assemble_sequences(run(build_session("corpus-pipeline"), given.corpus)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

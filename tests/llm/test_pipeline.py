@@ -67,5 +67,12 @@ def test_a_leak_goes_although_its_beginning_was_cut_as_a_repeat(spark, folder):
     assert rows_of(corpus_pipeline.decontaminate(spark, cut, data_dir).select("doc_id")) == [(2,)]
 
 
+def test_the_command_writes_whole_sequences(spark, folder):
+    data_dir = folder([(doc_id, TEXTS[doc_id], "north", None, None) for doc_id in (1, 4)])
+    corpus_pipeline.main([data_dir, f"{data_dir}/sequences"])
+    [(*_, length, ids)] = expected_pieces([(1, TEXTS[1])], read_tokenizer(TOKENIZER_FILE), 4096)
+    assert rows_of(spark.read.parquet(f"{data_dir}/sequences").select("length", "ids")) == [(length, ids)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder([]))) == []
