@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint_and_measure
 from tallyhouse.functions.times import day_of, week_start
+from tallyhouse.sinks.editions import Editions
 from tallyhouse.sinks.versioned import VersionedTable
 from tallyhouse.sources.archive import sale_revenue
 
@@ -52,6 +53,7 @@ def run_compaction(archive: DataFrame, output: str) -> DataFrame:
     """Write the archive with each repeated sale once, in one folder per sale week, and read it back.
 
     Files are sorted by time, so that a reader of a few days skips most of a week's row groups.
+    Each run writes a new table ``<output>/compacted-<n>``, so one that stops harms no earlier table.
     """
     sale = ["time_stamp", "product_name", "units_sold", "retail_price"]
     compacted = (
@@ -59,10 +61,7 @@ def run_compaction(archive: DataFrame, output: str) -> DataFrame:
         .agg(F.min("run_date").alias("first_run_date"), F.count("*").alias("copies"))
         .select(*sale, week_start("time_stamp").alias("week_start"), "first_run_date", "copies")
     )
-    (
-        compacted.hint("rebalance", "week_start")
-        .sortWithinPartitions("week_start", "time_stamp")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(output, mode="overwrite", partitionBy="week_start")
-    )
-    return archive.sparkSession.read.schema(compacted.schema).parquet(output).select(*compacted.columns)
+    laid_out = compacted.hint("rebalance", "week_start").sortWithinPartitions("week_start", "time_stamp")
+    with Editions(archive.sparkSession, output, "compacted").new() as folder:
+        laid_out.write.parquet(folder, partitionBy="week_start")
+    return archive.sparkSession.read.schema(compacted.schema).parquet(folder).select(*compacted.columns)

@@ -12,6 +12,7 @@ from tallyhouse.plans.loads.nightly import LoadReport, run_nightly
 from tallyhouse.plans.wines.upsert import run_upsert
 from tallyhouse.schemas import SALES_WEEKLY, WINERY_LIST
 from tallyhouse.sinks.database import FolderDatabase
+from tallyhouse.sinks.editions import Editions
 from tallyhouse.sinks.files import write_runs
 from tallyhouse.sources.csv_feeds import WINERY
 from tallyhouse.sources.tables import SCHEMAS
@@ -145,7 +146,18 @@ def test_compaction_lays_out_weeks_and_can_be_repeated(frame, tmp_path):
     sales = frame(SCHEMAS["sales_archive"], [archived(7, 8), archived(7, 9), archived(8, 9)])
     for _ in range(2):
         assert rows_of(archive.run_compaction(sales, str(tmp_path)).select("copies")) == [(1,), (2,)]
-    assert sorted(week.name for week in tmp_path.glob("week*")) == ["week_start=2024-01-01", "week_start=2024-01-08"]
+    for table in ("compacted-1", "compacted-2"):
+        weeks = sorted(week.name for week in tmp_path.glob(f"{table}/week*"))
+        assert weeks == ["week_start=2024-01-01", "week_start=2024-01-08"]
+
+
+def test_a_compaction_that_stops_leaves_the_earlier_table_in_force(spark, frame, tmp_path):
+    sales = frame(SCHEMAS["sales_archive"], [archived(7, 8)])
+    archive.run_compaction(sales, str(tmp_path))
+    with pytest.raises(Exception, match="unreadable"):
+        archive.run_compaction(sales.withColumn("units_sold", F.raise_error("unreadable").cast("long")), str(tmp_path))
+    latest = Editions(spark, str(tmp_path), "compacted").latest()
+    assert latest == f"{tmp_path}/compacted-1" and spark.read.parquet(latest).count() == 1
 
 
 def test_rewriting_a_run_touches_no_other(frame, tmp_path):
