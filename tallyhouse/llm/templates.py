@@ -122,7 +122,10 @@ def compile_template(source: str, constants: Mapping[str, str | int | bool] | No
 
     For a part of a conversation it also takes the number of turns before the part, and of all turns.
     """
-    opening, turn, closing = map(_writer, parse(source, constants))
+    try:
+        opening, turn, closing = map(_writer, parse(source, constants))
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
 
     def render(turns: Sequence[tuple[str, str]], before: int = 0, total: int | None = None):
         total = len(turns) if total is None else total
@@ -229,14 +232,20 @@ def _expression(source: str, scope: Mapping[str, Any]):
         tree = convert(ast.parse(f"({source.strip()})", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"{source.strip()!r} is no expression") from error
-    if _size(tree) > _MOST_OPERATIONS:
+    if _is_too_large(tree):
         raise TemplateError(f"an expression has more than {_MOST_OPERATIONS} operations")
     return tree
 
 
-def _size(node) -> int:
-    children = node.arguments if isinstance(node, Operation) else node if isinstance(node, Choice) else ()
-    return 1 + sum(map(_size, children))
+def _is_too_large(tree) -> bool:
+    """Count only up to the limit, since shared branches can make a tree exponentially larger than its source."""
+    waiting = [tree]
+    for _ in range(_MOST_OPERATIONS):
+        node = waiting.pop()
+        waiting += node.arguments if isinstance(node, Operation) else node if isinstance(node, Choice) else ()
+        if not waiting:
+            return False
+    return True
 
 
 def _fold(node):

@@ -118,3 +118,11 @@ def test_a_long_conversation_is_rendered_in_parts_that_make_the_whole(frame):
 
 def test_an_empty_table(frame):
     assert rows_of(digest_conversations(format_conversations(frame(TURNS, [])))) == []
+
+
+@pytest.mark.parametrize(
+    "expression", ["(" * 60 + "loop.first" + " or 1)" * 60, "+".join(["loop.index"] * 3000)], ids=["doubling", "deep"]
+)
+def test_an_expression_that_would_exhaust_the_compiler_is_refused(expression):
+    with pytest.raises(TemplateError):
+        compile_template("{% for message in messages %}{{ " + expression + " }}{% endfor %}")
