@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import checkpoint, checkpoint_and_measure
-from tallyhouse.operators.joins import RepeatedLookup, checkpoint_with_size, lookup, row_bytes
+from tallyhouse.operators.joins import BroadcastBudget, RepeatedLookup, checkpoint_with_size, lookup, row_bytes
 from tallyhouse.session import shuffle_partitions
 
 
@@ -171,57 +171,73 @@ def _separate_cycles(edges: DataFrame, node_bytes: int) -> DataFrame:
     dropped. That cuts the graph into ever smaller pieces, which are all searched at once.
     """
     labels = edges.toDF("node", "label").limit(0)
-    edges, edge_bytes = checkpoint_with_size(_trimmed(edges, node_bytes))
+    budget = BroadcastBudget(edges.sparkSession)
+    edges, edge_bytes = _trimmed(edges, node_bytes, budget)
     while edge_bytes:
-        relatives, node_bytes = checkpoint_with_size(_least_relatives(edges))
+        relatives, node_bytes = checkpoint_with_size(_least_relatives(edges, budget))
         settled = relatives.where(F.col("label.ancestor") == F.col("label.descendant"))
         labels = labels.union(settled.select("node", "label.ancestor"))
-        undecided = _with_end_labels(edges, relatives, node_bytes).where(
+        undecided = _with_end_labels(edges, relatives, node_bytes, budget).where(
             (F.col("source_label") == F.col("target_label"))
             & (F.col("source_label.ancestor") != F.col("source_label.descendant"))
         )
-        edges, edge_bytes = checkpoint_with_size(_trimmed(undecided.select("source", "target"), node_bytes))
+        edges, edge_bytes = _trimmed(undecided.select("source", "target"), node_bytes, budget)
     return labels
 
 
-def _trimmed(edges: DataFrame, node_bytes: int) -> DataFrame:
-    """Drop the edges of nodes that have no way in or no way out, and so are on no cycle."""
+def _trimmed(edges: DataFrame, node_bytes: int, budget: BroadcastBudget) -> tuple[DataFrame, int]:
+    """The edges and their bytes, less those of nodes that have no way in or no way out, and so are on no cycle."""
+    edges, edge_bytes = checkpoint_with_size(edges)
+    if not edge_bytes:
+        return edges, 0
     passable = (
         edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
         .groupBy("node")
         .agg((F.min("end") < F.max("end")).alias("label"))
         .where("label")
     )
-    return _with_end_labels(edges, passable, node_bytes).select("source", "target")
+    # Each passable node is the source of an edge, so there are no more of them than edges.
+    return checkpoint_with_size(
+        _with_end_labels(edges, passable, min(node_bytes, edge_bytes), budget).select("source", "target")
+    )
 
 
-def _least_relatives(edges: DataFrame) -> DataFrame:
+def _least_relatives(edges: DataFrame, budget: BroadcastBudget) -> DataFrame:
     """Per node a ``label`` of its least ``ancestor`` and least ``descendant``, itself included.
 
     Both directions spread in the same iterations. A node also takes over what its present
-    relative has found, which crosses a long path in few steps.
+    relative has found, which crosses a long path in few steps. Only news is joined: a node tells
+    its neighbours when its relative has changed, and its followers when it has one less than itself.
     """
-    forward, relative = F.col("forward"), F.col("relative")
+    forward, node, relative = F.col("forward"), F.col("node"), F.col("relative")
     arcs = edges.withColumn("forward", F.lit(True)).union(_reversed(edges).withColumn("forward", F.lit(False)))
-    offers = arcs.withColumn("node", F.explode(F.array("source", "target"))).select(
-        "forward", "node", F.least("node", "source").alias("relative"), F.lit(None).cast("bigint").alias("known")
+    offers = arcs.withColumn("node", F.explode(F.array("source", "target"))).withColumns(
+        {"relative": F.least(node, "source"), "known": node, "followed": node < F.col("target")}
     )
-    least = F.min(relative).alias("relative"), F.min("known").alias("known")
-    with RepeatedLookup(arcs, ["forward", "source"]) as neighbours:
+    least = F.min(relative).alias("relative"), F.min("known").alias("known"), F.max("followed").alias("followed")
+    changed, outdone = relative < F.col("known"), F.col("followed") & (relative < node)
+    news = forward, node.alias("source"), relative
+    with RepeatedLookup(arcs, ["forward", "source"], budget) as neighbours:
         while True:
             best = offers.groupBy("forward", "node").agg(*least)
-            state, measured = checkpoint_and_measure(
-                best, changed=F.count_if(~relative.eqNullSafe(F.col("known"))), size=F.sum(row_bytes(best))
+            size = row_bytes(best.select(*news))
+            state, sizes = checkpoint_and_measure(
+                best, changed=F.sum(F.when(changed, size)), outdone=F.sum(F.when(outdone, size))
             )
-            if not measured["changed"]:
+            if not sizes["changed"]:
                 break
-            senders = state.select("forward", F.col("node").alias("source"), "relative")
-            shortcuts = state.select("forward", relative.alias("source"), F.col("node").alias("target"))
-            passed_on = neighbours.join(senders, measured["size"]).unionByName(
-                lookup(shortcuts, senders, ["forward", "source"], table_bytes=measured["size"])
-            )
-            offers = state.withColumn("known", relative).union(
-                passed_on.select("forward", "target", relative, F.lit(None))
+            passed_on = neighbours.join(state.where(changed).select(*news), sizes["changed"])
+            shortcuts = state.where(relative < node).select(forward, relative.alias("source"), node.alias("target"))
+            if sizes["outdone"]:
+                leaders = state.where(outdone).select(*news)
+                passed_on = passed_on.unionByName(
+                    lookup(shortcuts, leaders, ["forward", "source"], table_bytes=sizes["outdone"], budget=budget)
+                )
+            # A next relative is always some node's present one, so marking those misses none that is followed.
+            offers = (
+                state.withColumns({"known": relative, "followed": F.lit(False)})
+                .union(passed_on.select(forward, "target", relative, F.lit(None), F.lit(False)))
+                .union(shortcuts.select(forward, "source", F.lit(None), F.lit(None), F.lit(True)))
             )
     ancestor = F.max(F.when(forward, relative)).alias("ancestor")
     descendant = F.max(F.when(~forward, relative)).alias("descendant")
@@ -234,9 +250,11 @@ def _renamed(edges: DataFrame, labels: DataFrame, label_bytes: int) -> DataFrame
     return renamed.toDF("source", "target").where(F.col("source") != F.col("target"))
 
 
-def _with_end_labels(edges: DataFrame, labels: DataFrame, label_bytes: int) -> DataFrame:
+def _with_end_labels(
+    edges: DataFrame, labels: DataFrame, label_bytes: int, budget: BroadcastBudget | None = None
+) -> DataFrame:
     for end in ("source", "target"):
-        edges = lookup(edges, labels.toDF(end, f"{end}_label"), end, table_bytes=label_bytes)
+        edges = lookup(edges, labels.toDF(end, f"{end}_label"), end, table_bytes=label_bytes, budget=budget)
     return edges
 
 

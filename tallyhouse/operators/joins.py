@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
@@ -13,6 +13,7 @@ from tallyhouse.session import bytes_setting, shuffle_partitions
 
 _BYTES_PER_VALUE = 16
 _HOT_KEY_SAMPLE = 0.01
+_BUDGET_SHARE = 0.25
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -30,46 +31,71 @@ def checkpoint_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["size"] or 0
 
 
+class BroadcastBudget:
+    """The session's broadcast limit, applied to all the tables of a loop together.
+
+    A broadcast table is first collected in one process, so a limit on each table alone lets that traffic grow
+    with the number of iterations. A table gets only a share of what is left, which keeps room for small ones.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._left = _broadcast_limit(spark)
+
+    def take(self, table_bytes: int) -> bool:
+        """Whether a table of this size may be broadcast; if so, it is charged to the budget."""
+        if table_bytes > self._left * _BUDGET_SHARE:
+            return False
+        self._left -= table_bytes
+        return True
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
+    budget: BroadcastBudget | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, by an inner, left, semi or anti join.
 
     The table is measured first, unless ``table_bytes`` gives its size. Within the session's
     broadcast limit it is broadcast, and the facts do not move. Beyond the limit both sides are
-    shuffled, and the facts of each hot key are spread over many tasks.
+    shuffled, and the facts of each hot key are spread over many tasks. The lookups of a loop
+    share a ``budget``, which takes the place of the limit.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table_bytes is None:
         table, table_bytes = checkpoint_with_size(table)
-    if _fits_broadcast(table, table_bytes):
+    fits = budget.take(table_bytes) if budget else table_bytes <= _broadcast_limit(table.sparkSession)
+    if fits:
         return facts.join(F.broadcast(table), keys, how)
     hot = _hot_keys(facts, keys)
-    return _salted(facts, hot, keys).join(_copied(table, hot, keys), [*keys, "_salt"], how).drop("_salt")
+    copies = _copied(table, hot, keys)
+    if budget:
+        copies = _always_shuffled(copies)
+    return _salted(facts, hot, keys).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 class RepeatedLookup(ExitStack):
     """An inner `lookup` of the same facts in one table after another, for the length of a block.
 
-    The first table that is too big to broadcast has the facts salted, shuffled, sorted and
-    cached. From then on only the tables move.
+    The tables share one broadcast ``budget``, by default a new one. The first table that does not
+    fit has the facts salted, shuffled, sorted and cached. From then on only the tables move.
     """
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]):
+    def __init__(self, facts: DataFrame, on: Sequence[str], budget: BroadcastBudget | None = None):
         super().__init__()
         self._facts = facts
         self._keys = list(on)
+        self._budget = budget or BroadcastBudget(facts.sparkSession)
 
     def join(self, table: DataFrame, table_bytes: int) -> DataFrame:
         """Join the facts to a table of the given size."""
-        if _fits_broadcast(table, table_bytes):
+        if self._budget.take(table_bytes):
             return self._facts.join(F.broadcast(table), self._keys)
         hot, placed = self._placement
-        return placed.join(_copied(table, hot, self._keys), [*self._keys, "_salt"]).drop("_salt")
+        return placed.join(_always_shuffled(_copied(table, hot, self._keys)), [*self._keys, "_salt"]).drop("_salt")
 
     @cached_property
     def _placement(self) -> tuple[DataFrame, DataFrame]:
@@ -82,8 +108,13 @@ class RepeatedLookup(ExitStack):
         return hot, placed
 
 
-def _fits_broadcast(table: DataFrame, table_bytes: int) -> bool:
-    return table_bytes <= bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+def _broadcast_limit(spark: SparkSession) -> int:
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _always_shuffled(table: DataFrame) -> DataFrame:
+    # Without a hint, Spark still broadcasts whichever side of the join it finds to be under the limit.
+    return table.hint("merge")
 
 
 def _salted(facts: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,11 +5,15 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs
+from tallyhouse.operators.joins import row_bytes
+from tallyhouse.session import temporary_settings
 from tests.comparison import assert_same_rows, rows_of
 
 EDGES = "source int, target int"
+BROADCAST_LIMIT = 20_000
 
 
 def distances_from(start, edges):
@@ -44,6 +48,20 @@ def tangle():
     return sorted({(generator.randrange(60), generator.randrange(60)) for _ in range(80)})
 
 
+@pytest.fixture
+def broadcast_sizes(spark, monkeypatch):
+    """The bytes of each table that is broadcast, under a limit that any one table of a test's nodes fits."""
+    sizes, broadcast = [], F.broadcast
+
+    def measured(table):
+        sizes.append(sum(size for (size,) in table.select(row_bytes(table)).collect()))
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", measured)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_LIMIT)}):
+        yield sizes
+
+
 def test_components_follow_a_long_chain_and_a_hub(frame, tangle):
     edges = [*tangle, *itertools.pairwise(range(100, 600)), *((leaf, 1000) for leaf in range(1001, 1300)), (7000, 7000)]
     assert groups_by_label(graphs.connected_components(frame(EDGES, edges))) == groups_by_reach(edges, directed=False)
@@ -56,6 +74,19 @@ def test_cycles_are_found_in_a_long_ring_and_in_chained_rings(frame, tangle):
     assert groups_by_label(graphs.strong_components(frame(EDGES, edges))) == groups_by_reach(edges, directed=True)
 
 
+def test_the_search_for_cycles_does_not_broadcast_the_nodes_in_every_iteration(frame, broadcast_sizes):
+    edges = [*itertools.pairwise(range(60)), (59, 0), (30, 100), (100, 101), (101, 100), (101, 102)]
+    assert groups_by_label(graphs.strong_components(frame(EDGES, edges))) == groups_by_reach(edges, directed=True)
+    assert sum(broadcast_sizes) < 2 * BROADCAST_LIMIT
+
+
+def test_pagerank_does_not_broadcast_the_nodes_in_every_iteration(frame, broadcast_sizes):
+    ring = frame(EDGES, [(node, (node + 1) % 100) for node in range(100)])
+    ranked = graphs.pagerank(frame("node int", list(range(100))), ring, iterations=6)
+    assert_same_rows(ranked.collect(), [(node, 0.01) for node in range(100)])
+    assert sum(broadcast_sizes) < BROADCAST_LIMIT
+
+
 def test_components_need_no_broadcast_of_the_nodes(frame, as_if_large):
     edges = [*((leaf, 0) for leaf in range(1, 900)), (1000, 1001)]
     found = groups_by_label(graphs.connected_components(frame(EDGES, edges)))

@@ -60,6 +60,14 @@ def test_a_repeated_lookup_moves_only_the_table(spark, as_if_large):
             assert joined.count() == matches
 
 
+def test_a_repeated_lookup_that_shuffles_is_not_turned_back_into_a_broadcast(spark):
+    with RepeatedLookup(spark.range(1000), ["id"]) as placed:
+        joined = placed.join(spark.range(500), table_bytes=2**40)
+        assert rows_of(joined) == [(n,) for n in range(500)]
+        final_plan = joined._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert "SortMergeJoin" in final_plan
+
+
 def test_running_sums_cross_slices(frame, generator, as_if_large):
     rows = [(skewed_key(generator), n, generator.randint(-5, 9)) for n in range(800)]
     totals, expected = Counter(), []
