@@ -58,17 +58,22 @@ class Forest(NamedTuple):
         return regions, digits[:, :, self.depth :].astype(np.uint8).view(np.int64)[:, :, 0]
 
 
-def neighbours(labelled: DataFrame, forest: Forest, partners_in_crowds: int = 3) -> DataFrame:
+def neighbours(labelled: DataFrame, forest: Forest, partners_in_crowds: int = 3, content: str = "doc_id") -> DataFrame:
     """Candidates, as ``doc_id`` and a smaller ``partner``, among rows of ``doc_id``, ``regions`` and ``paths``.
 
     Pairs that share an uncrowded region are all listed. From its crowded regions a document gets only
     the partners with the longest common prefixes, and a row with a null partner, which tells the
     caller that its search has to be completed.
+
+    Rows with equal labels and an equal ``content`` column are copies, which the caller has to link. They
+    are sorted next to each other, and in each sweep the one with the least id stands for the others.
     """
+    order = ["region", "path", "content", "doc_id"]
     ordered = (
-        labelled.select("doc_id", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
-        .repartitionByRange("region", "path", "doc_id")
-        .sortWithinPartitions("region", "path", "doc_id")
+        labelled.withColumn("content", F.xxhash64(content))
+        .select("doc_id", "content", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     deepest_first = Window.partitionBy("doc_id").orderBy(F.desc("depth"), "partner")
     return (
@@ -85,7 +90,7 @@ def neighbours(labelled: DataFrame, forest: Forest, partners_in_crowds: int = 3)
 def _sweep(leaf_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "partner", "depth", "crowded"]
     for rows in gathered(batches, _ROWS_PER_SWEEP):
-        doc_id, region, path = numbers(rows, "doc_id", "region", "path")
+        doc_id, region, path = numbers(_without_copies(rows), "doc_id", "region", "path")
         steps = _common_steps(region, path)
         leaf_depth = _leaf_depths(steps, leaf_size)
         # The first and the last region may go on in another sweep.
@@ -101,6 +106,12 @@ def _sweep(leaf_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             common = np.minimum(common[:-1], steps[distance:])
 
 
+def _without_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The sorted rows that differ from the one before them in more than the id."""
+    differs = np.any([values[1:] != values[:-1] for values in numbers(rows, "region", "path", "content")], axis=0)
+    return rows.filter(np.concatenate([[True], differs]))
+
+
 def _common_steps(region: np.ndarray, path: np.ndarray) -> np.ndarray:
     """The common prefix of each row and the next: one step for the region, and one per byte of the path."""
     difference = (path[:-1] ^ path[1:]).view(np.uint64)

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by MinHash in an LSH forest.
 
-One pass sketches every text. Equal shingle sets are linked at once and enter the forest only once.
+One pass sketches every text. Equal shingle sets are linked at once and count as one in the forest.
 The forest proposes pairs, and only their texts are shuffled, to be compared as full sets. What the
 forest leaves open in crowded regions is then searched exactly.
 """
@@ -47,8 +47,9 @@ def find_near_duplicates(
     docs = docs.select(F.col("doc_id").cast("long"), valid_text()).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "near-duplicates") as store:
         sketches = store(with_fields(docs, from_texts(_SKETCH, partial(_sketch, similarity, forest))).drop("text"))
-        originals, copy_links = _split_off_copies(sketches.where(F.col("n_shingles") > 0), store)
-        candidates = store(neighbours(originals, forest))
+        with_words = sketches.where(F.col("n_shingles") > 0)
+        copy_links = _link_copies(with_words, store)
+        candidates = store(neighbours(with_words, forest, content="fingerprint"))
         components = _components(docs, candidates, copy_links, similarity, store)
         component_id = F.coalesce("least", "doc_id")
         return checkpoint(
@@ -82,8 +83,8 @@ def _sketch(similarity: Similarity, forest: Forest, texts: list[str]) -> list:
     return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *labels]
 
 
-def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The first document with each set, and links to it from the others."""
+def _link_copies(sketches: DataFrame, store: Store) -> DataFrame:
+    """Links to the first document with each set from the others."""
     firsts = store(
         sketches.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("partner"), F.max("doc_id").alias("last"))
@@ -92,8 +93,7 @@ def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, Dat
     )
     size = firsts.count() * _BYTES_PER_ORIGINAL
     copies = lookup(sketches.select("doc_id", "fingerprint"), firsts, "fingerprint", table_bytes=size)
-    copies = store(copies.where(F.col("doc_id") != F.col("partner")))
-    return sketches.join(copies, ["doc_id", "fingerprint"], "anti"), copies.select("doc_id", "partner")
+    return store(copies.where(F.col("doc_id") != F.col("partner")).select("doc_id", "partner"))
 
 
 def _components(

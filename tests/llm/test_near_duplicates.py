@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.duckdb_sql import sql_for
+from tallyhouse.llm import workspace
 from tallyhouse.llm.components import least_reachable
 from tallyhouse.llm.lsh_forest import Forest, neighbours
 from tallyhouse.llm.near_duplicates import find_near_duplicates, keep_one_per_group
@@ -14,6 +15,20 @@ from tallyhouse.llm.queries import near_duplicate_groups
 from tallyhouse.llm.shingles import Similarity
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.made_up import DOCS, prose, with_clashes, words
+from tests.shuffles import shuffled_columns
+
+
+@pytest.fixture
+def shuffles(monkeypatch, as_if_large) -> list[set[str]]:
+    """Gathers the columns of each shuffle that leads to an intermediate table."""
+    found, store_in = [], workspace.store_in
+
+    def record_and_store(folder, rows):
+        found.extend(shuffled_columns(rows))
+        return store_in(folder, rows)
+
+    monkeypatch.setattr(workspace, "store_in", record_and_store)
+    return found
 
 
 def least_by_relaxation(nodes, links) -> dict[int, int]:
@@ -75,6 +90,16 @@ def test_odd_rows(frame):
     assert [row[0] for row in rows_of(staying)] == [None, -9, 1, 2, 3, 4, 6, 7, 8, 10, 12]
 
 
+def test_copies_and_repeated_ids_are_grouped_without_shuffling_whole_sketches(frame, shuffles):
+    first, second = prose(100, 1), prose(100, 2)
+    docs = [(n, first) for n in range(10, 200)] + [(5, f"{first} more"), (300, first), (300, second)]
+    docs += [(301, f"{second} more"), (301, None), (400, prose(100, 3)), (400, prose(100, 3)), (None, first)]
+    groups = find_near_duplicates(frame(DOCS, docs), min_percent=85)
+    expected = [(n, 5) for n in (5, *range(10, 200), 300, 301)] + [(400, 400)]
+    assert rows_of(groups.select("doc_id", "component_id")) == expected
+    assert [columns for columns in shuffles if columns & {"path", "paths"}] == [{"region", "path", "content", "doc_id"}]
+
+
 def test_an_empty_table(frame):
     assert rows_of(find_near_duplicates(frame(DOCS, []))) == []
 
@@ -93,6 +118,14 @@ def test_a_huge_region_gives_few_candidates_per_document(frame):
     assert sum(row.partner is None for row in candidates) == 2000 < len(candidates) <= 4 * 2000
 
 
+def test_copies_are_not_paired_and_do_not_crowd_their_region(frame):
+    rows = [(n, "copy", [7], [7]) for n in range(10, 60, 2)] + [(21, "near", [7], [7])]
+    rows += [(1, "before", [6], [7]), (2, "after", [8], [7])]
+    labelled = frame("doc_id long, digest string, regions array<long>, paths array<long>", rows)
+    candidates = neighbours(labelled, Forest(trees=1, depth=5), content="digest")
+    assert rows_of(candidates.where("doc_id >= 10")) == [(21, 10)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(frame):
     generator = random.Random(4)
     links = [(n, n + 1) for n in range(-300, 300)] + [(5000, n) for n in range(4000, 4900)] + [(9999, 9999)]
