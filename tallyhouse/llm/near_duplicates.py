@@ -99,24 +99,32 @@ def _link_copies(sketches: DataFrame, store: Store) -> DataFrame:
 def _components(
     docs: DataFrame, candidates: DataFrame, known_links: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    involved = store(candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).dropna().distinct())
-    texts = store(filter_by_ids(docs, involved, "semi").distinct())
+    texts = _candidate_texts(docs, candidates, store)
     links = store(_confirmed(candidates.where(F.col("partner") < F.col("doc_id")), texts, similarity))
     components = least_reachable(links.union(known_links))
 
-    in_crowds = filter_by_ids(texts, candidates.where(F.col("partner").isNull()).select("doc_id"), "semi")
+    in_crowds = store(filter_by_ids(texts, candidates.where(F.col("partner").isNull()).select("doc_id"), "semi"))
     entries = rarest_shingles(in_crowds, similarity, store)
     # Trying one member per class first joins up large groups before their members are paired.
     for every_member in (False, True):
         pairs = store(open_pairs(entries, components, similarity, every_member))
         if pairs.isEmpty():
             break
-        links = store(_confirmed(pairs, texts, similarity))
+        # Near copies compress so well that Spark would take even a large crowd for small enough to broadcast.
+        links = store(_confirmed(pairs, in_crowds.hint("merge"), similarity))
         if not links.isEmpty():
             components = least_reachable(components.union(links))
     return components
 
 
+def _candidate_texts(docs: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
+    """The distinct texts of each document that the candidates name."""
+    involved = store(candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).dropna().distinct())
+    texts = store(filter_by_ids(docs, involved, "semi"))
+    # Every id has a row, so with no more rows than ids there is no repeat to shuffle the texts for.
+    return store(texts.distinct()) if texts.count() > involved.count() else texts
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets, of words and not of hashes, are near."""
 
@@ -129,6 +137,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             verdicts.append(similarity.is_near(similarity.shingles(own.as_py()), last_set))
         return pa.array(verdicts, pa.bool_())
 
-    encoded = texts.dropna().select("doc_id", F.col("text").cast("binary"))
-    both = pairs.join(encoded, "doc_id").join(encoded.toDF("partner", "partner_text"), "partner")
-    return both.where(are_near("text", "partner_text")).select("doc_id", "partner")
+    # Both joins can read one shuffle of the texts, as long as neither renames a column.
+    encoded = texts.dropna().select(F.col("doc_id").alias("id"), F.col("text").cast("binary"))
+    return (
+        pairs.join(encoded.alias("own"), F.col("doc_id") == F.col("own.id"))
+        .join(encoded.alias("other"), F.col("partner") == F.col("other.id"))
+        .where(are_near("own.text", "other.text"))
+        .select("doc_id", "partner")
+    )

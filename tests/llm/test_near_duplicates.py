@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.duckdb_sql import sql_for
-from tallyhouse.llm import workspace
+from tallyhouse.llm import near_duplicates, workspace
 from tallyhouse.llm.components import least_reachable
 from tallyhouse.llm.lsh_forest import Forest, neighbours
 from tallyhouse.llm.near_duplicates import find_near_duplicates, keep_one_per_group
@@ -100,6 +100,33 @@ def test_copies_and_repeated_ids_are_grouped_without_shuffling_whole_sketches(fr
     assert [columns for columns in shuffles if columns & {"path", "paths"}] == [{"region", "path", "content", "doc_id"}]
 
 
+def test_texts_are_shuffled_only_for_the_comparisons_that_need_them(frame, shuffles, monkeypatch):
+    comparisons, confirmed = [], near_duplicates._confirmed
+
+    def record_and_confirm(pairs, texts, similarity):
+        links = confirmed(pairs, texts, similarity)
+        links.collect()
+        comparisons.append((texts.count(), links._jdf.queryExecution().executedPlan().toString()))
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", record_and_confirm)
+    generator = random.Random(5)
+    crowd = [edited(words(100, 1), generator.randint(1, 3), generator) for _ in range(100)]
+    couples = [f"{prose(100, seed)} {end}" for seed in range(100, 200) for end in "ab"]
+    groups = find_near_duplicates(frame(DOCS, list(enumerate(crowd + couples))), min_percent=85)
+    assert dict(groups.select("doc_id", "component_id").collect()) == brute_force(crowd + couples, 85)
+    (first_count, first_plan), *later = comparisons
+    assert later and all(2 * count < first_count for count, _ in later)
+    assert "ReusedExchange" in first_plan
+    assert {"doc_id", "text"} not in shuffles
+
+
+def test_a_repeated_row_is_compared_once(frame):
+    docs = frame(DOCS, [(1, "a")] * 50 + [(1, "b"), (1, None), (2, "a"), (3, "a")])
+    texts = near_duplicates._candidate_texts(docs, frame("doc_id long, partner long", [(2, 1)]), lambda rows: rows)
+    assert rows_of(texts) == [(1, None), (1, "a"), (1, "b"), (2, "a")]
+
+
 def test_an_empty_table(frame):
     assert rows_of(find_near_duplicates(frame(DOCS, []))) == []
 
