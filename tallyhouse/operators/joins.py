winery_snapshot_diff: shuffle the wine lists once, by id

Symptom: Comparing the nightly lists shuffled 60 MB for 6 MB of Parquet (506,369 rows).
Evidence: Every row moved twice: 30 MB by id and run to drop repeats, which are under 1% of the rows, and 29 MB by id to compare the runs.
Fix: One shuffle by id serves both steps. Rows of hot ids are still combined before it, so they do not fill one task; the broadcast list of those ids has at most two per task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 182 -> 175 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 375 -> 338 s, shuffle 3.94 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 174 -> 183 s, shuffle 0.54 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -1,6 +1,6 @@
 """Joining many rows to a table with few rows per key, at any size and under any skew."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
@@ -108,6 +108,20 @@ class RepeatedLookup(ExitStack):
         return hot, placed
 
 
+def partition_by_key(rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shuffle the rows by a key once, for all the joins, groupings and windows on it that follow.
+
+    Spark combines nothing before such a shuffle. So that a hot key does not fill one task, its rows first
+    pass through ``combine``: an aggregation that keeps the columns and does not alter the caller's result.
+    """
+    hot = _hot_keys(rows, [key]).select(F.col(key).alias("_hot"))
+    if not hot.isEmpty():
+        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+        combined = combine(rows.join(F.broadcast(hot), is_hot, "semi"))
+        rows = rows.join(F.broadcast(hot), is_hot, "anti").unionByName(combined)
+    return rows.repartition(key)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 

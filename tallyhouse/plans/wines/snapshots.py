@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, partition_by_key
 from tallyhouse.schemas import WINE_ATTRIBUTES, WINERY_LIST
 
 # Of several rows for one id in one run, the greatest by these columns counts.
@@ -24,7 +24,7 @@ def changes_between_runs(snapshots: DataFrame) -> DataFrame:
         F.when(~F.col("is_in_next_run") & F.col("next_run").isNotNull(), _change("next_run", "removed")),
     )
     return (
-        _wine_by_run(snapshots)
+        _wine_by_run(snapshots, _partitioned_by_id(snapshots))
         .select("id", F.inline(changes))
         .where(F.col("change_type").isNotNull())
         .select("run_date", "id", "change_type", "changed_columns")
@@ -38,7 +38,7 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     """
     opens_version = ~F.col("wine").eqNullSafe(F.col("earlier_wine"))
     return (
-        _wine_by_run(snapshots)
+        _wine_by_run(snapshots, snapshots)
         .withColumn("valid_from", F.max(F.when(opens_version, F.col("run_date"))).over(_runs_of_wine()))
         .groupBy("id", "valid_from", "wine")
         .agg(F.max_by("next_run", "run_date").alias("valid_to"))
@@ -68,7 +68,7 @@ def profile_columns(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _wine_by_run(snapshots: DataFrame) -> DataFrame:
+def _wine_by_run(snapshots: DataFrame, listed: DataFrame) -> DataFrame:
     """One row per id and run, with the wine as the run just before had it, if it did."""
     calendar = Window.orderBy("run_date")
     runs = (
@@ -76,7 +76,7 @@ def _wine_by_run(snapshots: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"previous_run": F.lag("run_date").over(calendar), "next_run": F.lead("run_date").over(calendar)})
     )
-    wines = snapshots.groupBy("id", "run_date").agg(F.max(F.struct(*_PRECEDENCE)).alias("wine"))
+    wines = _greatest_per_run(listed)
     history = _runs_of_wine()
     was_in_previous_run = F.lag("run_date").over(history) == F.col("previous_run")
     return lookup(wines, runs, "run_date").withColumns(
@@ -87,6 +87,16 @@ def _wine_by_run(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _partitioned_by_id(snapshots: DataFrame) -> DataFrame:
+    """The rows after the one shuffle that serves both dropping repeats and comparing runs."""
+    listed = snapshots.select("id", "run_date", *_PRECEDENCE)
+    return partition_by_key(listed, "id", lambda rows: _greatest_per_run(rows).select("id", "run_date", "wine.*"))
+
+
+def _greatest_per_run(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("id", "run_date").agg(F.max(F.struct(*_PRECEDENCE)).alias("wine"))
+
+
 def _runs_of_wine():
     return Window.partitionBy("id").orderBy("run_date")
 
