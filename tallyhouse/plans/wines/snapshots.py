winery_version_history: build the versions from one shuffle by id

Symptom: Building the history shuffled 60 MB for 6 MB of Parquet (506,369 rows).
Evidence: Every row moved twice, 30 MB by id and run and 29 MB by id, and rows that were already in order then went through a hash aggregation to form the versions.
Fix: One shuffle by id, with hot ids combined before it, and one sort serve all steps. Each version is read off its last row in that order, so the task holds no hash table of versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 199 -> 188 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 465 -> 404 s, shuffle 3.94 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.63 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 196 -> 187 s, shuffle 0.54 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 109 MB.

@@ -24,7 +24,7 @@ def changes_between_runs(snapshots: DataFrame) -> DataFrame:
         F.when(~F.col("is_in_next_run") & F.col("next_run").isNotNull(), _change("next_run", "removed")),
     )
     return (
-        _wine_by_run(snapshots, _partitioned_by_id(snapshots))
+        _wine_by_run(snapshots)
         .select("id", F.inline(changes))
         .where(F.col("change_type").isNotNull())
         .select("run_date", "id", "change_type", "changed_columns")
@@ -37,12 +37,13 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     ``valid_to`` is the first run that no longer had this version, and null for a current one.
     """
     opens_version = ~F.col("wine").eqNullSafe(F.col("earlier_wine"))
+    valid_from = F.max(F.when(opens_version, F.col("run_date"))).over(_runs_of_wine())
+    closes_version = F.lead(opens_version, default=True).over(_runs_of_wine())
     return (
-        _wine_by_run(snapshots, snapshots)
-        .withColumn("valid_from", F.max(F.when(opens_version, F.col("run_date"))).over(_runs_of_wine()))
-        .groupBy("id", "valid_from", "wine")
-        .agg(F.max_by("next_run", "run_date").alias("valid_to"))
-        .select("id", *(f"wine.{name}" for name in WINE_ATTRIBUTES), "valid_from", "valid_to")
+        _wine_by_run(snapshots)
+        .withColumns({"valid_from": valid_from, "closes_version": closes_version})
+        .where("closes_version")
+        .select("id", *(f"wine.{name}" for name in WINE_ATTRIBUTES), "valid_from", F.col("next_run").alias("valid_to"))
     )
 
 
@@ -68,7 +69,7 @@ def profile_columns(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _wine_by_run(snapshots: DataFrame, listed: DataFrame) -> DataFrame:
+def _wine_by_run(snapshots: DataFrame) -> DataFrame:
     """One row per id and run, with the wine as the run just before had it, if it did."""
     calendar = Window.orderBy("run_date")
     runs = (
@@ -76,7 +77,7 @@ def _wine_by_run(snapshots: DataFrame, listed: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"previous_run": F.lag("run_date").over(calendar), "next_run": F.lead("run_date").over(calendar)})
     )
-    wines = _greatest_per_run(listed)
+    wines = _greatest_per_run(_partitioned_by_id(snapshots))
     history = _runs_of_wine()
     was_in_previous_run = F.lag("run_date").over(history) == F.col("previous_run")
     return lookup(wines, runs, "run_date").withColumns(

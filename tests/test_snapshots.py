@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import partition_by_key
-from tallyhouse.plans.wines.snapshots import changes_between_runs
+from tallyhouse.plans.wines.snapshots import changes_between_runs, version_history
 from tallyhouse.sources.tables import SCHEMAS
 from tests.comparison import rows_of
 from tests.shuffles import shuffled_columns
@@ -46,6 +46,26 @@ def test_no_lists_have_no_changes(frame):
     assert rows_of(changes_between_runs(frame(SNAPSHOTS, []))) == []
 
 
+def test_the_history_takes_one_shuffle_and_one_sort(frame):
+    history = version_history(frame(SNAPSHOTS, STEADY))
+    assert len(shuffled_columns(history)) == 1
+    physical = history._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("Sort [") == 1 and "HashAggregate" not in physical
+
+
+def test_the_history_with_a_hot_id_nulls_and_repeats(frame):
+    assert rows_of(version_history(frame(SNAPSHOTS, STEADY + ODD))) == [
+        *[(*wine(None, 11), FIRST, SECOND), (*wine(None, 11), THIRD, None)],
+        *[(*wine(1, 1999), FIRST, SECOND), (*wine(1, 1999), THIRD, None), (*wine(1, 2000), SECOND, THIRD)],
+        (2, *NO_VALUES, FIRST, THIRD),
+        *[(*wine(n), FIRST, None) for n in range(100, 3100)],
+    ]
+
+
+def test_no_lists_have_no_history(frame):
+    assert rows_of(version_history(frame(SNAPSHOTS, []))) == []
+
+
 @pytest.mark.parametrize("hot_id", [-1, None])
 def test_a_hot_id_is_combined_before_its_rows_meet_in_one_task(frame, as_if_large, hot_id):
     rows = frame("id long, price long", [(n if n % 5 else hot_id, n) for n in range(20_000)])
